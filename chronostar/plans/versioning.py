@@ -292,3 +292,68 @@ SCD2_VERSIONS_SQL = VERSIONS_CTE + "\nSELECT * FROM versions"
 DIM_COMMUNE_SQL = VERSIONS_CTE + "\nSELECT * FROM dim_commune"
 DIM_ACTIVITE_SQL = VERSIONS_CTE + "\nSELECT * FROM dim_activite"
 DIM_TRANCHE_EFFECTIFS_SQL = VERSIONS_CTE + "\nSELECT * FROM dim_tranche_effectifs"
+
+
+# ------------------------------------------------------------------- jobs
+
+def _sources(spark, source_dir):
+    from chronostar.sources.register import Register
+
+    reg = Register(spark, source_dir)
+    return reg.stock, reg.history
+
+
+def scd2_versions_job(spark, source_dir: str, scope: Scope = None, run_date: date = C.RELEASE_DATE) -> DataFrame:
+    """Versions of every publishable establishment of the register in ``source_dir``."""
+    return scd2_versions(*_sources(spark, source_dir), scope, run_date)
+
+
+def scd2_versions_as_coded_job(spark, source_dir: str) -> DataFrame:
+    return scd2_versions_ending_at_next_period(*_sources(spark, source_dir))
+
+
+def change_points_job(spark, source_dir: str) -> DataFrame:
+    return change_points(*_sources(spark, source_dir))
+
+
+def period_intervals_job(spark, source_dir: str) -> DataFrame:
+    return period_intervals(*_sources(spark, source_dir))
+
+
+def valid_periods_job(spark, source_dir: str, run_date: date = C.RELEASE_DATE) -> DataFrame:
+    history = _sources(spark, source_dir)[1]
+    return valid_periods(history, run_date).select(
+        "siret", "dateDebut", "etatAdministratifEtablissement", "activitePrincipaleEtablissement"
+    )
+
+
+def dim_commune_job(spark, source_dir: str) -> DataFrame:
+    return dim_commune(rich_versions(*_sources(spark, source_dir)))
+
+
+def dim_activite_job(spark, source_dir: str) -> DataFrame:
+    return dim_activite(rich_versions(*_sources(spark, source_dir)))
+
+
+def dim_tranche_effectifs_job(spark, source_dir: str) -> DataFrame:
+    return dim_tranche_effectifs(rich_versions(*_sources(spark, source_dir)))
+
+
+CHANGE_POINTS_SQL = VERSIONS_CTE + "\nSELECT siret, date_debut, etat, code_ape FROM opening"
+
+SCD2_VERSIONS_AS_CODED_SQL = VERSIONS_CTE + """,
+ended AS (SELECT *, LEAD(date_debut) OVER (PARTITION BY siret ORDER BY date_debut) AS next_start FROM marked)
+SELECT siret, date_debut AS valid_from, next_start AS valid_to, next_start IS NULL AS is_current,
+       etat, code_ape, code_commune, code_tranche
+FROM ended WHERE pos = 1 OR etat <> prev_etat OR code_ape <> prev_ape"""
+
+PERIOD_INTERVALS_SQL = VERSIONS_CTE + """,
+ended AS (SELECT *, LEAD(date_debut) OVER (PARTITION BY siret ORDER BY date_debut) AS next_start FROM kept)
+SELECT siret, date_debut, next_start, next_start IS NULL AS is_last, date_fin AS source_fin,
+       COALESCE((date_fin IS NULL AND next_start IS NULL) OR date_fin + 1 = next_start, FALSE) AS consistent
+FROM ended"""
+
+VALID_PERIODS_SQL = """
+SELECT siret, dateDebut, etatAdministratifEtablissement, activitePrincipaleEtablissement
+FROM etab_history
+WHERE siret IS NOT NULL AND dateDebut BETWEEN DATE '1900-01-01' AND DATE '2026-07-01'"""
