@@ -210,20 +210,21 @@ def dim_date(spark, run_date: date = C.RELEASE_DATE, first: date = C.MIN_START)
 
 # ---------------------------------------------------------- reference SQL
 
-# DuckDB text of the versions for no scope and run date 2026-07-01, written
-# independently of the DataFrame code above; tests compare the two.  It ends
-# in an open WITH list so that a query can append its own steps.
-VERSIONS_CTE = """
-WITH stock_attr AS (
+# DuckDB text of the versions, written independently of the DataFrame code
+# above; tests compare the two.  It ends in an open WITH list so that a query
+# can append its own steps; ``suffix`` renames every step so that two
+# variants can share one statement.
+_VERSIONS_TEMPLATE = """
+WITH stock_attr{s} AS (
     SELECT siret,
            COALESCE(codeCommuneEtablissement, '99999') AS code_commune,
            COALESCE(trancheEffectifsEtablissement, '99') AS code_tranche,
            COALESCE(UPPER(libelleCommuneEtablissement), 'Inconnu / Non renseigné') AS libelle_commune,
            COALESCE(LEFT(codeCommuneEtablissement, 2), '99') AS code_departement
     FROM etab_stock
-    WHERE statutDiffusionEtablissement = 'O'
+    WHERE statutDiffusionEtablissement = 'O'{scope}
 ),
-norm AS (
+norm{s} AS (
     SELECT siret,
            dateDebut AS date_debut,
            CASE WHEN etatAdministratifEtablissement = 'F' THEN 'F' ELSE 'A' END AS etat,
@@ -232,51 +233,51 @@ norm AS (
            dateFin AS date_fin
     FROM etab_history
     WHERE siret IS NOT NULL
-      AND dateDebut BETWEEN DATE '1900-01-01' AND DATE '2026-07-01'
+      AND dateDebut BETWEEN DATE '1900-01-01' AND DATE '{run_date}'
 ),
-one_per_start AS (
+one_per_start{s} AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, ROW_NUMBER() OVER (
             PARTITION BY siret, date_debut
             ORDER BY etat DESC, code_ape DESC, date_fin DESC NULLS LAST, libelle_ape DESC) AS rn
-        FROM norm)
+        FROM norm{s})
     WHERE rn = 1
 ),
-kept AS (
+kept{s} AS (
     SELECT p.*, s.code_commune, s.code_tranche, s.libelle_commune, s.code_departement
-    FROM one_per_start p JOIN stock_attr s ON p.siret = s.siret
+    FROM one_per_start{s} p JOIN stock_attr{s} s ON p.siret = s.siret
 ),
-marked AS (
+marked{s} AS (
     SELECT *,
            LAG(etat) OVER (PARTITION BY siret ORDER BY date_debut) AS prev_etat,
            LAG(code_ape) OVER (PARTITION BY siret ORDER BY date_debut) AS prev_ape,
            ROW_NUMBER() OVER (PARTITION BY siret ORDER BY date_debut) AS pos
-    FROM kept
+    FROM kept{s}
 ),
-opening AS (
-    SELECT * FROM marked WHERE pos = 1 OR etat <> prev_etat OR code_ape <> prev_ape
+opening{s} AS (
+    SELECT * FROM marked{s} WHERE pos = 1 OR etat <> prev_etat OR code_ape <> prev_ape
 ),
-rich_versions AS (
+rich_versions{s} AS (
     SELECT siret,
            date_debut AS valid_from,
            LEAD(date_debut) OVER (PARTITION BY siret ORDER BY date_debut) AS valid_to,
            etat, code_ape, code_commune, code_tranche,
            libelle_ape, libelle_commune, code_departement
-    FROM opening
+    FROM opening{s}
 ),
-versions AS (
+versions{s} AS (
     SELECT siret, valid_from, valid_to, valid_to IS NULL AS is_current,
            etat, code_ape, code_commune, code_tranche
-    FROM rich_versions
+    FROM rich_versions{s}
 ),
-dim_commune AS (
+dim_commune{s} AS (
     SELECT code_commune, MIN(libelle_commune) AS libelle_commune, MIN(code_departement) AS code_departement
-    FROM rich_versions GROUP BY code_commune
+    FROM rich_versions{s} GROUP BY code_commune
 ),
-dim_activite AS (
-    SELECT code_ape, MIN(libelle_ape) AS nomenclature FROM rich_versions GROUP BY code_ape
+dim_activite{s} AS (
+    SELECT code_ape, MIN(libelle_ape) AS nomenclature FROM rich_versions{s} GROUP BY code_ape
 ),
-dim_tranche_effectifs AS (
+dim_tranche_effectifs{s} AS (
     SELECT DISTINCT code_tranche,
            CASE code_tranche
                WHEN 'NN' THEN 'non renseigné' WHEN '00' THEN '0 salarié' WHEN '01' THEN '1-2'
@@ -285,9 +286,22 @@ dim_tranche_effectifs AS (
                WHEN '31' THEN '200-249' WHEN '32' THEN '250-499' WHEN '41' THEN '500-999'
                WHEN '42' THEN '1000-1999' WHEN '51' THEN '2000-4999' WHEN '52' THEN '5000-9999'
                WHEN '53' THEN '10000+' ELSE 'Inconnu / Non renseigné' END AS libelle
-    FROM rich_versions
+    FROM rich_versions{s}
 )"""
 
+
+def versions_cte(scope: tuple[str, ...] = (), run_date: str = "2026-07-01", suffix: str = "", first: bool = True) -> str:
+    """Reference SQL steps of the versions for a scope and run date."""
+    scope_sql = ""
+    if scope:
+        codes = ", ".join(f"'{c}'" for c in scope)
+        scope_sql = f"\n      AND LEFT(codeCommuneEtablissement, 2) IN ({codes})"
+    text = _VERSIONS_TEMPLATE.format(s=suffix, scope=scope_sql, run_date=run_date)
+    return text if first else text.replace("\nWITH ", ",\n", 1)
+
+
+VERSIONS_CTE = versions_cte()
+
 SCD2_VERSIONS_SQL = VERSIONS_CTE + "\nSELECT * FROM versions"
 DIM_COMMUNE_SQL = VERSIONS_CTE + "\nSELECT * FROM dim_commune"
 DIM_ACTIVITE_SQL = VERSIONS_CTE + "\nSELECT * FROM dim_activite"

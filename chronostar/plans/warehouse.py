@@ -35,6 +35,7 @@ from chronostar.sources.store import SnapshotStore
 
 STAGING = "staging"
 RICH_VERSIONS = "_rich_versions"
+QUARANTINE = "update_quarantine"
 DIM_TABLES = (C.DIM_DATE, C.DIM_COMMUNE, C.DIM_ACTIVITE, C.DIM_TRANCHE)
 
 # Parquet writer settings of exported tables.
@@ -194,6 +195,33 @@ class Warehouse:
         ok, gate = self._gate_and_publish(sid)
         return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
+    def apply_updates(self, stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE) -> BuildReport:
+        """Monthly reload into the current star.
+
+        Malformed delivered rows are written to the snapshot's quarantine
+        table with their reason; every touched siret gets its rebuilt
+        versions; dimensions grow by new keys only; dim_date is extended to
+        the new run date.  The new star is gated and published as a whole.
+        """
+        from chronostar.plans import updates as U
+        from chronostar.plans.star import Star
+
+        old = self.star_tables()
+        if old is None:
+            raise RuntimeError("no published star to update; build the warehouse first")
+        sid = self.star.new_snapshot_id()
+        self.star.write(sid, QUARANTINE, U.update_quarantine(updates, run_date))
+        stored = Star(rich=old.fact, fact=old.fact, dim_commune=old.dim_commune, dim_activite=old.dim_activite, dim_tranche_effectifs=old.dim_tranche_effectifs)
+        tables = U.updated_star(stored, stock, history, updates, run_date)
+        tables[C.DIM_DATE] = insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])
+        self._write_star(sid, tables)
+        ok, gate = self._gate_and_publish(sid)
+        return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
+
+    def quarantine(self) -> DataFrame | None:
+        """Delivered rows set aside by the last published reload."""
+        return self.star.read(QUARANTINE)
+
     # ------------------------------------------------------------- counts
     def load_counters(self) -> DataFrame:
         """Staged rows and fact rows currently published; a missing table counts 0."""
