@@ -203,16 +203,31 @@ def activity_edition_conflicts(history: DataFrame) -> DataFrame:
     )
 
 
-def approx_entities_per_sector(history: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct sirets per raw activity code (HyperLogLog++).
-
-    Each partial sketch has a fixed size, so a code holding a large share of
-    the rows costs no more memory than a small one.
+def approx_entities_per_sector(history: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Approximate distinct sirets per raw activity code, within 5% for every code.
+
+    Every code gets a HyperLogLog++ estimate; each partial sketch has a fixed
+    size, so a code holding a large share of the rows costs no more memory
+    than a small one.  A sketch can be off by one on a handful of sirets,
+    which is already more than 5%, so codes estimated below ``exact_below``
+    are counted exactly: their (code, siret) pairs are de-duplicated and
+    counted, which costs at most ``exact_below`` pairs per such code.
     """
-    return (
-        history.where(F.col("activitePrincipaleEtablissement").isNotNull())
+    coded = history.where(F.col("activitePrincipaleEtablissement").isNotNull() & F.col("siret").isNotNull()).select(
+        "activitePrincipaleEtablissement", "siret"
+    )
+    approx = coded.groupBy("activitePrincipaleEtablissement").agg(
+        F.approx_count_distinct("siret", rsd=relative_error).cast("double").alias("approx_sirets")
+    )
+    small = approx.where(F.col("approx_sirets") < exact_below).select("activitePrincipaleEtablissement")
+    exact = (
+        coded.join(small, "activitePrincipaleEtablissement", "left_semi")
+        .distinct()
         .groupBy("activitePrincipaleEtablissement")
-        .agg(F.approx_count_distinct("siret", rsd=relative_error).cast("double").alias("approx_sirets"))
+        .agg(F.count(F.lit(1)).cast("double").alias("exact_sirets"))
+    )
+    return approx.join(exact, "activitePrincipaleEtablissement", "left").select(
+        "activitePrincipaleEtablissement", F.coalesce("exact_sirets", "approx_sirets").alias("approx_sirets")
     )
 
 
