@@ -407,17 +407,17 @@ def versions_as_of_job(spark: SparkSession, source_dir: str, d: date = C.SNAPSHO
 
 
 def top_sectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return top_sectors(st.fact, st.dim_activite)
 
 
 def top_communes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return top_communes(st.fact, st.dim_commune)
 
 
 def size_band_distribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return size_band_distribution(st.fact, st.dim_tranche_effectifs)
 
 
@@ -426,17 +426,17 @@ def employment_estimate_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_with_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return fact_with_dimensions(st.fact, st.dim_commune, st.dim_activite, st.dim_tranche_effectifs)
 
 
 def sector_evolution_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return sector_evolution(st.fact, st.dim_activite)
 
 
 def compare_snapshot_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return compare_snapshot_counts(st.fact, st.dim_commune)
 
 
@@ -466,7 +466,7 @@ def net_creations_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def department_yearly_dynamics_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return department_yearly_dynamics(st.fact, st.dim_commune)
 
 
@@ -475,7 +475,7 @@ def activity_transition_matrix_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def top_sectors_per_department_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return top_sectors_per_department(st.fact, st.dim_commune)
 
 
@@ -505,7 +505,7 @@ def null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retired_activity_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir)
+    st = register_star(spark, source_dir, materialize=True)
     return retired_activity_codes(st.fact, st.dim_activite, Register(spark, source_dir).stock)
 
 

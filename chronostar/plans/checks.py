@@ -153,23 +153,87 @@ def interval_continuity(fact: DataFrame) -> DataFrame:
     )
 
 
+def _fact_rule_counts(fact: DataFrame) -> DataFrame:
+    """Fact-side counts of four rules in one window pass over the fact.
+
+    Sorting each siret's rows by ``valid_from`` puts rows with the same key
+    next to each other, so a row belongs to a duplicated key exactly when
+    its neighbour has the same ``valid_from``.
+    """
+    w = Window.partitionBy("siret").orderBy("valid_from")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = fact.select(
+        F.col("valid_from"),
+        F.col("valid_to"),
+        F.lag("valid_from").over(w).alias("prev_from"),
+        F.lead("valid_from").over(w).alias("next_from"),
+        F.row_number().over(w).alias("pos"),
+        _count_if(F.col("is_current")).over(whole).alias("n_current"),
+        _any_null([c for c in C.FACT_COLUMNS if c not in ("valid_to", "code_tranche")]).alias("bad_null"),
+        _too_long(C.FACT).alias("bad_long"),
+        (~F.coalesce(F.col("etat").isin("A", "F"), F.lit(False))).alias("bad_etat"),
+        (F.col("valid_to").isNotNull() & ~F.coalesce(F.col("valid_to") > F.col("valid_from"), F.lit(False))).alias("bad_interval"),
+    )
+    return marked.agg(
+        _count_if((F.col("valid_from") == F.col("prev_from")) | (F.col("valid_from") == F.col("next_from"))).alias("fact_dups"),
+        _count_if((F.col("pos") == 1) & (F.col("n_current") != 1)).alias("one_current_version"),
+        _count_if(F.col("next_from").isNotNull() & ~F.col("valid_to").eqNullSafe(F.col("next_from"))).alias("interval_continuity"),
+        (_count_if(F.col("bad_null")) + _count_if(F.col("bad_long")) + _count_if(F.col("bad_etat")) + _count_if(F.col("bad_interval"))).alias("fact_rules"),
+    )
+
+
+def _orphan_total(star: StarTables) -> DataFrame:
+    """All five foreign-key links in one pre-aggregate and one anti-join."""
+    links = ["valid_from", "valid_to", "code_commune", "code_ape", "code_tranche"]
+    values = star.fact.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("link"), F.col(c).cast("string").alias("value")) for c in links])).alias("l")
+    ).select("l.link", "l.value").where(F.col("value").isNotNull())
+    per_value = values.groupBy("link", "value").agg(F.count(F.lit(1)).alias("n"))
+    keys = (
+        star.dim_date.select(F.lit("valid_from").alias("link"), F.col("date_id").cast("string").alias("value"))
+        .unionByName(star.dim_date.select(F.lit("valid_to").alias("link"), F.col("date_id").cast("string").alias("value")))
+        .unionByName(star.dim_commune.select(F.lit("code_commune").alias("link"), F.col("code_commune").alias("value")))
+        .unionByName(star.dim_activite.select(F.lit("code_ape").alias("link"), F.col("code_ape").alias("value")))
+        .unionByName(star.dim_tranche_effectifs.select(F.lit("code_tranche").alias("link"), F.col("code_tranche").alias("value")))
+    )
+    return per_value.join(keys, ["link", "value"], "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_keys"))
+
+
+def _dimension_rule_counts(star: StarTables) -> DataFrame:
+    """Duplicate keys and row rules of the four dimensions (small tables)."""
+    dup_parts = []
+    for table in (C.DIM_DATE, C.DIM_COMMUNE, C.DIM_ACTIVITE, C.DIM_TRANCHE):
+        dup_parts.append(star.table(table).select(F.lit(table).alias("t"), _key_text(table).alias("k")))
+    keys = dup_parts[0]
+    for p in dup_parts[1:]:
+        keys = keys.unionByName(p)
+    dups = keys.groupBy("t", "k").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dim_dups")
+    )
+    rules = row_constraints(StarTables(star.fact.limit(0), star.dim_date, star.dim_commune, star.dim_activite, star.dim_tranche_effectifs))
+    return dups.crossJoin(rules.agg(F.sum("violations").cast("long").alias("dim_rules")))
+
+
 def quality_gate(star: StarTables) -> DataFrame:
     """Five rules with their violation count and whether each passes.
 
-    Built as one plan (a union of five one-row aggregates), so a single
-    action evaluates every rule.
+    The counts equal those of the individual checks above, but the fact is
+    read in two passes only (one window pass on siret for duplicate keys,
+    current versions, continuity and row rules; one pre-aggregate for the
+    five foreign-key links), and one action evaluates every rule.
     """
-    parts = [
-        duplicate_version_keys(star).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(F.lit("duplicate_keys").alias("rule"), "violations"),
-        one_current_version(star.fact).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("one_current_version").alias("rule"), "violations"),
-        orphan_keys(star).agg(F.sum("violations").cast("long").alias("violations")).select(F.lit("orphan_keys").alias("rule"), "violations"),
-        row_constraints(star).agg(F.sum("violations").cast("long").alias("violations")).select(F.lit("row_constraints").alias("rule"), "violations"),
-        interval_continuity(star.fact).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("interval_continuity").alias("rule"), "violations"),
+    fact = _fact_rule_counts(star.fact)
+    wide = fact.crossJoin(_orphan_total(star)).crossJoin(_dimension_rule_counts(star))
+    rules = [
+        ("duplicate_keys", F.col("fact_dups") + F.col("dim_dups")),
+        ("one_current_version", F.col("one_current_version")),
+        ("orphan_keys", F.col("orphan_keys")),
+        ("row_constraints", F.col("fact_rules") + F.col("dim_rules")),
+        ("interval_continuity", F.col("interval_continuity")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("rule", "violations", (F.col("violations") == 0).alias("passed"))
+    return wide.select(
+        F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), expr.cast("long").alias("violations")) for name, expr in rules])).alias("r")
+    ).select("r.rule", "r.violations", (F.col("r.violations") == 0).alias("passed"))
 
 
 def privacy_audit(staging: DataFrame, fact: DataFrame, stock: DataFrame) -> DataFrame:

@@ -38,7 +38,22 @@ def star_from_sources(stock: DataFrame, history: DataFrame, scope: Scope = None,
     return Star.from_versions(V.rich_versions(stock, history, scope, run_date))
 
 
-def register_star(spark: SparkSession, source_dir: str, scope: Scope = None, run_date: date = C.RELEASE_DATE) -> Star:
-    """The star of the register tables found in ``source_dir``."""
+def register_star(
+    spark: SparkSession, source_dir: str, scope: Scope = None, run_date: date = C.RELEASE_DATE, materialize: bool = False
+) -> Star:
+    """The star of the register tables found in ``source_dir``.
+
+    With ``materialize`` the versions are computed once and checkpointed to
+    the session's shared checkpoint folder; use it when a query reads both
+    the fact and a dimension, whose plans would otherwise each recompute the
+    versioning (their column pruning differs, so Spark cannot reuse one
+    exchange for both).
+    """
+    from chronostar.session import ensure_checkpoint_dir
+
     reg = Register(spark, source_dir)
-    return star_from_sources(reg.stock, reg.history, scope, run_date)
+    rich = V.rich_versions(reg.stock, reg.history, scope, run_date)
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        rich = rich.checkpoint(eager=True)
+    return Star.from_versions(rich)

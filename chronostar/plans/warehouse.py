@@ -93,9 +93,11 @@ class Warehouse:
             if old is not None:
                 outside = old.where(F.coalesce(~F.col(C.STAGING_PARTITION).isin(*codes), F.lit(True)))
                 rows = outside.unionByName(rows)
-        # Range partitioning on (department, siret) gives files that each hold
-        # a siret range of one or two departments, even for a heavy department.
-        rows = rows.repartitionByRange(C.STAGING_PARTITION, "siret").sortWithinPartitions(C.STAGING_PARTITION, "siret", "dateDebut")
+        # Rebalancing on the department gives each task one department's rows,
+        # so each partition folder gets few files; adaptive execution splits a
+        # heavy department over several tasks and merges small ones, without
+        # the extra pass over the join that range partitioning would sample.
+        rows = rows.hint("rebalance", C.STAGING_PARTITION).sortWithinPartitions(C.STAGING_PARTITION, "siret", "dateDebut")
         sid = self.staging.new_snapshot_id()
         self.staging.write(sid, STAGING, rows, partition_by=(C.STAGING_PARTITION,))
         self.staging.publish(sid, [STAGING])

@@ -26,6 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -36,15 +37,18 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder has been committed at ``path``."""
+def _read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet folder at ``path`` read with ``schema``, or ``None`` if it does not exist.
+
+    With a declared schema a missing path fails while the relation is
+    resolved, before any job runs, so probing costs a file listing only.
+    """
     try:
-        spark.read.format("parquet").load(path)
-    except Exception as exc:  # Spark raises AnalysisException for a missing path
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
         raise
-    return True
 
 
 class SnapshotStore:
@@ -86,25 +90,24 @@ class SnapshotStore:
 
     # ------------------------------------------------------------- reads
     def log(self) -> DataFrame | None:
-        if not _exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        return _read_if_present(self.spark, self.log_path, _LOG_SCHEMA)
 
-    def current(self) -> str | None:
-        """Id of the latest published snapshot, or ``None`` before the first publication."""
+    def _latest(self):
         log = self.log()
         if log is None:
             return None
-        latest = log.orderBy(F.desc("published_ns"), F.desc("snapshot_id")).select("snapshot_id").limit(1).collect()
-        return latest[0][0] if latest else None
+        latest = log.orderBy(F.desc("published_ns"), F.desc("snapshot_id")).limit(1).collect()
+        return latest[0] if latest else None
+
+    def current(self) -> str | None:
+        """Id of the latest published snapshot, or ``None`` before the first publication."""
+        row = self._latest()
+        return row["snapshot_id"] if row else None
 
     def current_tables(self) -> list[str]:
-        log = self.log()
-        sid = self.current()
-        if log is None or sid is None:
-            return []
-        rows = log.where(F.col("snapshot_id") == sid).select("tables").limit(1).collect()
-        return list(rows[0][0]) if rows else []
+        """Tables (and marks) published with the latest snapshot."""
+        row = self._latest()
+        return list(row["tables"]) if row else []
 
     def read(self, table: str, schema: T.StructType | None = None, snapshot_id: str | None = None) -> DataFrame | None:
         """The table of the given or current snapshot; ``None`` if never published."""
