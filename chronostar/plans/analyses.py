@@ -69,26 +69,52 @@ def active_count_at(fact: DataFrame, d: date) -> DataFrame:
     return fact.agg(_count_if(_active_on(d)).alias("n"))
 
 
-def top_sectors(fact: DataFrame, dim_activite: DataFrame, k: int = 10) -> DataFrame:
+def _with_nomenclature(fact: DataFrame, dim_activite: DataFrame | None, *aggs: Column) -> DataFrame:
+    """Per activity code, ``aggs`` plus the code's edition name.
+
+    With a dimension the name is joined after aggregating (one row per code
+    on each side).  Without one, the versions must carry ``libelle_ape``, the
+    edition of each version's opening period; the dimension's value is the
+    smallest of them, so it is computed in the same pass as the counts.
+    """
+    if dim_activite is None:
+        return fact.groupBy("code_ape").agg(*aggs, F.min("libelle_ape").alias("nomenclature"))
+    return fact.groupBy("code_ape").agg(*aggs).join(dim_activite, "code_ape", "left")
+
+
+def top_sectors(fact: DataFrame, dim_activite: DataFrame | None = None, k: int = 10) -> DataFrame:
     """The ``k`` activity codes with most active establishments, ties to the smaller code."""
-    counts = active_versions(fact).groupBy("code_ape").agg(F.count(F.lit(1)).alias("nb_etablissements"))
-    best = top_k(counts, [F.desc("nb_etablissements"), F.asc("code_ape")], k)
-    return best.join(dim_activite, "code_ape", "left").select("code_ape", "nomenclature", "nb_etablissements")
+    counts = _with_nomenclature(fact, dim_activite, _count_if(_active_now()).alias("nb_etablissements"))
+    best = top_k(counts.where(F.col("nb_etablissements") > 0), [F.desc("nb_etablissements"), F.asc("code_ape")], k)
+    return best.select("code_ape", "nomenclature", "nb_etablissements")
 
 
-def top_communes(fact: DataFrame, dim_commune: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` commune *names* with most active establishments; namesakes merge."""
-    per_code = active_versions(fact).groupBy("code_commune").agg(F.count(F.lit(1)).alias("n"))
-    per_name = (
-        per_code.join(dim_commune.select("code_commune", "libelle_commune"), "code_commune", "inner")
-        .groupBy("libelle_commune")
-        .agg(F.sum("n").cast("long").alias("nb_etablissements"))
-    )
+def top_communes(fact: DataFrame, dim_commune: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` commune *names* with most active establishments; namesakes merge.
+
+    Without a dimension the versions must carry ``libelle_commune``; the
+    commune's name is the smallest over all its versions, found in the same
+    pass as the counts.
+    """
+    if dim_commune is None:
+        per_code = fact.groupBy("code_commune").agg(
+            _count_if(_active_now()).alias("n"), F.min("libelle_commune").alias("libelle_commune")
+        ).where(F.col("n") > 0)
+    else:
+        per_code = (
+            active_versions(fact).groupBy("code_commune").agg(F.count(F.lit(1)).alias("n"))
+            .join(dim_commune.select("code_commune", "libelle_commune"), "code_commune", "inner")
+        )
+    per_name = per_code.groupBy("libelle_commune").agg(F.sum("n").cast("long").alias("nb_etablissements"))
     return top_k(per_name, [F.desc("nb_etablissements"), F.asc("libelle_commune")], k)
 
 
-def size_band_distribution(fact: DataFrame, dim_tranche: DataFrame) -> DataFrame:
+def size_band_distribution(fact: DataFrame, dim_tranche: DataFrame | None = None) -> DataFrame:
+    """Active establishments per band; the label is a function of the code, so
+    without a dimension it is decoded directly."""
     counts = active_versions(fact).groupBy("code_tranche").agg(F.count(F.lit(1)).alias("n"))
+    if dim_tranche is None:
+        return counts.select("code_tranche", N.band_label("code_tranche").alias("libelle"), "n")
     return counts.join(dim_tranche, "code_tranche", "left").select("code_tranche", "libelle", "n")
 
 
@@ -125,32 +151,47 @@ def fact_with_dimensions(fact: DataFrame, dim_commune: DataFrame, dim_activite:
 
 # ------------------------------------------------------------ a past date
 
-def sector_evolution(fact: DataFrame, dim_activite: DataFrame, past: date = C.SNAPSHOT_PAST_DATE, include_vanished: bool = False) -> DataFrame:
+def sector_evolution(
+    fact: DataFrame, dim_activite: DataFrame | None = None, past: date = C.SNAPSHOT_PAST_DATE, include_vanished: bool = False
+) -> DataFrame:
     """Active establishments per activity on ``past`` and now, with the change.
 
     By default only activities active now are listed; ``include_vanished``
     also lists those that fell to zero.
     """
-    counts = fact.groupBy("code_ape").agg(
-        _count_if(_active_on(past)).alias("nb_2020"), _count_if(_active_now()).alias("nb_current")
+    counts = _with_nomenclature(
+        fact, dim_activite, _count_if(_active_on(past)).alias("nb_2020"), _count_if(_active_now()).alias("nb_current")
     )
     keep = F.col("nb_current") > 0
     if include_vanished:
         keep = keep | (F.col("nb_2020") > 0)
     return (
         counts.where(keep)
-        .join(dim_activite, "code_ape", "left")
         .select("code_ape", "nomenclature", "nb_2020", "nb_current", (F.col("nb_current") - F.col("nb_2020")).alias("evolution"))
     )
 
 
-def compare_snapshot_counts(fact: DataFrame, dim_commune: DataFrame, past: date = C.SNAPSHOT_PAST_DATE) -> DataFrame:
+def _departments(df: DataFrame, dim_commune: DataFrame | None) -> DataFrame:
+    """Attach each row's department.
+
+    A commune's department is the first two characters of its raw code, so
+    every version of one commune carries the same ``code_departement``;
+    versions that carry it need no join.  Otherwise it comes from the
+    commune dimension, joined after aggregating.
+    """
+    if dim_commune is None:
+        return df
+    return df.join(dim_commune.select("code_commune", "code_departement"), "code_commune", "inner")
+
+
+def compare_snapshot_counts(fact: DataFrame, dim_commune: DataFrame | None = None, past: date = C.SNAPSHOT_PAST_DATE) -> DataFrame:
     """Active establishments per department on ``past`` against now."""
-    per_commune = fact.groupBy("code_commune").agg(
+    keys = ["code_commune"] + (["code_departement"] if dim_commune is None else [])
+    per_commune = fact.groupBy(*keys).agg(
         _count_if(_active_on(past)).alias("p"), _count_if(_active_now()).alias("c")
     )
     per_dept = (
-        per_commune.join(dim_commune.select("code_commune", "code_departement"), "code_commune", "inner")
+        _departments(per_commune, dim_commune)
         .groupBy("code_departement")
         .agg(F.sum("p").cast("long").alias("nb_past"), F.sum("c").cast("long").alias("nb_current"))
     )
@@ -223,15 +264,16 @@ def version_events(fact: DataFrame) -> DataFrame:
     previous version is ``A``, and takes the activity of the version it ends.
     """
     w = Window.partitionBy("siret").orderBy("valid_from")
+    extra = ["code_departement"] if "code_departement" in fact.columns else []
     return (
         fact.select(
-            "siret", "valid_from", "etat", "code_ape", "code_commune",
+            "siret", "valid_from", "etat", "code_ape", "code_commune", *extra,
             F.lag("etat").over(w).alias("prev_etat"),
             F.lag("code_ape").over(w).alias("prev_ape"),
             F.lag("valid_from").over(w).alias("prev_from"),
         )
         .select(
-            "siret", "code_commune",
+            "siret", "code_commune", *extra,
             F.year("valid_from").alias("annee"),
             F.col("prev_from").isNull().alias("is_creation"),
             ((F.col("etat") == F.lit("F")) & (F.col("prev_etat") == F.lit("A"))).alias("is_closure"),
@@ -274,15 +316,16 @@ def net_creations(fact: DataFrame, first: int = C.FIRST_REPORT_YEAR, last: int =
 
 
 def department_yearly_dynamics(
-    fact: DataFrame, dim_commune: DataFrame, first: int = C.FIRST_REPORT_YEAR, last: int = C.LAST_REPORT_YEAR
+    fact: DataFrame, dim_commune: DataFrame | None = None, first: int = C.FIRST_REPORT_YEAR, last: int = C.LAST_REPORT_YEAR
 ) -> DataFrame:
     """Creations and closures per department and year."""
     ev = version_events(fact).where(F.col("annee").between(first, last))
-    per_commune = ev.groupBy("code_commune", "annee").agg(
+    keys = ["code_commune", "annee"] + (["code_departement"] if dim_commune is None else [])
+    per_commune = ev.groupBy(*keys).agg(
         _count_if(F.col("is_creation")).alias("c"), _count_if(F.col("is_closure")).alias("k")
     )
     return (
-        per_commune.join(dim_commune.select("code_commune", "code_departement"), "code_commune", "inner")
+        _departments(per_commune, dim_commune)
         .groupBy("code_departement", "annee")
         .agg(F.sum("c").cast("long").alias("creations"), F.sum("k").cast("long").alias("closures"))
         .select("code_departement", "annee", "creations", "closures", (F.col("creations") - F.col("closures")).alias("net"))
@@ -300,10 +343,11 @@ def activity_transition_matrix(fact: DataFrame) -> DataFrame:
     )
 
 
-def top_sectors_per_department(fact: DataFrame, dim_commune: DataFrame, k: int = 5) -> DataFrame:
-    per = active_versions(fact).groupBy("code_commune", "code_ape").agg(F.count(F.lit(1)).alias("n"))
+def top_sectors_per_department(fact: DataFrame, dim_commune: DataFrame | None = None, k: int = 5) -> DataFrame:
+    keys = ["code_commune", "code_ape"] + (["code_departement"] if dim_commune is None else [])
+    per = active_versions(fact).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     per_dept = (
-        per.join(dim_commune.select("code_commune", "code_departement"), "code_commune", "inner")
+        _departments(per, dim_commune)
         .groupBy("code_departement", "code_ape")
         .agg(F.sum("n").cast("long").alias("nb_etablissements"))
     )
@@ -372,12 +416,15 @@ def null_profile(fact: DataFrame) -> DataFrame:
     )
 
 
-def retired_activity_codes(fact: DataFrame, dim_activite: DataFrame, stock: DataFrame) -> DataFrame:
-    """Dimension codes that no current stock row uses any more."""
+def retired_activity_codes(fact: DataFrame, dim_activite: DataFrame | None, stock: DataFrame) -> DataFrame:
+    """Dimension codes that no current stock row uses any more, with their version count."""
     in_use = stock.select(F.col("activitePrincipaleEtablissement").alias("code_ape")).where(F.col("code_ape").isNotNull()).distinct()
-    retired = dim_activite.join(in_use, "code_ape", "left_anti")
-    counts = fact.groupBy("code_ape").agg(F.count(F.lit(1)).alias("n_versions"))
-    return retired.join(counts, "code_ape", "left").select(
+    if dim_activite is None:
+        per_code = _with_nomenclature(fact, None, F.count(F.lit(1)).alias("n_versions"))
+    else:
+        counts = fact.groupBy("code_ape").agg(F.count(F.lit(1)).alias("n_versions"))
+        per_code = dim_activite.join(counts, "code_ape", "left")
+    return per_code.join(in_use, "code_ape", "left_anti").select(
         "code_ape", "nomenclature", F.coalesce("n_versions", F.lit(0)).cast("long").alias("n_versions")
     )
 
@@ -407,18 +454,16 @@ def versions_as_of_job(spark: SparkSession, source_dir: str, d: date = C.SNAPSHO
 
 
 def top_sectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir, materialize=True)
-    return top_sectors(st.fact, st.dim_activite)
+    """Top 10 activity codes; edition names are aggregated in the same pass."""
+    return top_sectors(register_star(spark, source_dir).rich)
 
 
 def top_communes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir, materialize=True)
-    return top_communes(st.fact, st.dim_commune)
+    return top_communes(register_star(spark, source_dir).rich)
 
 
 def size_band_distribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir, materialize=True)
-    return size_band_distribution(st.fact, st.dim_tranche_effectifs)
+    return size_band_distribution(register_star(spark, source_dir).fact)
 
 
 def employment_estimate_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -431,13 +476,11 @@ def fact_with_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sector_evolution_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir, materialize=True)
-    return sector_evolution(st.fact, st.dim_activite)
+    return sector_evolution(register_star(spark, source_dir).rich)
 
 
 def compare_snapshot_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir, materialize=True)
-    return compare_snapshot_counts(st.fact, st.dim_commune)
+    return compare_snapshot_counts(register_star(spark, source_dir).rich)
 
 
 def state_changes_between_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -466,8 +509,7 @@ def net_creations_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def department_yearly_dynamics_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir, materialize=True)
-    return department_yearly_dynamics(st.fact, st.dim_commune)
+    return department_yearly_dynamics(register_star(spark, source_dir).rich)
 
 
 def activity_transition_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -475,8 +517,7 @@ def activity_transition_matrix_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def top_sectors_per_department_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir, materialize=True)
-    return top_sectors_per_department(st.fact, st.dim_commune)
+    return top_sectors_per_department(register_star(spark, source_dir).rich)
 
 
 def most_versioned_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -505,8 +546,7 @@ def null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def retired_activity_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = register_star(spark, source_dir, materialize=True)
-    return retired_activity_codes(st.fact, st.dim_activite, Register(spark, source_dir).stock)
+    return retired_activity_codes(register_star(spark, source_dir).rich, None, Register(spark, source_dir).stock)
 
 
 # ---------------------------------------------------------- reference SQL

@@ -68,3 +68,30 @@ def test_top_k_does_not_sort_everything(spark, sf_small):
     reg = Register(spark, sf_small)
     plan = _plan(A.most_versioned(V.scd2_versions(reg.stock, reg.history)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_labelled_analyses_version_once(spark, sf_small):
+    reg = Register(spark, sf_small)
+    rich = V.rich_versions(reg.stock, reg.history)
+    for df in (A.top_sectors(rich), A.sector_evolution(rich), A.top_communes(rich), A.compare_snapshot_counts(rich)):
+        plan = _plan(df)
+        assert plan.count("lag(") == 1, plan
+
+
+def test_single_pass_labels_equal_the_dimension_joins(spark, sf_small):
+    reg = Register(spark, sf_small)
+    rich = V.rich_versions(reg.stock, reg.history)
+    fact = V.to_fact(rich)
+    dc, da, dt = V.dim_commune(rich), V.dim_activite(rich), V.dim_tranche_effectifs(rich)
+    pairs = [
+        (A.top_sectors(rich), A.top_sectors(fact, da)),
+        (A.top_communes(rich), A.top_communes(fact, dc)),
+        (A.size_band_distribution(fact), A.size_band_distribution(fact, dt)),
+        (A.sector_evolution(rich), A.sector_evolution(fact, da)),
+        (A.compare_snapshot_counts(rich), A.compare_snapshot_counts(fact, dc)),
+        (A.department_yearly_dynamics(rich), A.department_yearly_dynamics(fact, dc)),
+        (A.top_sectors_per_department(rich), A.top_sectors_per_department(fact, dc)),
+        (A.retired_activity_codes(rich, None, reg.stock), A.retired_activity_codes(fact, da, reg.stock)),
+    ]
+    for single, joined in pairs:
+        assert sorted(map(tuple, single.collect())) == sorted(map(tuple, joined.collect()))
