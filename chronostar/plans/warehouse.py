@@ -19,6 +19,7 @@ once per table.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,24 @@ from chronostar.sources.store import SnapshotStore
 STAGING = "staging"
 RICH_VERSIONS = "_rich_versions"
 QUARANTINE = "update_quarantine"
+DEPT_MARK = "dept="
+# Folder name Spark gives the partition of NULL values.
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 DIM_TABLES = (C.DIM_DATE, C.DIM_COMMUNE, C.DIM_ACTIVITE, C.DIM_TRANCHE)
 
 # Parquet writer settings of exported tables.
 EXPORT_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "100000"}
 
 
+def _dept_of_file(path: str) -> str | None:
+    """Department of a staging file, from its ``dept=`` partition folder."""
+    for part in path.split("/"):
+        if part.startswith(C.STAGING_PARTITION + "="):
+            value = unquote(part[len(C.STAGING_PARTITION) + 1:])
+            return None if value == HIVE_NULL else value
+    raise ValueError(f"not a staging partition file: {path}")
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast a table's columns to its contract schema, in order."""
     schema = C.STAR_SCHEMAS[table]
@@ -71,36 +84,69 @@ class Warehouse:
         self.extract = SnapshotStore(spark, f"{self.root}/extract")
 
     # ------------------------------------------------------------ staging
+    # Staging is published as a map from department to the snapshot holding
+    # that department's current rows, one "dept=<code>@<snapshot>" entry per
+    # department in the log row (an empty code stands for NULL communes).
+    # A scoped load writes only its own rows and re-points its departments;
+    # the others keep pointing at the folders of earlier loads.
+
+    def _staging_map(self) -> dict[str | None, str]:
+        out: dict[str | None, str] = {}
+        for entry in self.staging.current_tables():
+            if entry.startswith(DEPT_MARK):
+                code, sid = entry[len(DEPT_MARK):].split("@", 1)
+                out[code or None] = sid
+        return out
+
     def staged(self, scope: Scope = None) -> DataFrame:
-        """Published staging rows, limited to ``scope`` by partition pruning."""
-        df = self.staging.read_or_empty(STAGING, C.STAGING_SCHEMA)
-        codes = parse_scope(scope)
-        if codes:
-            df = df.where(F.col(C.STAGING_PARTITION).isin(*codes))
-        return df
+        """Published staging rows of the scope's departments (all without a scope).
+
+        Only the folders of the requested departments are listed and read.
+        """
+        codes = set(parse_scope(scope))
+        mapping = {d: sid for d, sid in self._staging_map().items() if not codes or d in codes}
+        by_snapshot: dict[str, list[str]] = {}
+        for dept, sid in mapping.items():
+            by_snapshot.setdefault(sid, []).append(dept)
+        parts = []
+        for sid, depts in sorted(by_snapshot.items()):
+            base = self.staging.table_path(sid, STAGING)
+            paths = [f"{base}/{C.STAGING_PARTITION}={d if d is not None else HIVE_NULL}" for d in sorted(depts, key=lambda x: x or "")]
+            parts.append(self.spark.read.schema(C.STAGING_SCHEMA).option("basePath", base).parquet(*paths))
+        if not parts:
+            return self.spark.createDataFrame([], C.STAGING_SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def replace_staging_scope(self, new_rows: DataFrame, scope: Scope = None) -> str:
         """Replace the scope's staged rows by ``new_rows``; other departments stay.
 
-        Without a scope every staged row is replaced.  A scope department with
-        no new rows ends empty, because the new snapshot is written from the
-        rows outside the scope plus the new ones.
+        Without a scope every staged row is replaced.  Only the new rows are
+        written; a scope department with no new rows ends empty because it
+        is dropped from the published department map.
         """
         codes = parse_scope(scope)
         rows = A.with_partition(new_rows).select(*[f.name for f in C.STAGING_SCHEMA.fields])
-        if codes:
-            old = self.staging.read(STAGING, C.STAGING_SCHEMA)
-            if old is not None:
-                outside = old.where(F.coalesce(~F.col(C.STAGING_PARTITION).isin(*codes), F.lit(True)))
-                rows = outside.unionByName(rows)
         # Rebalancing on the department gives each task one department's rows,
         # so each partition folder gets few files; adaptive execution splits a
         # heavy department over several tasks and merges small ones, without
         # the extra pass over the join that range partitioning would sample.
         rows = rows.hint("rebalance", C.STAGING_PARTITION).sortWithinPartitions(C.STAGING_PARTITION, "siret", "dateDebut")
         sid = self.staging.new_snapshot_id()
-        self.staging.write(sid, STAGING, rows, partition_by=(C.STAGING_PARTITION,))
-        self.staging.publish(sid, [STAGING])
+        path = self.staging.write(sid, STAGING, rows, partition_by=(C.STAGING_PARTITION,))
+        written = self.spark.read.schema(C.STAGING_SCHEMA).parquet(path).inputFiles()
+        new_depts = {_dept_of_file(f) for f in written}
+        if codes:
+            unknown = new_depts - set(codes)
+            if unknown:
+                raise ValueError(f"rows outside the scope {codes}: departments {sorted(map(str, unknown))}")
+            mapping = {d: s for d, s in self._staging_map().items() if d not in codes}
+        else:
+            mapping = {}
+        mapping.update({d: sid for d in new_depts})
+        self.staging.publish(sid, [f"{DEPT_MARK}{d or ''}@{s}" for d, s in sorted(mapping.items(), key=lambda kv: kv[0] or "")])
         return sid
 
     def acquire(self, stock: DataFrame, history: DataFrame, scope: Scope = None) -> str:
@@ -227,7 +273,7 @@ class Warehouse:
     # ------------------------------------------------------------- counts
     def load_counters(self) -> DataFrame:
         """Staged rows and fact rows currently published; a missing table counts 0."""
-        staged = self.staging.read_or_empty(STAGING, C.STAGING_SCHEMA).agg(F.count(F.lit(1)).alias("staged_rows"))
+        staged = self.staged().agg(F.count(F.lit(1)).alias("staged_rows"))
         fact = self.star.read_or_empty(C.FACT, C.FACT_SCHEMA).agg(F.count(F.lit(1)).alias("fact_rows"))
         return staged.crossJoin(fact)
 
