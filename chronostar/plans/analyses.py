@@ -730,3 +730,34 @@ SELECT a.code_ape, a.nomenclature, (SELECT COUNT(*) FROM versions v WHERE v.code
 FROM dim_activite a
 WHERE a.code_ape NOT IN (SELECT activitePrincipaleEtablissement FROM etab_stock
                          WHERE activitePrincipaleEtablissement IS NOT NULL)"""
+
+
+# ------------------------------------------------------- version lifetimes
+
+def version_duration_by_sector(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long closed versions last per activity code, in days.
+
+    Quartiles are approximate (``percentile_approx``): each partial sketch
+    has a fixed size, so a code holding a large share of the versions costs
+    no more memory than a small one; the rank error is at most
+    ``1 / accuracy``.  Open versions have no duration and are left out.
+    """
+    days = F.datediff("valid_to", "valid_from")
+    return (
+        fact.where(F.col("valid_to").isNotNull())
+        .groupBy("code_ape")
+        .agg(
+            F.count(F.lit(1)).alias("n_closed"),
+            F.percentile_approx(days, [0.25, 0.5, 0.75], accuracy).alias("q"),
+            F.avg(days).alias("mean_days"),
+        )
+        .select(
+            "code_ape", "n_closed",
+            F.col("q")[0].alias("p25_days"), F.col("q")[1].alias("median_days"), F.col("q")[2].alias("p75_days"),
+            "mean_days",
+        )
+    )
+
+
+def version_duration_by_sector_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return version_duration_by_sector(register_star(spark, source_dir).fact)

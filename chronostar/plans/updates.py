@@ -281,3 +281,49 @@ FROM versions WHERE siret NOT IN (SELECT siret FROM touched)
 UNION ALL
 SELECT siret, valid_from, valid_to, valid_to IS NULL AS is_current, etat, code_ape, code_commune, code_tranche
 FROM fresh"""
+
+
+# ------------------------------------------------------- delivery profiling
+
+def commune_moves(stock: DataFrame, updates: DataFrame) -> DataFrame:
+    """Establishments whose latest delivered commune differs from the stock's.
+
+    Versions carry the stock's present-day commune; this measures how many
+    establishments the update feed already places elsewhere.  The latest
+    applicable delivery of each siret wins (latest delivery time, then
+    latest start); codes are compared exactly, NULL equal only to NULL.
+    """
+    latest = scd2.one_row_per(
+        applicable_deliveries(updates).select(
+            "siret",
+            F.col("dateDernierTraitementEtablissement").alias("delivered_at"),
+            "dateDebut",
+            F.col("codeCommuneEtablissement").alias("delivered_commune"),
+        ),
+        ("siret",),
+        ("delivered_at", "dateDebut", "delivered_commune"),
+    )
+    return (
+        latest.join(stock.select("siret", F.col("codeCommuneEtablissement").alias("stock_commune")), "siret", "inner")
+        .where(~F.col("stock_commune").eqNullSafe(F.col("delivered_commune")))
+        .select("siret", "stock_commune", "delivered_commune", "delivered_at")
+    )
+
+
+def commune_moves_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    reg = Register(spark, source_dir)
+    return commune_moves(reg.stock, reg.updates)
+
+
+COMMUNE_MOVES_SQL = """
+WITH latest AS (
+    SELECT siret, dateDernierTraitementEtablissement AS delivered_at, codeCommuneEtablissement AS delivered_commune
+    FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY siret ORDER BY dateDernierTraitementEtablissement DESC,
+                 dateDebut DESC, codeCommuneEtablissement DESC NULLS LAST) AS rn
+          FROM period_updates
+          WHERE regexp_full_match(siret, '[0-9]{14}') AND dateDebut IS NOT NULL)
+    WHERE rn = 1
+)
+SELECT l.siret, s.codeCommuneEtablissement AS stock_commune, l.delivered_commune, l.delivered_at
+FROM latest l JOIN etab_stock s ON l.siret = s.siret
+WHERE s.codeCommuneEtablissement IS DISTINCT FROM l.delivered_commune"""

@@ -63,3 +63,28 @@ def test_approximate_distinct_sirets_within_five_percent(spark, sf_mid):
     for r in rows:
         assert r["approx_sirets"] is not None and r["exact"] is not None
         assert abs(r["approx_sirets"] - r["exact"]) <= 0.05 * r["exact"], r
+
+
+def test_version_duration_quartiles_hold_their_rank_bound(spark, sf_mid):
+    """Each approximate quartile is a real duration whose rank is within 1/accuracy of the target."""
+    from collections import defaultdict
+
+    from chronostar.plans.star import register_star
+
+    fact = register_star(spark, sf_mid).fact
+    got = {r.code_ape: r for r in analyses.version_duration_by_sector(fact).collect()}
+    durations = defaultdict(list)
+    for r in fact.where("valid_to IS NOT NULL").select("code_ape", "valid_from", "valid_to").collect():
+        durations[r.code_ape].append((r.valid_to - r.valid_from).days)
+    assert set(got) == set(durations)
+    for code, values in durations.items():
+        row = got[code]
+        n = len(values)
+        assert row.n_closed == n
+        assert abs(row.mean_days - sum(values) / n) < 1e-6
+        for q, v in ((0.25, row.p25_days), (0.5, row.median_days), (0.75, row.p75_days)):
+            assert v in values
+            below = sum(1 for x in values if x < v)
+            at_most = sum(1 for x in values if x <= v)
+            slack = n / 10000 + 1
+            assert below <= q * n + slack and at_most >= q * n - slack, (code, q, v)
