@@ -11,14 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def _keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    # Distinct keys: a key repeated very many times in the batch is collapsed
+    # map-side, and the result is already partitioned for the join.
+    return df.select(*key).distinct()
+
+
 def matching(df: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``batch`` (a semi-join, each row once)."""
-    return df.join(batch.select(*key), list(key), "left_semi")
+    return df.join(_keys(batch, key), list(key), "left_semi")
 
 
 def not_in(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key is absent from ``other`` (an anti-join)."""
-    return df.join(other.select(*key), list(key), "left_anti")
+    return df.join(_keys(other, key), list(key), "left_anti")
 
 
 def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -119,6 +119,13 @@ class SnapshotStore:
             reader = reader.schema(schema)
         return reader.parquet(self.table_path(sid, table))
 
+    def count_rows(self, table: str, schema: T.StructType, where: str | None = None) -> DataFrame:
+        """One row, ``n``: rows of the current table matching ``where``; 0 if never published."""
+        df = self.read_or_empty(table, schema)
+        if where:
+            df = df.where(where)
+        return df.agg(F.count(F.lit(1)).alias("n"))
+
     def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
         df = self.read(table, schema)
         return df if df is not None else self.spark.createDataFrame([], schema)

@@ -133,3 +133,20 @@ def test_restricted_rows_never_reach_staging(spark, sf_small):
     from chronostar.sources.register import Register
 
     assert {r.violations for r in privacy_audit(wh.staged(), wh.fact(), Register(spark, sf_small).stock).collect()} == {0}
+
+
+def test_count_rows_is_zero_before_publication_and_filters_after(spark):
+    from chronostar.sources.store import SnapshotStore
+
+    store = SnapshotStore(spark, scratch_path(spark, "t-count"))
+    schema = "k string, v int"
+    from pyspark.sql import types as T
+
+    st = T._parse_datatype_string(schema)
+    assert store.count_rows("t", st).collect()[0].n == 0
+    sid = store.new_snapshot_id()
+    store.write(sid, "t", spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], schema))
+    assert store.count_rows("t", st).collect()[0].n == 0
+    store.publish(sid, ["t"])
+    assert store.count_rows("t", st).collect()[0].n == 3
+    assert store.count_rows("t", st, "v >= 2").collect()[0].n == 2
