@@ -143,11 +143,15 @@ def facts_of_batch_entities(fact: DataFrame, batch: DataFrame) -> DataFrame:
     return matching(fact, batch.where(F.col("siret").isNotNull()), ["siret"])
 
 
-def updated_star(stored: Star, stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE) -> dict:
-    """Fact and dimensions after the reload, dimensions growing by new keys only."""
-    fresh = Star.from_versions(updated_rich_versions(stock, history, updates, run_date))
+def updated_star(stored: Star, fresh_rich: DataFrame, touched: DataFrame) -> dict:
+    """Fact and dimensions after a reload, dimensions growing by new keys only.
+
+    ``fresh_rich`` are the rebuilt versions of the ``touched`` sirets; pass a
+    materialised copy, since the fact and three dimensions all read it.
+    """
+    fresh = Star.from_versions(fresh_rich)
     return {
-        C.FACT: stored.fact.join(touched_sirets(updates), "siret", "left_anti").unionByName(fresh.fact),
+        C.FACT: stored.fact.join(touched, "siret", "left_anti").unionByName(fresh.fact),
         C.DIM_COMMUNE: insert_if_absent(stored.dim_commune, fresh.dim_commune, ["code_commune"]),
         C.DIM_ACTIVITE: insert_if_absent(stored.dim_activite, fresh.dim_activite, ["code_ape"]),
         C.DIM_TRANCHE: insert_if_absent(stored.dim_tranche_effectifs, fresh.dim_tranche_effectifs, ["code_tranche"]),

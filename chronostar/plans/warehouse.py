@@ -260,7 +260,9 @@ class Warehouse:
         sid = self.star.new_snapshot_id()
         self.star.write(sid, QUARANTINE, U.update_quarantine(updates, run_date))
         stored = Star(rich=old.fact, fact=old.fact, dim_commune=old.dim_commune, dim_activite=old.dim_activite, dim_tranche_effectifs=old.dim_tranche_effectifs)
-        tables = U.updated_star(stored, stock, history, updates, run_date)
+        self.star.write(sid, RICH_VERSIONS, U.updated_rich_versions(stock, history, updates, run_date))
+        fresh = self.star.read(RICH_VERSIONS, snapshot_id=sid)
+        tables = U.updated_star(stored, fresh, U.touched_sirets(updates))
         tables[C.DIM_DATE] = insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])
         self._write_star(sid, tables)
         ok, gate = self._gate_and_publish(sid)
