@@ -307,9 +307,16 @@ def closures_per_year(fact: DataFrame, first: int = C.FIRST_REPORT_YEAR, last: i
 def net_creations(fact: DataFrame, first: int = C.FIRST_REPORT_YEAR, last: int = C.LAST_REPORT_YEAR) -> DataFrame:
     """Creations minus closures per year and activity code."""
     ev = version_events(fact).where(F.col("annee").between(first, last))
-    rows = ev.where("is_creation").select("annee", F.col("creation_ape").alias("code_ape"), F.lit(1).alias("c"), F.lit(0).alias("k")).unionByName(
-        ev.where("is_closure").select("annee", F.col("closure_ape").alias("code_ape"), F.lit(0).alias("c"), F.lit(1).alias("k"))
+    # Each version yields at most a creation and a closure, each with its own
+    # activity code; exploding both in one pass avoids evaluating the
+    # versions twice.
+    event = F.array_compact(
+        F.array(
+            F.when(F.col("is_creation"), F.struct(F.col("creation_ape").alias("code_ape"), F.lit(1).alias("c"), F.lit(0).alias("k"))),
+            F.when(F.col("is_closure"), F.struct(F.col("closure_ape").alias("code_ape"), F.lit(0).alias("c"), F.lit(1).alias("k"))),
+        )
     )
+    rows = ev.select("annee", F.explode(event).alias("e")).select("annee", "e.code_ape", "e.c", "e.k")
     return rows.groupBy("annee", "code_ape").agg(
         F.sum("c").cast("long").alias("creations"), F.sum("k").cast("long").alias("closures")
     ).select("annee", "code_ape", "creations", "closures", (F.col("creations") - F.col("closures")).alias("net"))
@@ -537,8 +544,11 @@ def activity_changers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def entity_timeline_job(spark: SparkSession, source_dir: str, siret: str | None = None) -> DataFrame:
-    """Timeline of ``siret``, by default the most versioned establishment."""
-    return entity_timeline(register_star(spark, source_dir).fact, siret)
+    """Timeline of ``siret``, by default the most versioned establishment.
+
+    Choosing the default reads the versions twice, so they are checkpointed.
+    """
+    return entity_timeline(register_star(spark, source_dir, materialize=siret is None).fact, siret)
 
 
 def null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,17 +51,19 @@ def sentinel_counts(stock: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _stock_counts(stock: DataFrame, scope: Scope) -> DataFrame:
+    """Stock volumes and placeholder bands, all in one scan."""
     publishable = (F.col("statutDiffusionEtablissement") == F.lit(C.PUBLISHABLE)) & in_scope("codeCommuneEtablissement", scope) & F.col("codeCommuneEtablissement").isNotNull()
     return stock.agg(
         F.count(F.lit(1)).alias("total"),
         _count_if(publishable).alias("publishable"),
         _count_if(publishable & (F.col("etatAdministratifEtablissement") == F.lit("A"))).alias("publishable_active"),
+        _count_if(F.col("trancheEffectifsEtablissement") == F.lit(C.NOT_REPORTED_BAND)).alias("nn_bands"),
     )
 
 
 def stock_volumetry(stock: DataFrame, scope: Scope) -> DataFrame:
     """Stock rows overall, publishable in scope, and publishable and active in scope."""
-    return _stock_counts(stock, scope)
+    return _stock_counts(stock, scope).drop("nn_bands")
 
 
 def _periods_per_siret(history: DataFrame) -> DataFrame:
@@ -71,11 +73,16 @@ def _periods_per_siret(history: DataFrame) -> DataFrame:
 
 
 def _period_counts(stock: DataFrame, history: DataFrame, scope: Scope) -> DataFrame:
-    in_scope_sirets = stock.where(in_scope("codeCommuneEtablissement", scope) & F.col("codeCommuneEtablissement").isNotNull()).select("siret")
+    """Periods overall and of in-scope establishments, from one scan of the history."""
+    in_scope_sirets = (
+        stock.where(in_scope("codeCommuneEtablissement", scope) & F.col("codeCommuneEtablissement").isNotNull())
+        .select("siret", F.lit(True).alias("in_scope"))
+    )
     per_siret = _periods_per_siret(history)
-    scoped = per_siret.join(in_scope_sirets, "siret", "left_semi").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("periods_in_scope"))
-    overall = history.agg(F.count(F.lit(1)).alias("periods"))
-    return overall.crossJoin(scoped)
+    return per_siret.join(in_scope_sirets, "siret", "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("periods"),
+        F.coalesce(F.sum(F.when(F.col("in_scope"), F.col("n"))), F.lit(0)).cast("long").alias("periods_in_scope"),
+    )
 
 
 def period_volumetry(stock: DataFrame, history: DataFrame, scope: Scope) -> DataFrame:
@@ -87,13 +94,12 @@ def source_profiling(stock: DataFrame, history: DataFrame, scope: Scope) -> Data
     """One-row feasibility profile of both sources."""
     s = _stock_counts(stock, scope).withColumnRenamed("total", "stock_rows").withColumnRenamed(
         "publishable", "publishable_in_scope").withColumnRenamed("publishable_active", "active_publishable_in_scope")
-    nn = stock.agg(_count_if(F.col("trancheEffectifsEtablissement") == F.lit(C.NOT_REPORTED_BAND)).alias("nn_bands"))
     h = history.agg(
         _count_if(F.col("denominationUsuelleEtablissement") == F.lit(C.NOT_PUBLISHED)).alias("nd_names"),
         _count_if(_aberrant()).alias("aberrant_periods"),
     )
     p = _period_counts(stock, history, scope)
-    return s.crossJoin(nn).crossJoin(p).crossJoin(h).select(
+    return s.crossJoin(p).crossJoin(h).select(
         "stock_rows", "publishable_in_scope", "active_publishable_in_scope", "periods", "periods_in_scope",
         "nn_bands", "nd_names", "aberrant_periods",
     )
