@@ -18,6 +18,7 @@ once per table.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from datetime import date
@@ -70,7 +71,7 @@ class BuildReport:
     gate: list[tuple[str, int, bool]]
     staged_rows: int = 0
     fact_rows: int = 0
-    notes: list[str] = field(default_factory=list)
+    seconds: dict[str, float] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -191,8 +192,11 @@ class Warehouse:
         The star is rebuilt from the scope's staging only, so no row of
         another scope or an earlier run stays in it.
         """
+        clock = time.perf_counter()
         self.acquire(stock, history, scope)
         staged = self.staged(scope)
+        seconds = {"acquisition": time.perf_counter() - clock}
+        clock = time.perf_counter()
         sid = self.star.new_snapshot_id()
         rich = self._versions_into(sid, staged, run_date)
         tables = {
@@ -203,8 +207,14 @@ class Warehouse:
             C.DIM_TRANCHE: V.dim_tranche_effectifs(rich),
         }
         self._write_star(sid, tables)
+        seconds["versioning"] = time.perf_counter() - clock
+        clock = time.perf_counter()
         ok, gate = self._gate_and_publish(sid)
-        return BuildReport(sid, ok, gate, staged_rows=staged.count(), fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
+        seconds["quality_gate"] = time.perf_counter() - clock
+        seconds["total"] = sum(seconds.values())
+        return BuildReport(
+            sid, ok, gate, staged_rows=staged.count(), fact_rows=self.star.read(C.FACT, snapshot_id=sid).count(), seconds=seconds
+        )
 
     def version_staging(self, run_date: date = C.RELEASE_DATE, scope: Scope = None) -> BuildReport:
         """Versioning stage on the current staging, merged into the current star.

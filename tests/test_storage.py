@@ -150,3 +150,16 @@ def test_count_rows_is_zero_before_publication_and_filters_after(spark):
     store.publish(sid, ["t"])
     assert store.count_rows("t", st).collect()[0].n == 3
     assert store.count_rows("t", st, "v >= 2").collect()[0].n == 2
+
+
+def test_command_line_builds_reloads_and_exports(spark, sf_small):
+    from chronostar.__main__ import main
+
+    root = scratch_path(spark, "t-cli")
+    built = main(["build", sf_small, root, "--scope", "ara"], spark=spark)
+    assert built["published"] and set(built["seconds"]) == {"acquisition", "versioning", "quality_gate", "total"}
+    reloaded = main(["reload", sf_small, root], spark=spark)
+    assert reloaded["published"]
+    out = scratch_path(spark, "t-cli-export")
+    main(["export", root, "dim_commune", out], spark=spark)
+    assert spark.read.parquet(out).columns == ["codeCommune", "libelleCommune", "codeDepartement"]
