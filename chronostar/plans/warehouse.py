@@ -19,6 +19,7 @@ once per table.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from datetime import date
@@ -168,10 +169,12 @@ class Warehouse:
         return self.star.read(C.FACT, C.FACT_SCHEMA)
 
     def _write_star(self, sid: str, tables: dict[str, DataFrame]) -> None:
-        for name in DIM_TABLES:
-            self.star.write(sid, name, conform(tables[name], name))
+        """Write the five tables; they are independent jobs, so they run concurrently."""
         fact = conform(tables[C.FACT], C.FACT).repartitionByRange("siret").sortWithinPartitions("siret", "valid_from")
-        self.star.write(sid, C.FACT, fact)
+        jobs = [(C.FACT, fact)] + [(name, conform(tables[name], name)) for name in DIM_TABLES]
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            for done in [pool.submit(self.star.write, sid, name, df) for name, df in jobs]:
+                done.result()
 
     def _gate_and_publish(self, sid: str) -> tuple[bool, list[tuple[str, int, bool]]]:
         gate = [(r["rule"], r["violations"], r["passed"]) for r in Q.quality_gate(self.star_tables(sid)).collect()]
