@@ -34,3 +34,15 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def first_n_keys(df: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` smallest distinct values of ``key`` as a one-column DataFrame."""
     return df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)
+
+
+def top_and_bottom_k(df: DataFrame, measure: str, key: str, k: int, side: str = "side") -> DataFrame:
+    """The ``k`` rows with the largest and the ``k`` with the smallest ``measure``.
+
+    Ties go to the smaller ``key``.  ``side`` is ``top`` or ``bottom``; a row
+    can appear on both sides when there are fewer than ``2 k`` rows.  Each
+    side is a bounded top-k, never a full sort.
+    """
+    top = top_k(df, [F.desc(measure), F.asc(key)], k).withColumn(side, F.lit("top"))
+    bottom = top_k(df, [F.asc(measure), F.asc(key)], k).withColumn(side, F.lit("bottom"))
+    return top.unionByName(bottom)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chronostar import contract as C
 from chronostar.functions import normalize as N
 from chronostar.operators import scd2
-from chronostar.operators.ranking import top_k, top_k_per_group
+from chronostar.operators.ranking import top_and_bottom_k, top_k, top_k_per_group
 from chronostar.plans.star import register_star
 from chronostar.plans.versioning import VERSIONS_CTE
 from chronostar.sources.register import Register
@@ -184,6 +184,13 @@ def _departments(df: DataFrame, dim_commune: DataFrame | None) -> DataFrame:
     return df.join(dim_commune.select("code_commune", "code_departement"), "code_commune", "inner")
 
 
+def sector_evolution_extremes(fact: DataFrame, dim_activite: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` activities that gained most since the past date and the ``k`` that lost most."""
+    return top_and_bottom_k(sector_evolution(fact, dim_activite), "evolution", "code_ape", k).select(
+        "side", "code_ape", "nomenclature", "nb_2020", "nb_current", "evolution"
+    )
+
+
 def compare_snapshot_counts(fact: DataFrame, dim_commune: DataFrame | None = None, past: date = C.SNAPSHOT_PAST_DATE) -> DataFrame:
     """Active establishments per department on ``past`` against now."""
     keys = ["code_commune"] + (["code_departement"] if dim_commune is None else [])
@@ -486,6 +493,14 @@ def sector_evolution_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sector_evolution(register_star(spark, source_dir).rich)
 
 
+def sector_evolution_extremes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top and bottom 10 activities by change since 2020-01-01.
+
+    Both sides read the versions, so they are checkpointed once.
+    """
+    return sector_evolution_extremes(register_star(spark, source_dir, materialize=True).rich)
+
+
 def compare_snapshot_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return compare_snapshot_counts(register_star(spark, source_dir).rich)
 
@@ -626,6 +641,18 @@ c AS (SELECT code_ape,
 SELECT c.code_ape, a.nomenclature, c.nb_2020, c.nb_current, c.nb_current - c.nb_2020 AS evolution
 FROM c LEFT JOIN dim_activite a USING (code_ape) WHERE c.nb_current > 0"""
 
+SECTOR_EVOLUTION_EXTREMES_SQL = VERSIONS_CTE + """,
+c AS (SELECT code_ape,
+             COUNT(*) FILTER (WHERE valid_from <= DATE '2020-01-01'
+                 AND (valid_to IS NULL OR valid_to > DATE '2020-01-01') AND etat = 'A') AS nb_2020,
+             COUNT(*) FILTER (WHERE is_current AND etat = 'A') AS nb_current
+      FROM versions GROUP BY code_ape),
+evo AS (SELECT c.code_ape, a.nomenclature, c.nb_2020, c.nb_current, c.nb_current - c.nb_2020 AS evolution
+        FROM c LEFT JOIN dim_activite a USING (code_ape) WHERE c.nb_current > 0)
+SELECT * FROM (SELECT 'top' AS side, * FROM evo ORDER BY evolution DESC, code_ape LIMIT 10)
+UNION ALL
+SELECT * FROM (SELECT 'bottom' AS side, * FROM evo ORDER BY evolution, code_ape LIMIT 10)"""
+
 COMPARE_SNAPSHOT_COUNTS_SQL = VERSIONS_CTE + """,
 c AS (SELECT d.code_departement,
              COUNT(*) FILTER (WHERE valid_from <= DATE '2020-01-01'

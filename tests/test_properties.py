@@ -56,3 +56,31 @@ def test_versions_match_brute_force_in_any_order(spark, rows, seed):
         key=lambda r: (r[0], r[1]),
     )
     assert got == brute_force(rows)
+
+
+probe_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(SIRETS + ["19999999999999"]),
+        st.one_of(st.none(), st.integers(min_value=-500, max_value=500).map(lambda d: date(2025, 1, 1) + timedelta(days=d * 3))),
+    ),
+    min_size=1,
+    max_size=15,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=periods_strategy, probes=probe_strategy)
+def test_activity_on_a_date_agrees_with_the_covering_version(spark, rows, probes):
+    from chronostar.plans import analyses as A
+
+    stock = stock_rows(spark, [{"siret": s} for s in SIRETS])
+    history = history_rows(spark, [period(s, d, e, a) for s, d, e, a in rows])
+    fact = V.scd2_versions(stock, history, None, RUN)
+    probe_df = spark.createDataFrame([(i, s, d) for i, (s, d) in enumerate(probes)], "probe_id long, siret string, probe_date date")
+    got = {r.probe_id: (r.code_ape, r.etat) for r in A.activity_at(fact, probe_df).collect()}
+    versions = brute_force(rows)
+    for i, (s, d) in enumerate(probes):
+        covering = [v for v in versions if v[0] == s and d is not None and v[1] <= d and (v[2] is None or v[2] > d)]
+        assert len(covering) <= 1
+        expected = (covering[0][5], covering[0][4]) if covering else (None, None)
+        assert got[i] == expected, (s, d)

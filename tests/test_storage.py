@@ -163,3 +163,18 @@ def test_command_line_builds_reloads_and_exports(spark, sf_small):
     out = scratch_path(spark, "t-cli-export")
     main(["export", root, "dim_commune", out], spark=spark)
     assert spark.read.parquet(out).columns == ["codeCommune", "libelleCommune", "codeDepartement"]
+
+
+def test_incremental_loads_equal_a_full_rebuild(spark, sf_small):
+    """Staging scope 01 then scope 69, each followed by the versioning stage,
+    gives the versions a full build of both departments gives."""
+    from chronostar.plans import versioning as V
+    from chronostar.sources.register import Register
+
+    reg = Register(spark, sf_small)
+    wh = Warehouse(spark, scratch_path(spark, "t-incremental"))
+    for scope in ("01", "69"):
+        wh.acquire(reg.stock, reg.history, scope)
+        assert wh.version_staging(scope=scope).published
+    expected = V.scd2_versions(reg.stock, reg.history, ["01", "69"])
+    assert sorted(map(tuple, wh.fact().collect())) == sorted(map(tuple, expected.collect()))
