@@ -168,9 +168,18 @@ class Warehouse:
     def fact(self) -> DataFrame | None:
         return self.star.read(C.FACT, C.FACT_SCHEMA)
 
-    def _write_star(self, sid: str, tables: dict[str, DataFrame]) -> None:
-        """Write the five tables; they are independent jobs, so they run concurrently."""
-        fact = conform(tables[C.FACT], C.FACT).repartitionByRange("siret").sortWithinPartitions("siret", "valid_from")
+    def _write_star(self, sid: str, tables: dict[str, DataFrame], incremental: bool = False) -> None:
+        """Write the five tables; they are independent jobs, so they run concurrently.
+
+        A full build's fact comes straight from the materialised versions, so
+        it is range-partitioned on siret (files hold siret ranges and row-group
+        statistics can skip).  An incremental fact is a merge of the stored
+        fact with new versions; range partitioning would evaluate that merge
+        a second time to sample it, so it is only rebalanced on siret.
+        """
+        fact = conform(tables[C.FACT], C.FACT)
+        fact = fact.hint("rebalance", "siret") if incremental else fact.repartitionByRange("siret")
+        fact = fact.sortWithinPartitions("siret", "valid_from")
         jobs = [(C.FACT, fact)] + [(name, conform(tables[name], name)) for name in DIM_TABLES]
         with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
             for done in [pool.submit(self.star.write, sid, name, df) for name, df in jobs]:
@@ -245,14 +254,14 @@ class Warehouse:
                 C.DIM_ACTIVITE: insert_if_absent(old.dim_activite, new[C.DIM_ACTIVITE], ["code_ape"]),
                 C.DIM_TRANCHE: insert_if_absent(old.dim_tranche_effectifs, new[C.DIM_TRANCHE], ["code_tranche"]),
             }
-        self._write_star(sid, new)
+        self._write_star(sid, new, incremental=old is not None)
         ok, gate = self._gate_and_publish(sid)
         return BuildReport(sid, ok, gate, staged_rows=staged.count(), fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
     def publish_star(self, tables: dict[str, DataFrame]) -> BuildReport:
         """Write and gate an externally computed star (fact and four dimensions)."""
         sid = self.star.new_snapshot_id()
-        self._write_star(sid, tables)
+        self._write_star(sid, tables, incremental=True)
         ok, gate = self._gate_and_publish(sid)
         return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
@@ -277,7 +286,7 @@ class Warehouse:
         fresh = self.star.read(RICH_VERSIONS, snapshot_id=sid)
         tables = U.updated_star(stored, fresh, U.touched_sirets(updates))
         tables[C.DIM_DATE] = insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])
-        self._write_star(sid, tables)
+        self._write_star(sid, tables, incremental=True)
         ok, gate = self._gate_and_publish(sid)
         return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
