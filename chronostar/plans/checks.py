@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronostar import contract as C
+from chronostar.operators.counts import side_by_side
 
 
 @dataclass(frozen=True)
@@ -137,7 +138,7 @@ def row_constraints(star: StarTables) -> DataFrame:
     dim_counts = dims[0].unionByName(dims[1]).unionByName(dims[2]).agg(
         F.sum("dim_null").cast("long").alias("dim_null"), F.sum("dim_too_long").cast("long").alias("dim_too_long")
     )
-    wide = fact_counts.crossJoin(date_counts).crossJoin(dim_counts)
+    wide = side_by_side(fact_counts, date_counts, dim_counts)
     rules = ["fact_null", "fact_too_long", "fact_bad_etat", "fact_bad_interval", "date_bad_parts", "dim_null", "dim_too_long"]
     return wide.select(
         F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations")) for r in rules])).alias("s")
@@ -211,7 +212,7 @@ def _dimension_rule_counts(star: StarTables) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dim_dups")
     )
     rules = row_constraints(StarTables(star.fact.limit(0), star.dim_date, star.dim_commune, star.dim_activite, star.dim_tranche_effectifs))
-    return dups.crossJoin(rules.agg(F.sum("violations").cast("long").alias("dim_rules")))
+    return side_by_side(dups, rules.agg(F.sum("violations").cast("long").alias("dim_rules")))
 
 
 def quality_gate(star: StarTables) -> DataFrame:
@@ -223,7 +224,7 @@ def quality_gate(star: StarTables) -> DataFrame:
     five foreign-key links), and one action evaluates every rule.
     """
     fact = _fact_rule_counts(star.fact)
-    wide = fact.crossJoin(_orphan_total(star)).crossJoin(_dimension_rule_counts(star))
+    wide = side_by_side(fact, _orphan_total(star), _dimension_rule_counts(star))
     rules = [
         ("duplicate_keys", F.col("fact_dups") + F.col("dim_dups")),
         ("one_current_version", F.col("one_current_version")),

@@ -17,6 +17,7 @@ from chronostar import contract as C
 from chronostar.functions import normalize as N
 from chronostar.functions.scope import Scope, in_scope
 from chronostar.operators import scd2
+from chronostar.operators.counts import side_by_side
 from chronostar.sources.register import Register
 
 # Bounds of the implausible-date profile.
@@ -99,7 +100,7 @@ def source_profiling(stock: DataFrame, history: DataFrame, scope: Scope) -> Data
         _count_if(_aberrant()).alias("aberrant_periods"),
     )
     p = _period_counts(stock, history, scope)
-    return s.crossJoin(p).crossJoin(h).select(
+    return side_by_side(s, p, h).select(
         "stock_rows", "publishable_in_scope", "active_publishable_in_scope", "periods", "periods_in_scope",
         "nn_bands", "nd_names", "aberrant_periods",
     )

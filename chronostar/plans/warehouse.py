@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from chronostar import contract as C
 from chronostar.functions.naming import camel_case_columns
 from chronostar.functions.scope import Scope, in_scope, parse_scope
+from chronostar.operators.counts import side_by_side
 from chronostar.operators.merge import insert_if_absent, replace_by_key
 from chronostar.plans import acquire as A
 from chronostar.plans import checks as Q
@@ -299,7 +300,7 @@ class Warehouse:
         """Staged rows and fact rows currently published; a missing table counts 0."""
         staged = self.staged().agg(F.count(F.lit(1)).alias("staged_rows"))
         fact = self.star.read_or_empty(C.FACT, C.FACT_SCHEMA).agg(F.count(F.lit(1)).alias("fact_rows"))
-        return staged.crossJoin(fact)
+        return side_by_side(staged, fact)
 
     # ------------------------------------------------------------ extracts
     def load_filtered_snapshot(self, stock: DataFrame, history: DataFrame, scope: Scope) -> str:

@@ -178,3 +178,13 @@ def test_incremental_loads_equal_a_full_rebuild(spark, sf_small):
         assert wh.version_staging(scope=scope).published
     expected = V.scd2_versions(reg.stock, reg.history, ["01", "69"])
     assert sorted(map(tuple, wh.fact().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_side_by_side_combines_one_row_counts(spark):
+    from chronostar.operators.counts import side_by_side
+
+    a = spark.range(5).agg({"id": "count"}).withColumnRenamed("count(id)", "a")
+    b = spark.range(3).selectExpr("count(*) AS b", "sum(id) AS c")
+    row = side_by_side(a, b).collect()
+    assert [tuple(r) for r in row] == [(5, 3, 3)]
+    assert side_by_side(a, b).columns == ["a", "b", "c"]
