@@ -201,6 +201,10 @@ STAGING_STOCK_COLUMNS = (
 STAGING_COLUMNS = STAGING_HISTORY_COLUMNS + STAGING_STOCK_COLUMNS
 # Partition column of staging: the first two characters of the commune code.
 STAGING_PARTITION = "dept"
+# Id of the load that staged a row (time-ordered); versioning keeps each
+# siret's latest load, so an establishment that moved department is not
+# versioned twice from its old and new department's rows.
+STAGING_LOAD = "load_id"
 
 STAGING_SCHEMA = T.StructType(
     [
@@ -213,6 +217,7 @@ STAGING_SCHEMA = T.StructType(
         T.StructField("codeCommuneEtablissement", T.StringType()),
         T.StructField("libelleCommuneEtablissement", T.StringType()),
         T.StructField("trancheEffectifsEtablissement", T.StringType()),
+        T.StructField(STAGING_LOAD, T.StringType()),
         T.StructField(STAGING_PARTITION, T.StringType()),
     ]
 )

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronostar import contract as C
@@ -151,7 +151,18 @@ def normalize_staged(staged: DataFrame) -> DataFrame:
 
 
 def rich_versions_from_staging(staged: DataFrame, run_date: date = C.RELEASE_DATE) -> DataFrame:
-    """Versions computed from staged rows, which already carry commune and band."""
+    """Versions computed from staged rows, which already carry commune and band.
+
+    When rows carry the id of the load that staged them, only each siret's
+    latest load is versioned: an establishment that moved to another
+    department still has rows from its old department's earlier load.
+    Among rows sharing a start the latest load wins; the remaining rows of
+    older loads are dropped with a window over the siret, which is bounded
+    once rows are unique per start and runs in the same exchange as the
+    versioning windows.
+    """
+    has_load = C.STAGING_LOAD in staged.columns
+    load = [F.col(C.STAGING_LOAD)] if has_load else []
     periods = (
         staged.where(F.col("siret").isNotNull() & N.start_in_bounds("dateDebut", run_date))
         .select(
@@ -165,9 +176,15 @@ def rich_versions_from_staging(staged: DataFrame, run_date: date = C.RELEASE_DAT
             N.code_tranche("trancheEffectifsEtablissement").alias("code_tranche"),
             N.libelle_commune("libelleCommuneEtablissement").alias("libelle_commune"),
             N.code_departement("codeCommuneEtablissement").alias("code_departement"),
+            *load,
         )
     )
-    return versions_from_periods(one_period_per_start(periods))
+    if not has_load:
+        return versions_from_periods(one_period_per_start(periods))
+    kept = one_period_per_start(periods, (C.STAGING_LOAD, *START_PREFERENCE))
+    latest = F.max(C.STAGING_LOAD).over(Window.partitionBy("siret"))
+    kept = kept.withColumn("__latest", latest).where(F.col(C.STAGING_LOAD) == F.col("__latest")).drop("__latest", C.STAGING_LOAD)
+    return versions_from_periods(kept)
 
 
 # -------------------------------------------------------------- dimensions

@@ -131,13 +131,13 @@ class Warehouse:
         is dropped from the published department map.
         """
         codes = parse_scope(scope)
-        rows = A.with_partition(new_rows).select(*[f.name for f in C.STAGING_SCHEMA.fields])
+        sid = self.staging.new_snapshot_id()
+        rows = A.with_partition(new_rows).withColumn(C.STAGING_LOAD, F.lit(sid)).select(*[f.name for f in C.STAGING_SCHEMA.fields])
         # Rebalancing on the department gives each task one department's rows,
         # so each partition folder gets few files; adaptive execution splits a
         # heavy department over several tasks and merges small ones, without
         # the extra pass over the join that range partitioning would sample.
         rows = rows.hint("rebalance", C.STAGING_PARTITION).sortWithinPartitions(C.STAGING_PARTITION, "siret", "dateDebut")
-        sid = self.staging.new_snapshot_id()
         path = self.staging.write(sid, STAGING, rows, partition_by=(C.STAGING_PARTITION,))
         written = self.spark.read.schema(C.STAGING_SCHEMA).parquet(path).inputFiles()
         new_depts = {_dept_of_file(f) for f in written}

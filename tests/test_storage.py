@@ -188,3 +188,20 @@ def test_side_by_side_combines_one_row_counts(spark):
     row = side_by_side(a, b).collect()
     assert [tuple(r) for r in row] == [(5, 3, 3)]
     assert side_by_side(a, b).columns == ["a", "b", "c"]
+
+
+def test_an_establishment_that_moved_is_versioned_from_its_latest_load(spark):
+    from chronostar.plans import versioning as V
+
+    moved = "10000000000009"
+    history = history_rows(spark, [period(moved, date(2019, 1, 1), ape="10.10Z"), period(moved, date(2021, 1, 1), ape="20.20Z")])
+    before = stock_rows(spark, [{"siret": moved, "codeCommuneEtablissement": "01001"}])
+    after = stock_rows(spark, [{"siret": moved, "codeCommuneEtablissement": "69123"}])
+    wh = Warehouse(spark, scratch_path(spark, "t-moved"))
+    wh.acquire(before, history, "01")
+    wh.acquire(after, history, "69")
+    assert sorted(r.dept for r in wh.staged().collect()) == ["01", "01", "69", "69"]
+    assert wh.version_staging().published
+    got = sorted((r.valid_from, r.code_commune) for r in wh.fact().collect())
+    assert got == [(date(2019, 1, 1), "69123"), (date(2021, 1, 1), "69123")]
+    assert sorted(map(tuple, wh.fact().collect())) == sorted(map(tuple, V.scd2_versions(after, history).collect()))
