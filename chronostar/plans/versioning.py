@@ -84,14 +84,20 @@ def kept_periods(stock: DataFrame, history: DataFrame, scope: Scope = None, run_
     return periods.join(stock_attributes(stock, scope), "siret", "inner")
 
 
-def versions_from_periods(periods: DataFrame) -> DataFrame:
-    """Versions of kept periods, with every attribute of the opening period."""
-    return scd2.versions(periods, ("siret",), "date_debut", TRACKED)
+def versions_from_periods(periods: DataFrame, tracked: tuple[str, ...] = TRACKED) -> DataFrame:
+    """Versions of kept periods, with every attribute of the opening period.
+
+    ``tracked`` lists the period columns whose change opens a version
+    (state and activity by default).
+    """
+    return scd2.versions(periods, ("siret",), "date_debut", tracked)
 
 
-def rich_versions(stock: DataFrame, history: DataFrame, scope: Scope = None, run_date: date = C.RELEASE_DATE) -> DataFrame:
+def rich_versions(
+    stock: DataFrame, history: DataFrame, scope: Scope = None, run_date: date = C.RELEASE_DATE, tracked: tuple[str, ...] = TRACKED
+) -> DataFrame:
     """Versions plus the labels the dimensions are built from."""
-    return versions_from_periods(kept_periods(stock, history, scope, run_date))
+    return versions_from_periods(kept_periods(stock, history, scope, run_date), tracked)
 
 
 def to_fact(versions: DataFrame) -> DataFrame:
@@ -99,9 +105,11 @@ def to_fact(versions: DataFrame) -> DataFrame:
     return versions.select(*C.FACT_COLUMNS)
 
 
-def scd2_versions(stock: DataFrame, history: DataFrame, scope: Scope = None, run_date: date = C.RELEASE_DATE) -> DataFrame:
+def scd2_versions(
+    stock: DataFrame, history: DataFrame, scope: Scope = None, run_date: date = C.RELEASE_DATE, tracked: tuple[str, ...] = TRACKED
+) -> DataFrame:
     """The fact: one row per version of each publishable establishment."""
-    return to_fact(rich_versions(stock, history, scope, run_date))
+    return to_fact(rich_versions(stock, history, scope, run_date, tracked))
 
 
 def scd2_versions_ending_at_next_period(

@@ -154,3 +154,10 @@ def test_yearly_series_counts_versions_valid_on_january_first(spark):
     fact = V.scd2_versions(stock_rows(spark, [{"siret": S1}, {"siret": S2}]), history_rows(spark, history))
     series = {r.annee: r.n for r in A.yearly_active_series(fact).collect()}
     assert series[2015] == 1 and series[2016] == 1 and series[2017] == 1 and series[2026] == 1
+
+
+def test_tracked_columns_are_a_parameter(spark):
+    history = [period(S1, date(2020, 1, 1), "A", "X"), period(S1, date(2021, 1, 1), "A", "Y"), period(S1, date(2022, 1, 1), "F", "Y")]
+    stock = stock_rows(spark, [{"siret": S1}])
+    by_state = V.scd2_versions(stock, history_rows(spark, history), tracked=("etat",)).orderBy("valid_from").collect()
+    assert [(r.valid_from, r.etat, r.code_ape) for r in by_state] == [(date(2020, 1, 1), "A", "X"), (date(2022, 1, 1), "F", "Y")]
