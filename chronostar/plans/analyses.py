@@ -1,15 +1,20 @@
 """Business questions answered on the star.
 
-Each analysis is a function of the fact and dimensions returning a
-DataFrame; each ``*_job(spark, source_dir)`` computes the star from the
-register tables in ``source_dir`` and runs it with the documented defaults.
+Each analysis is a function of the fact (and, for labels, optionally the
+dimensions) returning a DataFrame; each ``*_job(spark, source_dir)``
+computes the versions from the register tables in ``source_dir`` and runs it
+with the documented defaults.
 
 Scale notes: every count is a grouped aggregate with map-side partial
 aggregation, so a commune or activity code holding a large share of the
-versions is combined before the shuffle.  Labels are attached *after*
-aggregating, by joining one row per code with one row per dimension key,
-so no hot key ever meets a join.  Per-siret windows run over versions,
-which are bounded per siret by the number of days in the versioned range.
+versions is combined before the shuffle.  When the input is the versions
+themselves, which carry each version's labels, a code's label is the
+smallest over its versions and is aggregated in the same pass as the
+counts: versioning runs once and no join is needed.  With stored
+dimensions, labels are joined *after* aggregating, one row per code on each
+side, so no hot key ever meets a join.  Per-siret windows run over
+versions, which are bounded per siret by the number of days in the
+versioned range.
 """
 
 from __future__ import annotations
