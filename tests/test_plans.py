@@ -95,3 +95,45 @@ def test_single_pass_labels_equal_the_dimension_joins(spark, sf_small):
     ]
     for single, joined in pairs:
         assert sorted(map(tuple, single.collect())) == sorted(map(tuple, joined.collect()))
+
+
+def test_a_heavy_siret_in_the_acquisition_join_is_split(spark):
+    """One establishment holding most raw periods: adaptive execution splits its join partition."""
+    from datetime import date, timedelta
+
+    from builders import history_rows, period, stock_rows
+
+    from chronostar.plans import acquire as AQ
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        heavy = "30000000000001"
+        others = [f"3000000000{i:04d}" for i in range(2, 200)]
+        rows = [period(heavy, date(1990, 1, 1) + timedelta(days=i % 9000)) for i in range(20000)]
+        rows += [period(o, date(2000, 1, 1)) for o in others]
+        stock = stock_rows(spark, [{"siret": x} for x in [heavy, *others]])
+        staged = AQ.enrich_history(stock, history_rows(spark, rows).repartition(8), None).hint("rebalance", "siret")
+        assert len(staged.collect()) == len(rows)
+        assert "SortMergeJoin(skew=true)" in _plan(staged)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_one_row_per_start_shuffles_on_siret_and_start(spark, sf_small):
+    reg = Register(spark, sf_small)
+    plan = _plan(V.kept_periods(reg.stock, reg.history))
+    assert re.search(r"Exchange hashpartitioning\(siret#\d+, date_debut#\d+", plan), plan
