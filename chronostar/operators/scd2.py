@@ -38,14 +38,18 @@ def one_row_per(df: DataFrame, keys: Sequence[str], preference: Sequence[Column
     aggregate (partial aggregation on the map side, no sort of whole groups).
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    pref_exprs = []
+    pref_exprs, pref_names = [], set()
     for i, p in enumerate(preference):
-        expr = F.col(p) if isinstance(p, str) else p
-        pref_exprs.append(expr.alias(f"__p{i}"))
+        if isinstance(p, str):
+            pref_exprs.append(F.col(p).alias(p))
+            pref_names.add(p)
+        else:
+            pref_exprs.append(p.alias(f"__p{i}"))
+    rest = [c for c in df.columns if c not in keys and c not in pref_names]
     packed = F.struct(*pref_exprs, *[F.col(c) for c in rest])
     best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
-    return best.select(*keys, *[F.col("__best")[c].alias(c) for c in rest])
+    out = [c for c in df.columns if c not in keys]
+    return best.select(*keys, *[F.col("__best")[c].alias(c) for c in out])
 
 
 def change_points(df: DataFrame, key: Sequence[str], order: str, tracked: Sequence[str]) -> DataFrame:
