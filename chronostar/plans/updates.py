@@ -331,3 +331,40 @@ WITH latest AS (
 SELECT l.siret, s.codeCommuneEtablissement AS stock_commune, l.delivered_commune, l.delivered_at
 FROM latest l JOIN etab_stock s ON l.siret = s.siret
 WHERE s.codeCommuneEtablissement IS DISTINCT FROM l.delivered_commune"""
+
+
+def delivery_lag(updates: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per delivery day (UTC), how far back the delivered periods start.
+
+    Counts applicable rows (repeats included), those starting more than
+    ``late_after_days`` days before their delivery day, and the largest and
+    mean lag in days; a period delivered before it starts has a negative lag.
+    """
+    day = F.to_date("dateDernierTraitementEtablissement")
+    lag = F.datediff(day, F.col("dateDebut"))
+    return (
+        applicable_deliveries(updates)
+        .select(day.alias("delivery_day"), lag.alias("lag"))
+        .groupBy("delivery_day")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(F.when(F.col("lag") > late_after_days, F.lit(1))).alias("n_late"),
+            F.max("lag").cast("long").alias("max_lag_days"),
+            F.avg("lag").alias("mean_lag_days"),
+        )
+    )
+
+
+def delivery_lag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_lag(Register(spark, source_dir).updates)
+
+
+DELIVERY_LAG_SQL = """
+SELECT CAST(dateDernierTraitementEtablissement AS DATE) AS delivery_day,
+       COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE CAST(dateDernierTraitementEtablissement AS DATE) - dateDebut > 30) AS n_late,
+       CAST(MAX(CAST(dateDernierTraitementEtablissement AS DATE) - dateDebut) AS BIGINT) AS max_lag_days,
+       AVG(CAST(dateDernierTraitementEtablissement AS DATE) - dateDebut) AS mean_lag_days
+FROM period_updates
+WHERE regexp_full_match(siret, '[0-9]{14}') AND dateDebut IS NOT NULL
+GROUP BY 1"""

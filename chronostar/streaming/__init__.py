@@ -1,0 +1 @@
+"""Structured Streaming jobs: the monthly update feed applied batch by batch."""
