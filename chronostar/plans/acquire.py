@@ -51,8 +51,13 @@ def with_partition(staged: DataFrame) -> DataFrame:
 
 
 def first_n_entities(staged: DataFrame, n: int = 20) -> DataFrame:
-    """All staged rows of the ``n`` smallest sirets, to seed a small test copy."""
-    return staged.join(first_n_keys(staged, "siret", n), "siret", "left_semi")
+    """All staged rows of the ``n`` smallest sirets, to seed a small test copy.
+
+    The chosen keys are at most ``n`` rows, a bound fixed by the caller, so
+    they are broadcast: the rows are then selected without shuffling the
+    staged periods, and finding the keys reads only the siret columns.
+    """
+    return staged.join(F.broadcast(first_n_keys(staged, "siret", n)), "siret", "left_semi")
 
 
 def single_period_entities(staged: DataFrame, run_date: date = C.RELEASE_DATE) -> DataFrame:
