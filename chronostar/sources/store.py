@@ -12,7 +12,8 @@ same plan reads loses data, and a reader can see a half-written folder.  A
 * readers resolve the latest logged snapshot and read its tables.
 
 Several tables written into one snapshot are published together by the
-one log row.  An interrupted run leaves an unpublished snapshot folder that
+one log row.  A store has one writer at a time (one build, reload or stream
+per warehouse); readers are unrestricted.  An interrupted run leaves an unpublished snapshot folder that
 no reader ever resolves; the next run simply writes a new one.  The store
 deletes nothing: unpublished or superseded snapshots can be removed by an
 operator's retention job.

@@ -205,3 +205,14 @@ def test_an_establishment_that_moved_is_versioned_from_its_latest_load(spark):
     got = sorted((r.valid_from, r.code_commune) for r in wh.fact().collect())
     assert got == [(date(2019, 1, 1), "69123"), (date(2021, 1, 1), "69123")]
     assert sorted(map(tuple, wh.fact().collect())) == sorted(map(tuple, V.scd2_versions(after, history).collect()))
+
+
+def test_register_reads_tables_from_explicit_paths(spark, sf_small):
+    from chronostar.sources.register import Register
+
+    by_dir = Register(spark, sf_small)
+    by_path = Register.from_paths(spark, stock=f"{sf_small}/etab_stock.parquet", history=f"{sf_small}/etab_history.parquet")
+    assert by_path.stock.count() == by_dir.stock.count()
+    assert by_path.history.columns == by_dir.history.columns
+    with pytest.raises(ValueError):
+        by_path.probes
