@@ -141,7 +141,7 @@ def decode_size_band_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return decode_size_band(Register(spark, source_dir).stock)
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------- expected results as DuckDB SQL
 
 _STAGED_ALL = """
 WITH staged AS (

@@ -579,7 +579,7 @@ def retired_activity_codes_job(spark: SparkSession, source_dir: str) -> DataFram
     return retired_activity_codes(register_star(spark, source_dir).rich, None, Register(spark, source_dir).stock)
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------- expected results as DuckDB SQL
 # DuckDB texts for the defaults of the jobs above, on top of VERSIONS_CTE.
 
 ACTIVE_COUNT_SQL = VERSIONS_CTE + """

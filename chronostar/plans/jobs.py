@@ -178,7 +178,7 @@ def privacy_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.privacy_audit(wh.staged(), wh.fact(), Register(spark, source_dir).stock)
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------- expected results as DuckDB SQL
 
 ACQUIRE_STAGING_SQL = """
 SELECT h.siret, h.dateDebut, h.dateFin, h.etatAdministratifEtablissement,

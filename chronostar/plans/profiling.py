@@ -323,7 +323,7 @@ def approx_entities_per_sector_job(spark: SparkSession, source_dir: str) -> Data
     return approx_entities_per_sector(Register(spark, source_dir).history)
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------- expected results as DuckDB SQL
 
 _ARA = "('01','03','07','15','26','38','42','43','63','69','73','74')"
 

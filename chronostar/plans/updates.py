@@ -186,7 +186,7 @@ def update_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return update_quarantine(Register(spark, source_dir).updates)
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------- expected results as DuckDB SQL
 
 LATE_CORRECTIONS_SQL = """
 WITH d AS (SELECT DISTINCT siret, dateDebut FROM period_updates

@@ -233,7 +233,7 @@ def dim_date(spark, run_date: date = C.RELEASE_DATE, first: date = C.MIN_START)
     )
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------- expected results as DuckDB SQL
 
 # DuckDB text of the versions, written independently of the DataFrame code
 # above; tests compare the two.  It ends in an open WITH list so that a query
@@ -316,7 +316,7 @@ dim_tranche_effectifs{s} AS (
 
 
 def versions_cte(scope: tuple[str, ...] = (), run_date: str = "2026-07-01", suffix: str = "", first: bool = True) -> str:
-    """Reference SQL steps of the versions for a scope and run date."""
+    """DuckDB SQL steps computing the versions for a scope and run date."""
     scope_sql = ""
     if scope:
         codes = ", ".join(f"'{c}'" for c in scope)
