@@ -1,4 +1,4 @@
-"""Every query with a reference SQL text gives the same rows as DuckDB.
+"""Every query with an expected-result SQL text gives the same rows in DuckDB.
 
 The SQL texts are written independently of the DataFrame code; DuckDB runs
 them over the same Parquet tables.  Lazy queries are checked on the small
