@@ -774,6 +774,52 @@ WHERE a.code_ape NOT IN (SELECT activitePrincipaleEtablissement FROM etab_stock
                          WHERE activitePrincipaleEtablissement IS NOT NULL)"""
 
 
+# ------------------------------------------------------------- survival
+
+SURVIVAL_HORIZONS = (1, 3, 5)
+
+
+def survival_by_creation_year(
+    fact: DataFrame,
+    run_date: date = C.RELEASE_DATE,
+    horizons: tuple[int, ...] = SURVIVAL_HORIZONS,
+    first: int = C.FIRST_REPORT_YEAR,
+    last: int = C.LAST_REPORT_YEAR,
+) -> DataFrame:
+    """Establishments created each year and how many are active ``h`` years later.
+
+    A creation is a siret's first version.  For each horizon ``h`` whose date
+    (creation plus ``h`` years) is on or before ``run_date``, the
+    establishment is eligible, and survives when the version valid on that
+    date is active.  Each siret asks at most ``len(horizons)`` questions,
+    answered by the as-of lookup (a union and one running window per siret).
+    """
+    firsts = (
+        fact.groupBy("siret").agg(F.min("valid_from").alias("created"))
+        .where(F.year("created").between(first, last))
+    )
+    asks = (
+        firsts.select("siret", "created", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon"))
+        .withColumn("probe_date", F.add_months("created", F.col("horizon") * 12))
+        .where(F.col("probe_date") <= F.lit(run_date))
+    )
+    answers = scd2.as_of_lookup(asks, fact, "siret", "probe_date", ("etat",))
+    return (
+        asks.join(answers, ["siret", "probe_date"], "left")
+        .groupBy(F.year("created").alias("annee"), F.col("horizon").cast("int").alias("horizon"))
+        .agg(F.count(F.lit(1)).alias("n_eligible"), _count_if(F.col("etat") == F.lit("A")).alias("n_active"))
+    )
+
+
+def survival_by_creation_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survival at 1, 3 and 5 years of establishments created 2015 to 2026.
+
+    The versions feed both the creation dates and the as-of answers, so they
+    are checkpointed once.
+    """
+    return survival_by_creation_year(register_star(spark, source_dir, materialize=True).fact)
+
+
 # ------------------------------------------------------- version lifetimes
 
 def version_duration_by_sector(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -803,3 +849,17 @@ def version_duration_by_sector(fact: DataFrame, accuracy: int = 10000) -> DataFr
 
 def version_duration_by_sector_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return version_duration_by_sector(register_star(spark, source_dir).fact)
+
+
+SURVIVAL_BY_CREATION_YEAR_SQL = VERSIONS_CTE + """,
+firsts AS (SELECT siret, MIN(valid_from) AS created FROM versions GROUP BY siret
+           HAVING YEAR(MIN(valid_from)) BETWEEN 2015 AND 2026),
+asks AS (SELECT f.siret, f.created, h.horizon,
+                CAST(f.created + to_years(h.horizon) AS DATE) AS probe_date
+         FROM firsts f, (VALUES (1), (3), (5)) AS h(horizon)),
+eligible AS (SELECT * FROM asks WHERE probe_date <= DATE '2026-07-01')
+SELECT CAST(YEAR(e.created) AS INTEGER) AS annee, CAST(e.horizon AS INTEGER) AS horizon,
+       COUNT(*) AS n_eligible, COUNT(*) FILTER (WHERE v.etat = 'A') AS n_active
+FROM eligible e LEFT JOIN versions v
+  ON v.siret = e.siret AND v.valid_from <= e.probe_date AND (v.valid_to IS NULL OR v.valid_to > e.probe_date)
+GROUP BY 1, 2"""
