@@ -3,6 +3,7 @@
     python -m chronostar build SOURCE_DIR WAREHOUSE [--scope 69 | --scope ARA | --scope 01,69] [--run-date 2026-07-01]
     python -m chronostar reload SOURCE_DIR WAREHOUSE [--run-date 2026-10-31]
     python -m chronostar export WAREHOUSE TABLE OUTPUT
+    python -m chronostar stream SOURCE_DIR WAREHOUSE UPDATES_DIR CHECKPOINT [--once] [--files-per-batch N]
 
 ``SOURCE_DIR`` holds the register tables as ``<name>.parquet``; ``WAREHOUSE``
 is the warehouse root folder.  Counts and stage times are printed as JSON.
@@ -40,6 +41,14 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     e.add_argument("warehouse")
     e.add_argument("table", choices=list(C.STAR_TABLES))
     e.add_argument("output")
+    st = sub.add_parser("stream", help="apply delivery files arriving in a folder to the published star")
+    st.add_argument("source_dir", help="folder of etab_stock and etab_history")
+    st.add_argument("warehouse")
+    st.add_argument("updates_dir", help="folder where period files arrive")
+    st.add_argument("checkpoint", help="shared folder for the stream's progress")
+    st.add_argument("--once", action="store_true", help="process the files present, then stop")
+    st.add_argument("--files-per-batch", type=int, default=None)
+    st.add_argument("--run-date", type=date.fromisoformat, default=C.UPDATES_RUN_DATE)
     args = parser.parse_args(argv)
 
     from chronostar.plans.warehouse import Warehouse, export_table_parquet
@@ -57,6 +66,14 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
         reg = Register(spark, args.source_dir)
         rep = wh.apply_updates(reg.stock, reg.history, reg.updates, args.run_date)
         out = {"published": rep.published, "snapshot": rep.snapshot_id, "fact_rows": rep.fact_rows, "gate": rep.gate}
+    elif args.command == "stream":
+        from chronostar.streaming.updates_stream import UpdateStream
+
+        reg = Register(spark, args.source_dir)
+        stream = UpdateStream(spark, reg.stock, reg.history, wh, f"{wh.root}/stream", args.run_date)
+        query = stream.start(args.updates_dir, args.checkpoint, files_per_batch=args.files_per_batch, available_now=args.once)
+        query.awaitTermination()
+        out = {"last_batch": stream.last_batch()}
     else:
         table = wh.star.read(args.table, C.STAR_SCHEMAS[args.table])
         if table is None:

@@ -71,3 +71,14 @@ def test_replayed_batch_is_applied_once(spark, sf_small):
     stream.apply_batch(reg.updates, 0)
     assert sorted(spark_rows(stream.fact())[1]) == once
     assert stream.quarantine().count() == quarantined
+
+
+def test_command_line_stream_applies_a_folder_once(spark, sf_small):
+    from chronostar.__main__ import main
+
+    root = scratch_path(spark, "t-cli-stream")
+    main(["build", sf_small, root], spark=spark)
+    feed = scratch_path(spark, "t-cli-feed")
+    Register(spark, sf_small).updates.coalesce(1).write.parquet(feed)
+    out = main(["stream", sf_small, root, feed, scratch_path(spark, "t-cli-ckpt"), "--once"], spark=spark)
+    assert out["last_batch"] == 0
