@@ -100,14 +100,17 @@ def decode_size_band(stock: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- jobs
 
 def scope_filter_stock_job(spark: SparkSession, source_dir: str, scope: Scope = ("2A", "69", "97")) -> DataFrame:
+    """Stock rows (siret, commune) in departments 2A, 69 and 97."""
     return scope_filter_stock(Register(spark, source_dir).stock, scope).select("siret", "codeCommuneEtablissement")
 
 
 def publishable_stock_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock rows with diffusion status exactly O, without personal columns."""
     return publishable_stock(Register(spark, source_dir).stock)
 
 
 def enrich_history_job(spark: SparkSession, source_dir: str, scope: Scope = "ARA") -> DataFrame:
+    """Periods of publishable establishments of region ARA with their commune and band."""
     reg = Register(spark, source_dir)
     return enrich_history(reg.stock, reg.history, scope)
 
@@ -118,26 +121,32 @@ def staged_rows(spark: SparkSession, source_dir: str, scope: Scope = None) -> Da
 
 
 def first_n_entities_job(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    """All staged rows of the 20 smallest sirets."""
     return first_n_entities(staged_rows(spark, source_dir), n)
 
 
 def single_period_entities_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged sirets with exactly one period starting before the run date."""
     return single_period_entities(staged_rows(spark, source_dir))
 
 
 def normalize_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows cast, renamed and defaulted into the versioning shape, with band label and department."""
     return V.normalize_staged(staged_rows(spark, source_dir))
 
 
 def camel_case_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised periods with camelCase column names."""
     return camel_case_columns(V.normalize_staged(staged_rows(spark, source_dir)))
 
 
 def clean_stock_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock ids, creation date, state and commune tidied; NULL stays NULL."""
     return clean_stock_columns(Register(spark, source_dir).stock)
 
 
 def decode_size_band_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Band codes of the stock with label and row count."""
     return decode_size_band(Register(spark, source_dir).stock)
 
 

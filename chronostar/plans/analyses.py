@@ -461,14 +461,17 @@ def active_count_at_job(spark: SparkSession, source_dir: str, d: date = C.SNAPSH
 
 
 def current_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current version of every establishment, active or closed."""
     return current_versions(register_star(spark, source_dir).fact)
 
 
 def active_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current versions of active establishments."""
     return active_versions(register_star(spark, source_dir).fact)
 
 
 def versions_as_of_job(spark: SparkSession, source_dir: str, d: date = C.SNAPSHOT_PAST_DATE) -> DataFrame:
+    """The versions valid on 2020-01-01."""
     return versions_as_of(register_star(spark, source_dir).fact, d)
 
 
@@ -478,23 +481,28 @@ def top_sectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_communes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 commune names with the most active establishments."""
     return top_communes(register_star(spark, source_dir).rich)
 
 
 def size_band_distribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active establishments per headcount band with its label."""
     return size_band_distribution(register_star(spark, source_dir).fact)
 
 
 def employment_estimate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Low and high job estimates of active establishments from their bands."""
     return employment_estimate(register_star(spark, source_dir).fact)
 
 
 def fact_with_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current versions with commune, activity and band labels."""
     st = register_star(spark, source_dir, materialize=True)
     return fact_with_dimensions(st.fact, st.dim_commune, st.dim_activite, st.dim_tranche_effectifs)
 
 
 def sector_evolution_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active establishments per activity on 2020-01-01 and now, with the change."""
     return sector_evolution(register_star(spark, source_dir).rich)
 
 
@@ -507,10 +515,12 @@ def sector_evolution_extremes_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def compare_snapshot_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active establishments per department on 2020-01-01 and now, with the difference."""
     return compare_snapshot_counts(register_star(spark, source_dir).rich)
 
 
 def state_changes_between_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Establishments whose state or activity differs between 2020-01-01 and 2026-07-01."""
     return state_changes_between_dates(register_star(spark, source_dir).fact)
 
 
@@ -520,46 +530,57 @@ def activity_at_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yearly_active_series_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active establishments on January 1 of each year 2015 to 2026."""
     return yearly_active_series(register_star(spark, source_dir).fact)
 
 
 def creations_per_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Establishments created per year by their first version, 2015 to 2026."""
     return creations_per_year(register_star(spark, source_dir).fact)
 
 
 def closures_per_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transitions from active to closed per year, 2015 to 2026."""
     return closures_per_year(register_star(spark, source_dir).fact)
 
 
 def net_creations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Creations minus closures per year and activity code, 2015 to 2026."""
     return net_creations(register_star(spark, source_dir).fact)
 
 
 def department_yearly_dynamics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Creations and closures per department and year, 2015 to 2026."""
     return department_yearly_dynamics(register_star(spark, source_dir).rich)
 
 
 def activity_transition_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of moves from one activity code to another between consecutive versions."""
     return activity_transition_matrix(register_star(spark, source_dir).fact)
 
 
 def top_sectors_per_department_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 activity codes with the most active establishments in each department."""
     return top_sectors_per_department(register_star(spark, source_dir).rich)
 
 
 def most_versioned_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 establishments with the most versions."""
     return most_versioned(register_star(spark, source_dir).fact)
 
 
 def version_count_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many establishments have 1, 2, 3 ... versions."""
     return version_count_histogram(register_star(spark, source_dir).fact)
 
 
 def version_counters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions, distinct establishments and current versions of the fact."""
     return version_counters(register_star(spark, source_dir).fact)
 
 
 def activity_changers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Establishments whose versions carry more than one activity code."""
     return activity_changers(register_star(spark, source_dir).fact)
 
 
@@ -572,10 +593,12 @@ def entity_timeline_job(spark: SparkSession, source_dir: str, siret: str | None
 
 
 def null_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total rows and NULL count of each fact column."""
     return null_profile(register_star(spark, source_dir).fact)
 
 
 def retired_activity_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension activity codes no current stock row uses any more."""
     return retired_activity_codes(register_star(spark, source_dir).rich, None, Register(spark, source_dir).stock)
 
 
@@ -848,6 +871,7 @@ def version_duration_by_sector(fact: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def version_duration_by_sector_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed version lengths per activity code: count, quartiles and mean in days."""
     return version_duration_by_sector(register_star(spark, source_dir).fact)
 
 

@@ -150,30 +150,37 @@ def _star(spark: SparkSession, source_dir: str) -> Q.StarTables:
 
 
 def duplicate_version_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys occurring more than once in the built fact or a dimension."""
     return Q.duplicate_version_keys(_star(spark, source_dir))
 
 
 def one_current_version_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Establishments of the built fact without exactly one current version."""
     return Q.one_current_version(_star(spark, source_dir).fact)
 
 
 def orphan_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fact-to-dimension link of the built star, values missing from the dimension."""
     return Q.orphan_keys(_star(spark, source_dir))
 
 
 def row_constraints_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the built star breaking each column rule."""
     return Q.row_constraints(_star(spark, source_dir))
 
 
 def interval_continuity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps and overlaps between consecutive versions of the built fact."""
     return Q.interval_continuity(_star(spark, source_dir).fact)
 
 
 def quality_gate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five warehouse rules on the built star, with violations and pass flag."""
     return Q.quality_gate(_star(spark, source_dir))
 
 
 def privacy_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restricted establishments or personal columns found in built staging or fact."""
     wh = built_warehouse(spark, source_dir)
     return Q.privacy_audit(wh.staged(), wh.fact(), Register(spark, source_dir).stock)
 

@@ -266,60 +266,73 @@ def quarantine_bad_periods(history: DataFrame, run_date: date = C.RELEASE_DATE)
 # ------------------------------------------------------------------- jobs
 
 def aberrant_dates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History periods starting before 1900 or ending after 2100."""
     return aberrant_dates(Register(spark, source_dir).history)
 
 
 def sentinel_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows holding the NN band or the [ND] name placeholder."""
     reg = Register(spark, source_dir)
     return sentinel_counts(reg.stock, reg.history)
 
 
 def stock_volumetry_job(spark: SparkSession, source_dir: str, scope: Scope = "69") -> DataFrame:
+    """Stock rows overall, publishable in department 69, and also active."""
     return stock_volumetry(Register(spark, source_dir).stock, scope)
 
 
 def period_volumetry_job(spark: SparkSession, source_dir: str, scope: Scope = "69") -> DataFrame:
+    """History periods overall and of establishments in department 69."""
     reg = Register(spark, source_dir)
     return period_volumetry(reg.stock, reg.history, scope)
 
 
 def source_profiling_job(spark: SparkSession, source_dir: str, scope: Scope = "ARA") -> DataFrame:
+    """One-row feasibility profile of both sources for region ARA."""
     reg = Register(spark, source_dir)
     return source_profiling(reg.stock, reg.history, scope)
 
 
 def volumetry_by_department_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock rows, publishable and active establishments, and periods per department."""
     reg = Register(spark, source_dir)
     return volumetry_by_department(reg.stock, reg.history)
 
 
 def latest_period_per_entity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most recent dated history period of each siret."""
     return latest_period_per_entity(Register(spark, source_dir).history)
 
 
 def history_stock_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sirets whose stock row disagrees with their latest history period."""
     reg = Register(spark, source_dir)
     return history_stock_reconciliation(reg.stock, reg.history)
 
 
 def duplicate_start_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Siret and start pairs held by several history rows."""
     return duplicate_start_periods(Register(spark, source_dir).history)
 
 
 def orphan_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History sirets with no stock row, with their number of periods."""
     reg = Register(spark, source_dir)
     return orphan_periods(reg.stock, reg.history)
 
 
 def commune_label_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commune codes the stock gives more than one name."""
     return commune_label_conflicts(Register(spark, source_dir).stock)
 
 
 def activity_edition_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity codes seen under more than one classification edition."""
     return activity_edition_conflicts(Register(spark, source_dir).history)
 
 
 def approx_entities_per_sector_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct sirets per raw activity code, within 5%."""
     return approx_entities_per_sector(Register(spark, source_dir).history)
 
 

@@ -168,21 +168,25 @@ def apply_history_updates_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def late_corrections_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered periods that rewrite an establishment's past."""
     reg = Register(spark, source_dir)
     return late_corrections(reg.history, reg.updates)
 
 
 def new_entities_in_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered sirets the history has never seen."""
     reg = Register(spark, source_dir)
     return new_entities_in_updates(reg.history, reg.updates)
 
 
 def facts_of_batch_entities_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of the establishments named in the update feed."""
     reg = Register(spark, source_dir)
     return facts_of_batch_entities(V.scd2_versions(reg.stock, reg.history), reg.updates)
 
 
 def update_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered rows that cannot be applied, with the reason."""
     return update_quarantine(Register(spark, source_dir).updates)
 
 
@@ -315,6 +319,7 @@ def commune_moves(stock: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def commune_moves_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Establishments whose latest delivered commune differs from the stock's."""
     reg = Register(spark, source_dir)
     return commune_moves(reg.stock, reg.updates)
 
@@ -356,6 +361,7 @@ def delivery_lag(updates: DataFrame, late_after_days: int = 30) -> DataFrame:
 
 
 def delivery_lag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery day, how far back the delivered periods start."""
     return delivery_lag(Register(spark, source_dir).updates)
 
 

@@ -348,18 +348,22 @@ def scd2_versions_job(spark, source_dir: str, scope: Scope = None, run_date: dat
 
 
 def scd2_versions_as_coded_job(spark, source_dir: str) -> DataFrame:
+    """Versions whose end is the next kept period instead of the next change (for comparison)."""
     return scd2_versions_ending_at_next_period(*_sources(spark, source_dir))
 
 
 def change_points_job(spark, source_dir: str) -> DataFrame:
+    """Kept periods that open a version (first period, or state or activity changed)."""
     return change_points(*_sources(spark, source_dir))
 
 
 def period_intervals_job(spark, source_dir: str) -> DataFrame:
+    """Each kept period ended by the next kept start, against the recorded end."""
     return period_intervals(*_sources(spark, source_dir))
 
 
 def valid_periods_job(spark, source_dir: str, run_date: date = C.RELEASE_DATE) -> DataFrame:
+    """History rows with a known siret and a start from 1900-01-01 to the run date."""
     history = _sources(spark, source_dir)[1]
     return valid_periods(history, run_date).select(
         "siret", "dateDebut", "etatAdministratifEtablissement", "activitePrincipaleEtablissement"
@@ -367,14 +371,17 @@ def valid_periods_job(spark, source_dir: str, run_date: date = C.RELEASE_DATE) -
 
 
 def dim_commune_job(spark, source_dir: str) -> DataFrame:
+    """Commune dimension of the versions: one name and the department per code."""
     return dim_commune(rich_versions(*_sources(spark, source_dir)))
 
 
 def dim_activite_job(spark, source_dir: str) -> DataFrame:
+    """Activity dimension of the versions: the edition name per code."""
     return dim_activite(rich_versions(*_sources(spark, source_dir)))
 
 
 def dim_tranche_effectifs_job(spark, source_dir: str) -> DataFrame:
+    """Headcount-band dimension of the versions with labels."""
     return dim_tranche_effectifs(rich_versions(*_sources(spark, source_dir)))
 
 
