@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     r.add_argument("source_dir")
     r.add_argument("warehouse")
     r.add_argument("--run-date", type=date.fromisoformat, default=C.UPDATES_RUN_DATE)
+    r.add_argument("--scope", default=None, help="the scope the warehouse was built for")
     e = sub.add_parser("export", help="export a published star table as camelCase ZSTD Parquet")
     e.add_argument("warehouse")
     e.add_argument("table", choices=list(C.STAR_TABLES))
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     st.add_argument("--once", action="store_true", help="process the files present, then stop")
     st.add_argument("--files-per-batch", type=int, default=None)
     st.add_argument("--run-date", type=date.fromisoformat, default=C.UPDATES_RUN_DATE)
+    st.add_argument("--scope", default=None, help="the scope the warehouse was built for")
     args = parser.parse_args(argv)
 
     from chronostar.plans.warehouse import Warehouse, export_table_parquet
@@ -64,13 +66,13 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
                "fact_rows": rep.fact_rows, "gate": rep.gate, "seconds": rep.seconds}
     elif args.command == "reload":
         reg = Register(spark, args.source_dir)
-        rep = wh.apply_updates(reg.stock, reg.history, reg.updates, args.run_date)
+        rep = wh.apply_updates(reg.stock, reg.history, reg.updates, args.run_date, _scope(args.scope))
         out = {"published": rep.published, "snapshot": rep.snapshot_id, "fact_rows": rep.fact_rows, "gate": rep.gate}
     elif args.command == "stream":
         from chronostar.streaming.updates_stream import UpdateStream
 
         reg = Register(spark, args.source_dir)
-        stream = UpdateStream(spark, reg.stock, reg.history, wh, f"{wh.root}/stream", args.run_date)
+        stream = UpdateStream(spark, reg.stock, reg.history, wh, f"{wh.root}/stream", args.run_date, _scope(args.scope))
         query = stream.start(args.updates_dir, args.checkpoint, files_per_batch=args.files_per_batch, available_now=args.once)
         query.awaitTermination()
         out = {"last_batch": stream.last_batch()}

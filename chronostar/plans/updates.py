@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chronostar import contract as C
 from chronostar.functions import normalize as N
+from chronostar.functions.scope import Scope, in_scope
 from chronostar.operators import scd2
 from chronostar.operators.merge import insert_if_absent, matching
 from chronostar.plans import versioning as V
@@ -58,14 +59,18 @@ def update_quarantine(updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE) -
     )
 
 
-def applicable_deliveries(updates: DataFrame) -> DataFrame:
-    """Delivered rows with a well-formed siret and a known start."""
-    return updates.where(N.is_valid_siret("siret") & F.col("dateDebut").isNotNull())
+def applicable_deliveries(updates: DataFrame, scope: Scope = None) -> DataFrame:
+    """Delivered rows with a well-formed siret and a known start.
+
+    With a scope, only rows whose own commune is in it apply: a warehouse
+    built for some departments ignores deliveries for the others.
+    """
+    return updates.where(N.is_valid_siret("siret") & F.col("dateDebut").isNotNull() & in_scope("codeCommuneEtablissement", scope))
 
 
-def _delivered_periods(updates: DataFrame) -> DataFrame:
+def _delivered_periods(updates: DataFrame, scope: Scope = None) -> DataFrame:
     """One normalised delivered period per (siret, start), latest delivery first."""
-    rows = applicable_deliveries(updates).select(
+    rows = applicable_deliveries(updates, scope).select(
         "siret",
         F.col("dateDebut").alias("date_debut"),
         N.etat("etatAdministratifEtablissement").alias("etat"),
@@ -82,32 +87,41 @@ def _delivered_periods(updates: DataFrame) -> DataFrame:
     return scd2.one_row_per(rows, ("siret", "date_debut"), ("delivered_at", "etat", "code_ape"))
 
 
-def touched_sirets(updates: DataFrame) -> DataFrame:
-    return applicable_deliveries(updates).select("siret").distinct()
+def touched_sirets(updates: DataFrame, scope: Scope = None) -> DataFrame:
+    return applicable_deliveries(updates, scope).select("siret").distinct()
 
 
-def merged_periods(stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE) -> DataFrame:
+def merged_periods(
+    stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE, scope: Scope = None
+) -> DataFrame:
     """Kept periods of the touched sirets after merging the deliveries."""
-    delivered = _delivered_periods(updates)
-    touched = touched_sirets(updates)
+    delivered = _delivered_periods(updates, scope)
+    touched = touched_sirets(updates, scope)
     hist = V.normalized_history(matching(history, touched, ["siret"]), run_date)
     hist = hist.join(delivered.select("siret", "date_debut"), ["siret", "date_debut"], "left_anti")
-    hist = V.one_period_per_start(hist).join(V.stock_attributes(stock), "siret", "inner")
+    hist = V.one_period_per_start(hist).join(V.stock_attributes(stock, scope), "siret", "inner")
     fresh = delivered.where(F.col("publishable") & N.start_in_bounds("date_debut", run_date)).drop("publishable", "delivered_at")
     return hist.unionByName(fresh)
 
 
-def updated_rich_versions(stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE) -> DataFrame:
+def updated_rich_versions(
+    stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE, scope: Scope = None
+) -> DataFrame:
     """Versions of the touched sirets rebuilt on the merged periods."""
-    return V.versions_from_periods(merged_periods(stock, history, updates, run_date))
+    return V.versions_from_periods(merged_periods(stock, history, updates, run_date, scope))
 
 
 def apply_history_updates(
-    stored_fact: DataFrame, stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE
+    stored_fact: DataFrame,
+    stock: DataFrame,
+    history: DataFrame,
+    updates: DataFrame,
+    run_date: date = C.UPDATES_RUN_DATE,
+    scope: Scope = None,
 ) -> DataFrame:
     """The whole fact after the reload: touched sirets replaced, others kept."""
-    fresh = V.to_fact(updated_rich_versions(stock, history, updates, run_date))
-    kept = stored_fact.join(touched_sirets(updates), "siret", "left_anti")
+    fresh = V.to_fact(updated_rich_versions(stock, history, updates, run_date, scope))
+    kept = stored_fact.join(touched_sirets(updates, scope), "siret", "left_anti")
     return kept.unionByName(fresh)
 
 

@@ -266,13 +266,17 @@ class Warehouse:
         ok, gate = self._gate_and_publish(sid)
         return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
-    def apply_updates(self, stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE) -> BuildReport:
+    def apply_updates(
+        self, stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE, scope: Scope = None
+    ) -> BuildReport:
         """Monthly reload into the current star.
 
         Malformed delivered rows are written to the snapshot's quarantine
         table with their reason; every touched siret gets its rebuilt
         versions; dimensions grow by new keys only; dim_date is extended to
         the new run date.  The new star is gated and published as a whole.
+        Pass the scope the warehouse was built for, so that deliveries for
+        other departments are ignored.
         """
         from chronostar.plans import updates as U
         from chronostar.plans.star import Star
@@ -283,9 +287,9 @@ class Warehouse:
         sid = self.star.new_snapshot_id()
         self.star.write(sid, QUARANTINE, U.update_quarantine(updates, run_date))
         stored = Star(rich=old.fact, fact=old.fact, dim_commune=old.dim_commune, dim_activite=old.dim_activite, dim_tranche_effectifs=old.dim_tranche_effectifs)
-        self.star.write(sid, RICH_VERSIONS, U.updated_rich_versions(stock, history, updates, run_date))
+        self.star.write(sid, RICH_VERSIONS, U.updated_rich_versions(stock, history, updates, run_date, scope))
         fresh = self.star.read(RICH_VERSIONS, snapshot_id=sid)
-        tables = U.updated_star(stored, fresh, U.touched_sirets(updates))
+        tables = U.updated_star(stored, fresh, U.touched_sirets(updates, scope))
         tables[C.DIM_DATE] = insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])
         self._write_star(sid, tables, incremental=True)
         ok, gate = self._gate_and_publish(sid)
