@@ -1,9 +1,9 @@
 """Command line for spark-submit: build, reload and export the warehouse.
 
     python -m chronostar build SOURCE_DIR WAREHOUSE [--scope 69 | --scope ARA | --scope 01,69] [--run-date 2026-07-01]
-    python -m chronostar reload SOURCE_DIR WAREHOUSE [--run-date 2026-10-31]
+    python -m chronostar reload SOURCE_DIR WAREHOUSE [--scope 69] [--run-date 2026-10-31]
     python -m chronostar export WAREHOUSE TABLE OUTPUT
-    python -m chronostar stream SOURCE_DIR WAREHOUSE UPDATES_DIR CHECKPOINT [--once] [--files-per-batch N]
+    python -m chronostar stream SOURCE_DIR WAREHOUSE UPDATES_DIR CHECKPOINT [--scope 69] [--once] [--files-per-batch N]
 
 ``SOURCE_DIR`` holds the register tables as ``<name>.parquet``; ``WAREHOUSE``
 is the warehouse root folder.  Counts and stage times are printed as JSON.
