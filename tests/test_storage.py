@@ -231,3 +231,13 @@ def test_scoped_reload_keeps_the_warehouse_in_its_scope(spark, sf_small):
     assert communes <= {"69"}
     expected = U.apply_history_updates(V.scd2_versions(reg.stock, reg.history, "69"), reg.stock, reg.history, reg.updates, scope="69")
     assert sorted(map(tuple, wh.fact().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_command_line_scope_argument():
+    from chronostar.__main__ import _scope
+
+    assert _scope(None) is None
+    assert _scope("") is None
+    assert _scope("69") == "69"
+    assert _scope("ara") == "ara"
+    assert _scope("01, 69") == ["01", "69"]
