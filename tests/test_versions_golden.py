@@ -161,3 +161,10 @@ def test_tracked_columns_are_a_parameter(spark):
     stock = stock_rows(spark, [{"siret": S1}])
     by_state = V.scd2_versions(stock, history_rows(spark, history), tracked=("etat",)).orderBy("valid_from").collect()
     assert [(r.valid_from, r.etat, r.code_ape) for r in by_state] == [(date(2020, 1, 1), "A", "X"), (date(2022, 1, 1), "F", "Y")]
+
+
+def test_calendar_has_one_row_per_day_to_the_run_date(spark):
+    cal = V.dim_date(spark, date(2026, 7, 1))
+    row = cal.selectExpr("count(*) AS n", "min(date_id) AS lo", "max(date_id) AS hi", "min(trimestre) AS q0", "max(trimestre) AS q1", "max(mois) AS m1").collect()[0]
+    assert (row.n, row.lo, row.hi, row.q0, row.q1, row.m1) == (46203, date(1900, 1, 1), date(2026, 7, 1), 1, 4, 12)
+    assert cal.select("date_id").distinct().count() == 46203
