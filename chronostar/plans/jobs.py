@@ -12,12 +12,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chronostar import contract as C
 from chronostar.functions.scope import Scope
 from chronostar.operators.merge import replace_by_key
-from chronostar.plans import acquire as A
 from chronostar.plans import checks as Q
 from chronostar.plans import profiling as P
 from chronostar.plans import versioning as V
