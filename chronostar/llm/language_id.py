@@ -167,6 +167,18 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     return tagger
 
 
+def labelled_texts(texts: pa.Array, tagger: ByteTagger | None) -> tuple[pa.Array, pa.Array]:
+    """Language and score of each text."""
+    known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    if tagger is None:
+        return pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))
+    words = white_space_words(texts)
+    sums = words.sums(tagger.word_sums(words.distinct.cast(pa.large_binary()).to_pylist()))
+    odds = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    names = np.where(known, np.array(tagger.languages, object)[odds.argmax(axis=1)], UNDETERMINED)
+    return pa.array(names, pa.string()), pa.array(np.where(known, np.clip(odds.max(axis=1), 0, 1), 0))
+
+
 def identify(docs: DataFrame, tagger: ByteTagger | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``lang_pred`` and ``score`` (0 to 1).
 
@@ -178,23 +190,25 @@ def identify(docs: DataFrame, tagger: ByteTagger | None, id_column: str = "doc_i
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            texts = filled(batch["text"])
-            known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            if tagger is None:
-                names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-            else:
-                words = white_space_words(texts)
-                sums = words.sums(tagger.word_sums(words.distinct.cast(pa.large_binary()).to_pylist()))
-                odds = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-                names = np.where(known, np.array(tagger.languages, object)[odds.argmax(axis=1)], UNDETERMINED)
-                scores = np.where(known, np.clip(odds.max(axis=1), 0, 1), 0)
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch["id"], *labelled_texts(filled(batch["text"]), tagger)], ["id", "lang_pred", "score"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return narrow.mapInArrow(predict, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column)
 
 
+def with_language(docs: DataFrame, tagger: ByteTagger | None, least_score: float = 0.0, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose language can be told
+    with at least ``least_score``; texts that ``identify`` calls ``und`` go."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text_column):
+            names, scores = labelled_texts(filled(batch[text_column]), tagger)
+            yield batch.filter(pc.and_(pc.not_equal(names, UNDETERMINED), pc.greater_equal(scores, least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of every document, by a tagger that never saw a quarter
     of them, so that its accuracy can be read from the rows marked ``held_out``."""
