@@ -128,7 +128,10 @@ def earlier_strings(fragments: list[bytes], places: np.ndarray) -> Iterator[tupl
 
 def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
     """``doc``, ``code``, ``start`` and ``length`` (in bytes) of everything to remove
-    from ``docs`` (``doc``, ``code``, ``bytes``); spans can overlap."""
+    from ``docs`` (``doc``, ``code``, ``bytes`` and ``row``); spans can overlap.
+
+    ``row`` goes through the join unused, so that Spark shuffles the texts once
+    for this and for the join that removes the spans."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "bytes"):
@@ -181,7 +184,7 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"doc": places["doc"][found[:, 0]], "code": places["code"][found[:, 0]], "start": found[:, 1], "length": found[:, 2]})
 
     span = "doc long, code long, start long, length long"
-    blobs = docs.mapInArrow(find, "bucket int, " + ", ".join(f"{name} binary" for name, _ in KINDS) + ", later binary")
+    blobs = docs.select("doc", "code", "bytes").mapInArrow(find, "bucket int, " + ", ".join(f"{name} binary" for name, _ in KINDS) + ", later binary")
     known = blobs.groupBy("bucket").applyInArrow(settle, span + ", anchor long")
     wanted = known.where("anchor is not null").groupBy("doc", "code").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("wanted"))
     fragments = docs.join(wanted.hint("shuffle_hash"), ["doc", "code"]).mapInArrow(fetch, "bucket int, " + span + ", fragment binary")
@@ -206,7 +209,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     whole = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     others = F.struct(*[c for c in docs.columns if c != text_column])
     rows = docs.select(others.alias("row"), order.alias("doc"), whole.alias("bytes")).withColumn("code", F.xxhash64("bytes"))
-    spans = repeated_spans(rows.select("doc", "code", "bytes"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spans = repeated_spans(rows, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spans = spans.groupBy("doc", "code").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
