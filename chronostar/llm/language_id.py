@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronostar.llm.tables import filled, text_slices, white_space_words
+from chronostar.llm.tables import SLICE_BYTES, filled, text_slices, white_space_words
 
 # Longer words are read in runs of this many bytes.
 WORD_BYTES = 24
@@ -189,7 +189,7 @@ def identify(docs: DataFrame, tagger: ByteTagger | None, id_column: str = "doc_i
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 * SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([batch["id"], *labelled_texts(filled(batch["text"]), tagger)], ["id", "lang_pred", "score"])
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -202,7 +202,7 @@ def with_language(docs: DataFrame, tagger: ByteTagger | None, least_score: float
     with at least ``least_score``; texts that ``identify`` calls ``und`` go."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_column):
+        for batch in text_slices(batches, text_column, 2 * SLICE_BYTES):
             names, scores = labelled_texts(filled(batch[text_column]), tagger)
             yield batch.filter(pc.and_(pc.not_equal(names, UNDETERMINED), pc.greater_equal(scores, least_score)))
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronostar.llm.tables import Words, filled, stored, text_slices, white_space_words
+from chronostar.llm.tables import SLICE_BYTES, Words, filled, stored, text_slices, white_space_words
 
 DIMENSIONS = 4
 BITS = 8
@@ -122,7 +122,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", te
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer_json)
         end = pa.scalar(np.array([END_ID], width).tobytes(), pa.large_binary())
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 * SLICE_BYTES):
             words = white_space_words(filled(batch["text"]))
             ids = pc.binary_join_element_wise(words.per_text(tokens.blobs(words.distinct, width)), end, pa.scalar(b"", pa.large_binary()))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(curve_keys(words)), ids.cast(pa.binary())], ["doc_id", "place", "ids"])

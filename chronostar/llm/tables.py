@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronostar.session import ensure_checkpoint_dir
 
 # Text handled at once inside a task; bounds a worker's memory.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 8 << 20
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,15 +29,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows holding about ``SLICE_BYTES`` of text."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows holding about ``size`` bytes of text, and
+    give memory back after each."""
     for batch in batches:
         sizes = np.nan_to_num(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False).astype(float))
-        part = (np.cumsum(sizes) // SLICE_BYTES).astype(np.int64)
+        part = (np.cumsum(sizes) // size).astype(np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+                pa.default_memory_pool().release_unused()
 
 
 def filled(texts: pa.Array) -> pa.Array:
