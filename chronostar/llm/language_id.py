@@ -145,16 +145,18 @@ class ByteTagger:
 
 
 def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", sample_documents: int = 4000, sample_words: int = 60) -> ByteTagger | None:
-    """Fit a tagger on at most ``sample_documents`` labelled documents, chosen by
-    a hash of their id, and at most ``sample_words`` words of each.
+    """Fit a tagger on about ``sample_documents`` labelled documents, chosen by a
+    hash of their id, and at most ``sample_words`` words of each.
 
     Every language counts alike, however many documents it has.  Returns None
     when no document has both a text and a language.
     """
     words = F.slice(F.filter(F.split(F.substring(text_column, 1, 4000), r"\s+"), lambda w: w.rlike(r"\p{L}")), 1, sample_words)
     labelled = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-    rows = labelled.select(F.xxhash64(id_column).alias("order"), F.col(language_column).alias("language"), words.alias("words")).orderBy("order", "language", "words").limit(sample_documents).collect()
-    rows = [r for r in rows if r.words]
+    total = docs.where(F.col(language_column).isNotNull()).count()
+    chosen = F.pmod(F.xxhash64(id_column, F.lit("sample")), F.lit(max(total, 1))) < sample_documents
+    rows = [r for r in labelled.where(chosen).select(F.col(language_column).alias("language"), words.alias("words")).collect() if r.words]
+    rows.sort(key=lambda r: (r.language, r.words))
     if not rows:
         return None
     languages = sorted({r.language for r in rows})

@@ -76,25 +76,42 @@ def signatures(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def signed(docs: DataFrame, n: int, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id``, ``grams`` (the set as 32-bit integers), ``same`` (a key of the set)
-    and ``minima`` of every document that has words."""
+def set_keys(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One number for each set, equal for equal sets."""
+    mixed = (grams.astype(np.uint64) + np.uint64(1)) * MIX
+    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mixed ^ mixed >> np.uint64(27), dtype=np.uint64)])
+    return (total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)
+
+
+def blobs(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of an array as binary values."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer((offsets * data.itemsize).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
+
+
+def signed(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id``, ``same`` (a key of the n-gram set) and ``minima`` (16 bits of each
+    minimum, tree by tree) of every document that has words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             grams, offsets = ngram_sets(filled(batch["text"]), n)
             has = np.diff(offsets) > 0
-            mixed = (grams.astype(np.uint64) + np.uint64(1)) * MIX
-            mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-            total = np.concatenate([[np.uint64(0)], np.cumsum(mixed ^ mixed >> np.uint64(27), dtype=np.uint64)])
-            same = (total[offsets[1:]] - total[offsets[:-1]])[has].view(np.int64)
-            sets = pa.Array.from_buffers(pa.large_binary(), len(has), [None, pa.py_buffer((offsets * 4).astype(np.int64)), pa.py_buffer(grams)]).filter(pa.array(has))
-            minima = pa.FixedSizeListArray.from_arrays(pa.array(signatures(grams, offsets).view(np.int32).ravel()), TREES * LONGEST).cast(pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["id"].filter(pa.array(has)), sets.cast(pa.binary()), pa.array(same), minima], ["doc_id", "grams", "same", "minima"])
+            minima = signatures(grams, offsets).astype("<u2").ravel()
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].filter(pa.array(has)), pa.array(set_keys(grams, offsets)[has]), blobs(minima, np.arange(has.sum() + 1) * TREES * LONGEST)], ["doc_id", "same", "minima"])
+
+    return docs.mapInArrow(sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, same long, minima binary")
+
+
+def with_sets(docs: DataFrame, n: int) -> DataFrame:
+    """``doc_id``, ``same`` and ``grams``, the n-gram set as 32-bit integers."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            grams, offsets = ngram_sets(filled(batch["text"]), n)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(set_keys(grams, offsets)), blobs(grams, offsets)], ["doc_id", "same", "grams"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    narrow = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return narrow.where("id is not null").mapInArrow(sign, f"doc_id {kind}, grams binary, same long, minima array<int>")
+    return docs.mapInArrow(collect, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, same long, grams binary")
 
 
 def similar_pairs(sets: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,22 +137,24 @@ def similar_pairs(sets: list[np.ndarray], least: float) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def prefix_links(signed_docs: DataFrame, classes: DataFrame, depth: int, least: float) -> DataFrame:
+def prefix_links(docs: DataFrame, classes: DataFrame, n: int, depth: int, least: float) -> DataFrame:
     """Links among documents that share a prefix of ``depth`` minima in a tree.
 
     One row per document and compared group: ``doc_id``, ``links``, ``root`` (the
     smallest id its links lead to), ``pairs`` and ``expected`` (how many pairs
     like those found there are, found or not).  Groups with the same members in
-    several trees are compared once, and each pair in its first tree only.
+    several trees are compared once, and each pair in its first tree only.  Sets
+    are made anew for the documents compared, which are few, and not kept for all.
     """
     kind = classes.schema["doc_id"].dataType.simpleString()
-    prefix = lambda tree: F.xxhash64(F.slice("minima", tree * LONGEST + 1, depth), F.lit(tree))
-    keyed = classes.select("doc_id", "copies", F.array(*[prefix(t) for t in range(TREES)]).alias("keys"))
+    prefix = lambda tree: F.xxhash64(F.substring("minima", tree * LONGEST * 2 + 1, depth * 2), F.lit(tree))
+    keyed = classes.select("doc_id", "same", "copies", F.array(*[prefix(t) for t in range(TREES)]).alias("keys"))
     nodes = keyed.select("doc_id", F.posexplode("keys").alias("tree", "node"))
     groups = nodes.groupBy("tree", "node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).where("n > 1")
     groups = groups.groupBy("n", "who").agg(F.min(F.struct("tree", "node")).alias("first")).select("first.*")
-    members = paired_blocks(nodes.join(groups, ["tree", "node"]), ["tree", "node"], "doc_id", BLOCK)
-    ready = members.join(keyed, "doc_id").join(signed_docs.select("doc_id", "grams"), "doc_id")
+    members = stored(paired_blocks(nodes.join(groups, ["tree", "node"]), ["tree", "node"], "doc_id", BLOCK), "forest-groups")
+    compared = docs.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    ready = members.join(keyed, "doc_id").join(with_sets(compared, n), ["doc_id", "same"])
 
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table["doc_id"].to_numpy(), return_index=True)
@@ -167,11 +186,12 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, words: int = 5, rec
     no words, and rows without an id, link with nothing; rows that repeat an id
     count as one document of as many copies.
     """
-    table = stored(signed(docs, words, id_column, text_column), "ngram-sets")
-    classes = stored(table.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("minima").alias("minima")), "ngram-classes")
-    chosen = table.join(classes.select("same", "doc_id"), ["same", "doc_id"], "left_semi")
+    narrow = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    named = narrow.where("doc_id is not null")
+    table = stored(signed(named, words), "signatures")
+    classes = stored(table.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("minima").alias("minima")), "ngram-classes")
     for depth in range(LONGEST, 0, -1):
-        found = stored(prefix_links(chosen, classes, depth, similarity), "document-links")
+        found = stored(prefix_links(named, classes, words, depth, similarity), "document-links")
         pairs, expected = found.agg(F.sum("pairs"), F.sum("expected")).first()
         if not pairs or pairs >= recall * expected:
             break
@@ -181,7 +201,7 @@ def near_documents(docs: DataFrame, similarity: float = 0.8, words: int = 5, rec
     by_class = by_class.select("same", F.coalesce("component", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     joined = table.select("doc_id", "same").join(by_class, "same").select("doc_id", "class_id", "n_links")
     has_words = F.col("text").rlike(r"[^ \t\n\x0B\f\r]")
-    alone = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where(~F.coalesce(has_words, F.lit(False)) | F.col("doc_id").isNull())
+    alone = narrow.where(~F.coalesce(has_words, F.lit(False)) | F.col("doc_id").isNull())
     return joined.unionByName(alone.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
