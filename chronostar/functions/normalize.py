@@ -64,7 +64,7 @@ def band_bound(column: str | Column, which: int) -> Column:
 def is_valid_siret(column: str | Column) -> Column:
     """Exactly 14 ASCII digits; NULL is not valid."""
     col = _col(column)
-    return F.coalesce(col.rlike("^[0-9]{14}$"), F.lit(False))
+    return F.coalesce(col.rlike(r"^[0-9]{14}\z"), F.lit(False))
 
 
 def start_in_bounds(column: str | Column, run_date) -> Column:

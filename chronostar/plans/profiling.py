@@ -53,7 +53,7 @@ def sentinel_counts(stock: DataFrame, history: DataFrame) -> DataFrame:
 
 def _stock_counts(stock: DataFrame, scope: Scope) -> DataFrame:
     """Stock volumes and placeholder bands, all in one scan."""
-    publishable = (F.col("statutDiffusionEtablissement") == F.lit(C.PUBLISHABLE)) & in_scope("codeCommuneEtablissement", scope) & F.col("codeCommuneEtablissement").isNotNull()
+    publishable = (F.col("statutDiffusionEtablissement") == F.lit(C.PUBLISHABLE)) & in_scope("codeCommuneEtablissement", scope)
     return stock.agg(
         F.count(F.lit(1)).alias("total"),
         _count_if(publishable).alias("publishable"),
@@ -76,7 +76,7 @@ def _periods_per_siret(history: DataFrame) -> DataFrame:
 def _period_counts(stock: DataFrame, history: DataFrame, scope: Scope) -> DataFrame:
     """Periods overall and of in-scope establishments, from one scan of the history."""
     in_scope_sirets = (
-        stock.where(in_scope("codeCommuneEtablissement", scope) & F.col("codeCommuneEtablissement").isNotNull())
+        stock.where(in_scope("codeCommuneEtablissement", scope))
         .select("siret", F.lit(True).alias("in_scope"))
     )
     per_siret = _periods_per_siret(history)
@@ -210,31 +210,16 @@ def activity_edition_conflicts(history: DataFrame) -> DataFrame:
     )
 
 
-def approx_entities_per_sector(history: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct sirets per raw activity code, within 5% for every code.
+def approx_entities_per_sector(history: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct sirets per raw activity code.
 
-    Every code gets a HyperLogLog++ estimate; each partial sketch has a fixed
-    size, so a code holding a large share of the rows costs no more memory
-    than a small one.  A sketch can be off by one on a handful of sirets,
-    which is already more than 5%, so codes estimated below ``exact_below``
-    are counted exactly: their (code, siret) pairs are de-duplicated and
-    counted, which costs at most ``exact_below`` pairs per such code.
+    Each code gets a theta sketch of at most ``2**log_entries`` sirets: exact
+    up to about that many, within about 1% beyond, and of bounded size however
+    many rows a code holds.
     """
-    coded = history.where(F.col("activitePrincipaleEtablissement").isNotNull() & F.col("siret").isNotNull()).select(
-        "activitePrincipaleEtablissement", "siret"
-    )
-    approx = coded.groupBy("activitePrincipaleEtablissement").agg(
-        F.approx_count_distinct("siret", rsd=relative_error).cast("double").alias("approx_sirets")
-    )
-    small = approx.where(F.col("approx_sirets") < exact_below).select("activitePrincipaleEtablissement")
-    exact = (
-        coded.join(small, "activitePrincipaleEtablissement", "left_semi")
-        .distinct()
-        .groupBy("activitePrincipaleEtablissement")
-        .agg(F.count(F.lit(1)).cast("double").alias("exact_sirets"))
-    )
-    return approx.join(exact, "activitePrincipaleEtablissement", "left").select(
-        "activitePrincipaleEtablissement", F.coalesce("exact_sirets", "approx_sirets").alias("approx_sirets")
+    coded = history.where(F.col("activitePrincipaleEtablissement").isNotNull() & F.col("siret").isNotNull())
+    return coded.groupBy("activitePrincipaleEtablissement").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("siret", log_entries)).cast("double").alias("approx_sirets")
     )
 
 

@@ -359,7 +359,8 @@ def delivery_lag(updates: DataFrame, late_after_days: int = 30) -> DataFrame:
     ``late_after_days`` days before their delivery day, and the largest and
     mean lag in days; a period delivered before it starts has a negative lag.
     """
-    day = F.to_date("dateDernierTraitementEtablissement")
+    # Counted from the instant, so that the session's time zone does not matter.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("dateDernierTraitementEtablissement") / 86_400).cast("int"))
     lag = F.datediff(day, F.col("dateDebut"))
     return (
         applicable_deliveries(updates)

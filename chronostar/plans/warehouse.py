@@ -26,12 +26,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronostar import contract as C
 from chronostar.functions.naming import camel_case_columns
 from chronostar.functions.scope import Scope, in_scope, parse_scope
 from chronostar.operators.counts import side_by_side
-from chronostar.operators.merge import insert_if_absent, replace_by_key
+from chronostar.operators.merge import insert_if_absent, matching, not_in
 from chronostar.plans import acquire as A
 from chronostar.plans import checks as Q
 from chronostar.plans import versioning as V
@@ -40,6 +41,15 @@ from chronostar.sources.store import SnapshotStore
 STAGING = "staging"
 RICH_VERSIONS = "_rich_versions"
 QUARANTINE = "update_quarantine"
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("siret", T.StringType()),
+        T.StructField("dateDebut", T.DateType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+DELIVERED = "delivered_periods"
 DEPT_MARK = "dept="
 # Folder name Spark gives the partition of NULL values.
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
@@ -186,11 +196,22 @@ class Warehouse:
             for done in [pool.submit(self.star.write, sid, name, df) for name, df in jobs]:
                 done.result()
 
-    def _gate_and_publish(self, sid: str) -> tuple[bool, list[tuple[str, int, bool]]]:
+    # Delivered and rejected rows are kept for as long as the star they went
+    # into: its log row lists, as "<table>@<snapshot>", where each reload put them.
+
+    def _kept(self, table: str | None = None) -> list[str]:
+        marks = tuple(f"{t}@" for t in ([table] if table else [DELIVERED, QUARANTINE]))
+        return [e for e in self.star.current_tables() if e.startswith(marks)]
+
+    def _kept_rows(self, table: str, schema: T.StructType) -> DataFrame:
+        paths = [self.star.table_path(e.split("@", 1)[1], table) for e in self._kept(table)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _gate_and_publish(self, sid: str, kept: list[str] | None = None) -> tuple[bool, list[tuple[str, int, bool]]]:
         gate = [(r["rule"], r["violations"], r["passed"]) for r in Q.quality_gate(self.star_tables(sid)).collect()]
         ok = all(p for _, _, p in gate)
         if ok:
-            self.star.publish(sid, list(C.STAR_TABLES))
+            self.star.publish(sid, [*C.STAR_TABLES, *(kept or [])])
         return ok, gate
 
     def _versions_into(self, sid: str, staged: DataFrame, run_date: date) -> DataFrame:
@@ -237,6 +258,10 @@ class Warehouse:
         new keys, stored keys keep their label.
         """
         staged = self.staged(scope)
+        if parse_scope(scope):
+            # An establishment that a later load put into another department is versioned there.
+            latest = self.staged().groupBy("siret").agg(F.max(C.STAGING_LOAD).alias("latest"))
+            staged = staged.join(latest, "siret").where(F.col(C.STAGING_LOAD) == F.col("latest")).drop("latest")
         sid = self.star.new_snapshot_id()
         rich = self._versions_into(sid, staged, run_date)
         old = self.star_tables()
@@ -249,14 +274,14 @@ class Warehouse:
         }
         if old is not None:
             new = {
-                C.FACT: replace_by_key(old.fact, new[C.FACT], ["siret"]),
+                C.FACT: not_in(old.fact, staged, ["siret"]).unionByName(new[C.FACT]),
                 C.DIM_DATE: insert_if_absent(old.dim_date, new[C.DIM_DATE], ["date_id"]),
                 C.DIM_COMMUNE: insert_if_absent(old.dim_commune, new[C.DIM_COMMUNE], ["code_commune"]),
                 C.DIM_ACTIVITE: insert_if_absent(old.dim_activite, new[C.DIM_ACTIVITE], ["code_ape"]),
                 C.DIM_TRANCHE: insert_if_absent(old.dim_tranche_effectifs, new[C.DIM_TRANCHE], ["code_tranche"]),
             }
         self._write_star(sid, new, incremental=old is not None)
-        ok, gate = self._gate_and_publish(sid)
+        ok, gate = self._gate_and_publish(sid, self._kept())
         return BuildReport(sid, ok, gate, staged_rows=staged.count(), fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
     def publish_star(self, tables: dict[str, DataFrame]) -> BuildReport:
@@ -271,9 +296,9 @@ class Warehouse:
     ) -> BuildReport:
         """Monthly reload into the current star.
 
-        Malformed delivered rows are written to the snapshot's quarantine
-        table with their reason; every touched siret gets its rebuilt
-        versions; dimensions grow by new keys only; dim_date is extended to
+        Malformed delivered rows are set aside with their reason; every touched
+        siret gets the versions of its history and of all rows delivered since
+        the build, so the order of reloads does not matter; dimensions grow by new keys only; dim_date is extended to
         the new run date.  The new star is gated and published as a whole.
         Pass the scope the warehouse was built for, so that deliveries for
         other departments are ignored.
@@ -287,17 +312,20 @@ class Warehouse:
         sid = self.star.new_snapshot_id()
         self.star.write(sid, QUARANTINE, U.update_quarantine(updates, run_date))
         stored = Star(rich=old.fact, fact=old.fact, dim_commune=old.dim_commune, dim_activite=old.dim_activite, dim_tranche_effectifs=old.dim_tranche_effectifs)
-        self.star.write(sid, RICH_VERSIONS, U.updated_rich_versions(stock, history, updates, run_date, scope))
+        self.star.write(sid, DELIVERED, U.applicable_deliveries(updates, scope))
+        touched = U.touched_sirets(updates, scope)
+        delivered = self._kept_rows(DELIVERED, C.UPDATES_SCHEMA).unionByName(self.star.read(DELIVERED, C.UPDATES_SCHEMA, sid))
+        self.star.write(sid, RICH_VERSIONS, U.updated_rich_versions(stock, history, matching(delivered, touched, ["siret"]), run_date, scope))
         fresh = self.star.read(RICH_VERSIONS, snapshot_id=sid)
-        tables = U.updated_star(stored, fresh, U.touched_sirets(updates, scope))
+        tables = U.updated_star(stored, fresh, touched)
         tables[C.DIM_DATE] = insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])
         self._write_star(sid, tables, incremental=True)
-        ok, gate = self._gate_and_publish(sid)
+        ok, gate = self._gate_and_publish(sid, [*self._kept(), f"{DELIVERED}@{sid}", f"{QUARANTINE}@{sid}"])
         return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
-    def quarantine(self) -> DataFrame | None:
-        """Delivered rows set aside by the last published reload."""
-        return self.star.read(QUARANTINE)
+    def quarantine(self) -> DataFrame:
+        """Delivered rows set aside by all reloads since the build."""
+        return self._kept_rows(QUARANTINE, QUARANTINE_SCHEMA)
 
     # ------------------------------------------------------------- counts
     def load_counters(self) -> DataFrame:
@@ -312,7 +340,6 @@ class Warehouse:
         stock_copy = stock.where(
             (F.col("statutDiffusionEtablissement") == F.lit(C.PUBLISHABLE))
             & in_scope("codeCommuneEtablissement", scope)
-            & F.col("codeCommuneEtablissement").isNotNull()
         )
         sid = self.extract.new_snapshot_id()
         self.extract.write(sid, "stock", stock_copy)

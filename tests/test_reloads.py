@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from builders import history_rows, period, stock_rows
 
+from chronostar import contract as C
+from chronostar.functions.normalize import is_valid_siret
 from chronostar.plans import analyses as A
 from chronostar.plans.checks import quality_gate
 from chronostar.plans.warehouse import Warehouse
@@ -79,3 +81,40 @@ def test_reloading_the_same_input_changes_nothing(spark):
     assert sorted(map(tuple, wh.fact().collect())) == first
     assert _counters(wh) == (20, 20, 20)
     assert all(r.passed for r in quality_gate(wh.star_tables()).collect())
+
+
+def _delivered(spark, siret, start, ape, day):
+    """One delivered period, made up for the test."""
+    row = period(siret, start, "A", ape) | {"codeCommuneEtablissement": "69123", "libelleCommuneEtablissement": "VILLE TEST", "trancheEffectifsEtablissement": "NN", "statutDiffusionEtablissement": "O", "dateDernierTraitementEtablissement": datetime(2026, *day)}
+    return spark.createDataFrame([tuple(row.get(f.name) for f in C.UPDATES_SCHEMA.fields)], C.UPDATES_SCHEMA)
+
+
+def test_a_second_reload_keeps_what_the_first_delivered(spark):
+    stock, periods = _base(spark)
+    history = history_rows(spark, periods)
+    august = _delivered(spark, SIRETS[0], date(2026, 8, 1), "20.20Z", (8, 5))
+    september = _delivered(spark, SIRETS[0], date(2026, 9, 1), "30.30Z", (9, 5))
+    for order in ([august, september], [september, august]):
+        wh = Warehouse(spark, scratch_path(spark, "t-two-reloads"))
+        wh.build(stock, history)
+        for delivery in order:
+            assert wh.apply_updates(stock, history, delivery, date(2026, 10, 1)).published
+        codes = [r.code_ape for r in wh.fact().where(f"siret = '{SIRETS[0]}'").orderBy("valid_from").collect()]
+        assert codes == ["10.10Z", "20.20Z", "30.30Z"]
+    assert wh.quarantine().count() == 0
+    wh.build(stock, history)
+    assert wh.quarantine().count() == 0
+
+
+def test_versioning_drops_an_establishment_left_without_valid_periods(spark):
+    stock, periods = _base(spark)
+    wh = Warehouse(spark, scratch_path(spark, "t-emptied"))
+    _load(wh, stock, periods)
+    _load(wh, stock, [period(SIRETS[0], date(1850, 1, 1), "A", "10.10Z"), *periods[1:]])
+    assert wh.fact().where(f"siret = '{SIRETS[0]}'").count() == 0
+    assert _counters(wh) == (19, 19, 19)
+
+
+def test_siret_with_a_line_break_is_not_valid(spark):
+    rows = spark.createDataFrame([("12345678901234",), ("12345678901234\n",), (None,)], "siret string")
+    assert [r[0] for r in rows.select(is_valid_siret("siret")).collect()] == [True, False, False]
