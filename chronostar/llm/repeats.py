@@ -6,6 +6,10 @@ anchor need to be compared.  Neighbouring strings with one anchor make a phrase.
 A phrase that occurs as a whole at an earlier place is settled by its hash.  The
 first occurrences of different phrases with one anchor can still share strings
 at their borders; only for these are the bytes fetched and compared.
+
+The anchor of a very common line has a phrase for every text around the line,
+too many for one task.  The strings of such crowded anchors are dealt one by one,
+by their own hashes, so that they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -19,10 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronostar.llm.tables import text_slices
+from chronostar.llm.tables import stored, text_slices
 
 SPAN = 100
 GRAM = 40
+# An anchor is crowded with at least CROWD phrases and one in SHARE of all, so that
+# there are never more than SHARE crowded anchors.
+CROWD = 1000
+SHARE = 10_000
 # Positions hashed at once; keeps the arrays in a processor's cache.
 STEP = 1 << 18
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -50,10 +58,11 @@ def run_hashes(data: np.ndarray) -> dict[int, np.ndarray]:
     return kept
 
 
-def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def phrases(data: np.ndarray, ends: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor hash, phrase hash, start and number of strings of all phrases.
 
-    ``ends`` holds the ends of the texts that ``data`` consists of.
+    ``ends`` holds the ends of the texts that ``data`` consists of.  Each string of
+    a ``crowded`` anchor is a phrase of its own, with its own hash for an anchor.
     """
     out = []
     for at in range(0, max(len(data) - SPAN + 1, 0), STEP):
@@ -80,7 +89,13 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         first, last = first[keep], last[keep]
         string = lambda p: mixed(mixed(h[64][p] * A + h[32][p + 64]) * A + h[4][p + 96])
         phrase = mixed(string(first) * A + string(last) + (last - first).astype(np.uint64))
-        out.append((grams[anchors[first]], phrase, first + at, last - first + 1))
+        anchor, sizes = grams[anchors[first]], last - first + 1
+        split = np.isin(anchor, crowded)
+        out.append((anchor[~split], phrase[~split], first[~split] + at, sizes[~split]))
+        if split.any():
+            first, sizes = first[split], sizes[split]
+            each = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+            out.append((string(each), np.zeros(len(each), np.uint64), each + at, np.ones(len(each), np.int64)))
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
@@ -92,6 +107,18 @@ def ranges(places: np.ndarray) -> np.ndarray:
     return out
 
 
+def joined(spans: np.ndarray) -> np.ndarray:
+    """Ranges of documents, with those that follow on each other made one."""
+    spans = spans[np.lexsort([spans[x] for x in ("start", "code", "doc")])]
+    new = np.ones(len(spans), bool)
+    new[1:] = spans["start"][1:] > (spans["start"] + spans["length"])[:-1]
+    for name in ("doc", "code"):
+        new[1:] |= spans[name][1:] != spans[name][:-1]
+    out, last = spans[new], spans[np.append(new[1:], True)[: len(new)]]
+    out["length"] = last["start"] + last["length"] - out["start"]
+    return out
+
+
 def settled(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first occurrence of each phrase, and all later ones."""
     places = places[np.lexsort([places[x] for x in ("start", "code", "doc", "phrase", "anchor")])]
@@ -126,19 +153,44 @@ def earlier_strings(fragments: list[bytes], places: np.ndarray) -> Iterator[tupl
         yield int(of[a]), int(start[a]), b - a
 
 
+def crowded_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors with so many phrases that one task should not compare them all.
+
+    An anchor counts in the slices of text where it has one in ``SHARE`` phrases or
+    more, which leaves little to shuffle.  One with two in ``SHARE`` of all phrases
+    is always found.  The choice decides how work is dealt, not what is removed.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "bytes"):
+            texts = batch["bytes"].to_pylist()
+            anchor, phrase, _, _ = phrases(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(x) for x in texts]), np.zeros(0, np.uint64))
+            _, different = np.unique(anchor ^ phrase * A, return_index=True)
+            values, counts = np.unique(anchor[different], return_counts=True)
+            often = (counts > 1) & (counts * SHARE >= len(different))
+            yield pa.RecordBatch.from_arrays([pa.array([None, *values[often].view(np.int64).tolist()], pa.int64()), pa.array([len(different), *counts[often].tolist()], pa.int64())], ["anchor", "n"])
+
+    counts = docs.select("bytes").mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "anchor-counts")
+    total = counts.where("anchor is null").agg(F.sum("n")).first()[0] or 0
+    found = counts.where("anchor is not null").where(F.col("n") >= max(CROWD, total / SHARE)).select("anchor").collect()
+    return np.array([r.anchor for r in found], np.int64).view(np.uint64)
+
+
 def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
     """``doc``, ``code``, ``start`` and ``length`` (in bytes) of everything to remove
     from ``docs`` (``doc``, ``code``, ``bytes`` and ``row``); spans can overlap.
 
     ``row`` goes through the join unused, so that Spark shuffles the texts once
     for this and for the join that removes the spans."""
+    crowded = crowded_anchors(docs)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "bytes"):
             texts = batch["bytes"].to_pylist()
             sizes = np.array([len(x) for x in texts])
             ends = np.cumsum(sizes)
-            anchor, phrase, start, length = phrases(np.frombuffer(b"".join(texts), np.uint8), ends)
+            anchor, phrase, start, length = phrases(np.frombuffer(b"".join(texts), np.uint8), ends, crowded)
             of = np.searchsorted(ends, start, "right")
             places = np.zeros(len(start), PLACE)
             places["anchor"], places["phrase"], places["start"], places["length"] = anchor, phrase, start - (ends - sizes)[of], length
@@ -147,7 +199,7 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
             dealt = (first["anchor"] >> np.uint64(40)) % np.uint64(buckets)
             order = np.argsort(dealt, kind="stable")
             cuts = np.searchsorted(dealt[order], np.arange(buckets + 1))
-            more = np.array_split(ranges(later), buckets)
+            more = np.array_split(joined(ranges(later)), buckets)
             columns = [[np.ascontiguousarray(first[name][order[a:b]]).astype(kind).tobytes() for a, b in zip(cuts, cuts[1:])] for name, kind in KINDS]
             yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), *(pa.array(c, pa.binary()) for c in columns), pa.array([m.tobytes() for m in more], pa.binary())], ["bucket", *(name for name, _ in KINDS), "later"])
 

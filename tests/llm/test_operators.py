@@ -62,7 +62,9 @@ def test_packing_keeps_every_id_once(spark):
         assert ends <= 256
 
 
-def test_repeats_equal_a_dictionary_of_all_strings(spark):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 2])
+def test_repeats_equal_a_dictionary_of_all_strings(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rng = random.Random(4)
     shared = ["".join(rng.choices("abc é\n", k=150)) for _ in range(4)]
     rows = [None, "", "q" * 99, "q" * 100, "q" * 101] + ["".join(rng.choice([shared[rng.randrange(4)][rng.randrange(50):], "ab" * rng.randrange(90), str(i)]) for _ in range(4)) for i in range(60)]
