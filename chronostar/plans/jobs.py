@@ -10,16 +10,19 @@ parameters with the documented defaults.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronostar import contract as C
 from chronostar.functions.scope import Scope
 from chronostar.operators.merge import replace_by_key
+from chronostar.plans import analyses as A
 from chronostar.plans import checks as Q
 from chronostar.plans import profiling as P
 from chronostar.plans import versioning as V
-from chronostar.plans.warehouse import Warehouse, export_table_parquet
+from chronostar.plans.warehouse import Warehouse, export_table_parquet, export_warehouse
 from chronostar.session import scratch_path
 from chronostar.sources.register import Register
 from chronostar.sources.store import SnapshotStore
@@ -103,6 +106,60 @@ def apply_history_updates_job(spark: SparkSession, source_dir: str) -> DataFrame
     return wh.fact()
 
 
+def reload_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions that reloading the update feed into the July star added, changed or removed."""
+    reg = Register(spark, source_dir)
+    wh = built_warehouse(spark, source_dir)
+    report = wh.apply_updates(reg.stock, reg.history, reg.updates)
+    if not report.published:
+        raise RuntimeError(f"quality gate failed: {report.gate}")
+    return wh.changes()
+
+
+def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar published with a full build: one row per day up to the run date."""
+    return built_warehouse(spark, source_dir).star_tables().dim_date
+
+
+def territory_report(star: Q.StarTables, days: tuple[date, ...] = (C.SNAPSHOT_PAST_DATE, C.RELEASE_DATE)) -> DataFrame:
+    """Current state and yearly dynamics of a published star, one row per question and item.
+
+    Counts establishments active on each day, active ones per sector, commune name
+    and headcount band, and creations and closures per year.
+    """
+    active = A.active_versions(star.fact)
+    n = F.count(F.lit(1)).alias("n")
+    sectors = active.groupBy("code_ape").agg(n)
+    communes = active.groupBy("code_commune").agg(n).join(star.dim_commune, "code_commune").groupBy("libelle_commune").agg(F.sum("n"))
+    bands = active.groupBy("code_tranche").agg(n).join(star.dim_tranche_effectifs, "code_tranche").groupBy("libelle").agg(F.sum("n"))
+    answers = [
+        *(("active_on", A.active_count_at(star.fact, day).select(F.lit(day.isoformat()), "n")) for day in days),
+        ("sector", sectors),
+        ("commune", communes),
+        ("band", bands),
+        ("creations", A.creations_per_year(star.fact)),
+        ("closures", A.closures_per_year(star.fact)),
+    ]
+    rows = [df.toDF("item", "n").select(F.lit(question).alias("question"), F.col("item").cast("string").alias("item"), F.col("n").cast("long").alias("n")) for question, df in answers]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def territory_report_job(spark: SparkSession, source_dir: str, scope: Scope = "69") -> DataFrame:
+    """Answers about one department, read from its published star alone."""
+    return territory_report(built_warehouse(spark, source_dir, scope).star_tables())
+
+
+def export_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export every stored table; returns each table's exported rows and column names."""
+    paths = export_warehouse(built_warehouse(spark, source_dir), scratch_path(spark, "export"))
+    listed = []
+    for name, path in paths.items():
+        exported = spark.read.parquet(path)
+        columns = ",".join(sorted(exported.columns))
+        listed.append(exported.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows", F.lit(columns).alias("column_names")))
+    return reduce(DataFrame.unionByName, listed)
+
+
 def load_counters_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows and fact rows after a full build with no scope."""
     return built_warehouse(spark, source_dir).load_counters()

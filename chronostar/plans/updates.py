@@ -4,7 +4,7 @@ A delivered row is applicable when its siret is exactly 14 ASCII digits and
 its start is known; other rows are quarantined with a reason.  An applicable
 row replaces every history row of the same siret and start; among delivered
 rows sharing both, the latest delivery wins, then the greatest (state,
-activity).  History rows take their publishability, commune and band from
+activity), then the greatest (status, commune, band) as delivered.  History rows take their publishability, commune and band from
 the stock; delivered rows from their own columns.  Every siret touched by an
 applicable row gets the versions a full rebuild on the merged periods would
 give; all other sirets keep their stored versions.
@@ -83,8 +83,9 @@ def _delivered_periods(updates: DataFrame, scope: Scope = None) -> DataFrame:
         N.code_departement("codeCommuneEtablissement").alias("code_departement"),
         (F.col("statutDiffusionEtablissement") == F.lit(C.PUBLISHABLE)).alias("publishable"),
         F.col("dateDernierTraitementEtablissement").alias("delivered_at"),
+        F.struct("statutDiffusionEtablissement", "codeCommuneEtablissement", "trancheEffectifsEtablissement").alias("as_delivered"),
     )
-    return scd2.one_row_per(rows, ("siret", "date_debut"), ("delivered_at", "etat", "code_ape"))
+    return scd2.one_row_per(rows, ("siret", "date_debut"), ("delivered_at", "etat", "code_ape", "as_delivered")).drop("as_delivered")
 
 
 def touched_sirets(updates: DataFrame, scope: Scope = None) -> DataFrame:
@@ -250,14 +251,16 @@ upd_norm AS (
            COALESCE(codeCommuneEtablissement, '99999') AS code_commune,
            COALESCE(trancheEffectifsEtablissement, '99') AS code_tranche,
            statutDiffusionEtablissement = 'O' AS publishable,
-           dateDernierTraitementEtablissement AS delivered_at
+           dateDernierTraitementEtablissement AS delivered_at,
+           statutDiffusionEtablissement AS raw_status, codeCommuneEtablissement AS raw_commune,
+           trancheEffectifsEtablissement AS raw_band
     FROM valid_upd
 ),
 upd_one AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, ROW_NUMBER() OVER (PARTITION BY siret, date_debut
-            ORDER BY delivered_at DESC, etat DESC, code_ape DESC, date_fin DESC NULLS LAST, libelle_ape DESC,
-                     code_commune DESC, code_tranche DESC, publishable DESC) AS rn
+            ORDER BY delivered_at DESC, etat DESC, code_ape DESC, raw_status DESC NULLS LAST,
+                     raw_commune DESC NULLS LAST, raw_band DESC NULLS LAST) AS rn
         FROM upd_norm) WHERE rn = 1
 ),
 hist_norm AS (

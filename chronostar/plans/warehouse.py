@@ -50,6 +50,8 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 DELIVERED = "delivered_periods"
+CHANGES = "version_changes"
+CHANGES_SCHEMA = T.StructType([*C.FACT_SCHEMA.fields[:2], T.StructField("change", T.StringType()), *C.FACT_SCHEMA.fields[2:]])
 DEPT_MARK = "dept="
 # Folder name Spark gives the partition of NULL values.
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
@@ -304,6 +306,7 @@ class Warehouse:
         other departments are ignored.
         """
         from chronostar.plans import updates as U
+        from chronostar.plans.releases import version_changes
         from chronostar.plans.star import Star
 
         old = self.star_tables()
@@ -320,13 +323,19 @@ class Warehouse:
         tables = U.updated_star(stored, fresh, touched)
         tables[C.DIM_DATE] = insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])
         self._write_star(sid, tables, incremental=True)
-        ok, gate = self._gate_and_publish(sid, [*self._kept(), f"{DELIVERED}@{sid}", f"{QUARANTINE}@{sid}"])
+        # Only touched establishments can differ.
+        self.star.write(sid, CHANGES, version_changes(matching(old.fact, touched, ["siret"]), V.to_fact(fresh)))
+        ok, gate = self._gate_and_publish(sid, [*self._kept(), *(f"{t}@{sid}" for t in (DELIVERED, QUARANTINE, CHANGES))])
         return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
     def quarantine(self) -> DataFrame:
         """Delivered rows set aside by all reloads since the build."""
         return self._kept_rows(QUARANTINE, QUARANTINE_SCHEMA)
 
+    def changes(self) -> DataFrame:
+        """Versions that the latest reload added, changed or removed."""
+        return self._kept_rows(CHANGES, CHANGES_SCHEMA)
+
     # ------------------------------------------------------------- counts
     def load_counters(self) -> DataFrame:
         """Staged rows and fact rows currently published; a missing table counts 0."""
@@ -349,6 +358,16 @@ class Warehouse:
         return sid
 
 
+def export_warehouse(wh: Warehouse, folder: str) -> dict[str, str]:
+    """Export staging and the five star tables, each to its own new folder below
+    ``folder``; returns where each table went."""
+    tables = {STAGING: wh.staged().select(*C.STAGING_COLUMNS)} | {name: wh.star.read(name, C.STAR_SCHEMAS[name]) for name in C.STAR_TABLES}
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+    for name, df in tables.items():
+        export_table_parquet(df, paths[name])
+    return paths
+
+
 def export_table_parquet(df: DataFrame, path: str) -> None:
     """Write a table with camelCase names, ZSTD compression and 100,000-row groups."""
     writer = camel_case_columns(df).write.mode("errorifexists")
