@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronostar.llm.tables import SLICE_BYTES, Words, filled, stored, text_slices, white_space_words
+from chronostar.llm.tables import Words, filled, stored, text_slices, white_space_words
 
 DIMENSIONS = 4
 BITS = 8
 END_ID = 2
 # Stands between words that are encoded together; its id marks where each ends.
 MARK = "<|endoftext|>"
+# Words whose ids a worker remembers; most words of a text have occurred before.
+REMEMBERED = 1 << 20
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -75,11 +78,13 @@ def curve_keys(words: Words) -> np.ndarray:
 class WordTokens:
     """Ids of single words by a tokenizer that never joins characters across white space."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, kind: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.mark = self.tokenizer.token_to_id(MARK)
+        self.kind = kind
+        self.known, self.coded = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def many(self, words: list[str]) -> list[np.ndarray]:
         """Ids of each word; words are encoded 500 at a time, with marks between."""
@@ -95,7 +100,22 @@ class WordTokens:
                 out += [np.array(x.ids, np.int64) for x in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
         return out
 
-    def blobs(self, words: pa.Array, kind: str) -> pa.Array:
+    def remembered(self, words: pa.Array) -> pa.Array:
+        """Ids of different words as bytes; only words not seen before are encoded."""
+        at = pc.index_in(words, self.known)
+        new = words.filter(at.is_null())
+        coded = pa.array([x.astype(self.kind).tobytes() for x in self.many(new.to_pylist())], pa.large_binary())
+        places = at.fill_null(0).to_numpy().astype(np.int64)
+        places[at.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(new)) + len(self.known)
+        every = pa.concat_arrays([self.coded, coded])
+        out = every.take(pa.array(places))
+        if len(every) <= REMEMBERED:
+            self.known, self.coded = pa.concat_arrays([self.known, new]), every
+        else:
+            self.known, self.coded = words, out
+        return out
+
+    def blobs(self, words: pa.Array) -> pa.Array:
         """Ids of each word as bytes.  Words that differ in the case of ASCII letters
         or in a comma or full stop after a letter share the work."""
         special = pc.match_substring(words, "<|")
@@ -105,10 +125,15 @@ class WordTokens:
             cut = pc.and_(pc.invert(special), pc.match_substring_regex(plain, rf"\pL[{tail}]$"))
             tails.append(cut)
         stems = pc.if_else(pc.or_(*tails), pc.utf8_slice_codeunits(plain, 0, -1), plain).dictionary_encode()
-        ids = self.many([*stems.dictionary.to_pylist(), ",", "."])
-        coded = pa.array([x.astype(kind).tobytes() for x in ids], pa.large_binary())
-        ends = [pc.if_else(cut, coded[len(coded) - 2 + i], pa.scalar(b"", pa.large_binary())) for i, cut in enumerate(tails)]
-        return pc.binary_join_element_wise(coded.take(stems.indices), *ends, pa.scalar(b"", pa.large_binary()))
+        marks = self.remembered(pa.array([",", "."], pa.large_string()))
+        ends = [pc.if_else(cut, mark, pa.scalar(b"", pa.large_binary())) for cut, mark in zip(tails, marks)]
+        return pc.binary_join_element_wise(self.remembered(stems.dictionary).take(stems.indices), *ends, pa.scalar(b"", pa.large_binary()))
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str, kind: str) -> WordTokens:
+    """The tokenizer that a worker keeps from one task to the next."""
+    return WordTokens(tokenizer_json, kind)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -120,11 +145,11 @@ def tokenize(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id", te
     width = id_width(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_json)
+        tokens = word_tokens(tokenizer_json, width)
         end = pa.scalar(np.array([END_ID], width).tobytes(), pa.large_binary())
-        for batch in text_slices(batches, "text", 2 * SLICE_BYTES):
+        for batch in text_slices(batches, "text"):
             words = white_space_words(filled(batch["text"]))
-            ids = pc.binary_join_element_wise(words.per_text(tokens.blobs(words.distinct, width)), end, pa.scalar(b"", pa.large_binary()))
+            ids = pc.binary_join_element_wise(words.per_text(tokens.blobs(words.distinct)), end, pa.scalar(b"", pa.large_binary()))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(curve_keys(words)), ids.cast(pa.binary())], ["doc_id", "place", "ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -157,7 +182,7 @@ def pack(docs: DataFrame, tokenizer_json: str, sequence_tokens: int = 4096, id_c
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, offset = -1, sequence_tokens
-        for batch in batches:
+        for batch in text_slices(batches, "ids"):
             rows: dict[str, list] = {name: [] for name in ("of", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")}
             for of, (raw, part) in enumerate(zip(batch["ids"].to_pylist(), batch["part"].to_pylist())):
                 ids, start = np.frombuffer(raw, width).astype("<u4"), 0
