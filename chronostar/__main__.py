@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     r.add_argument("source_dir")
     r.add_argument("warehouse")
     r.add_argument("--run-date", type=date.fromisoformat, default=C.UPDATES_RUN_DATE)
-    r.add_argument("--scope", default=None, help="the scope the warehouse was built for")
+    r.add_argument("--scope", default=None, help="departments to take deliveries for; by default those the star covers")
     e = sub.add_parser("export", help="export a published star table as camelCase ZSTD Parquet")
     e.add_argument("warehouse")
     e.add_argument("table", choices=list(C.STAR_TABLES))
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     st.add_argument("--once", action="store_true", help="process the files present, then stop")
     st.add_argument("--files-per-batch", type=int, default=None)
     st.add_argument("--run-date", type=date.fromisoformat, default=C.UPDATES_RUN_DATE)
-    st.add_argument("--scope", default=None, help="the scope the warehouse was built for")
+    st.add_argument("--scope", default=None, help="departments to take deliveries for; by default those the star covers")
     args = parser.parse_args(argv)
 
     from chronostar.plans.warehouse import Warehouse, export_table_parquet

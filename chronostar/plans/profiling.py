@@ -227,9 +227,9 @@ def quarantine_bad_periods(history: DataFrame, run_date: date = C.RELEASE_DATE)
     """Every history row versioning would reject, with the first failing check.
 
     Repeated starts: each (siret, start) keeps one row and every further row
-    is listed as ``duplicate_start``.  The kept row is the one with the
-    smallest row id; rows are matched back on (siret, start, row id), a
-    unique key, so a start shared by very many rows never meets a hot join key.
+    is listed as ``duplicate_start``.  As such rows are listed by siret and
+    start alone, they are counted and written out that often, in runs, so
+    that a start shared by very many rows is never held as a whole.
     """
     reason = (
         F.when(F.col("siret").isNull(), F.lit("null_siret"))
@@ -238,13 +238,14 @@ def quarantine_bad_periods(history: DataFrame, run_date: date = C.RELEASE_DATE)
         .when(F.col("dateDebut") < F.lit(C.MIN_START), F.lit("start_before_1900"))
         .when(F.col("dateDebut") > F.lit(run_date), F.lit("start_after_run_date"))
     )
-    rows = history.select("siret", "dateDebut", reason.alias("reason"), F.monotonically_increasing_id().alias("row_id"))
+    rows = history.select("siret", "dateDebut", reason.alias("reason"))
     failed = rows.where(F.col("reason").isNotNull()).select("siret", "dateDebut", "reason")
     passing = rows.where(F.col("reason").isNull())
-    kept = passing.groupBy("siret", "dateDebut").agg(F.min("row_id").alias("row_id"))
-    extra = passing.join(kept, ["siret", "dateDebut", "row_id"], "left_anti").select(
-        "siret", "dateDebut", F.lit("duplicate_start").alias("reason")
-    )
+    first, run = F.lit(1).cast("long"), F.lit(10_000).cast("long")
+    further = passing.groupBy("siret", "dateDebut").agg((F.count(F.lit(1)) - 1).alias("further")).where("further > 0")
+    runs = further.withColumn("at", F.explode(F.sequence(first, F.col("further"), run)))
+    each = runs.withColumn("nth", F.explode(F.sequence(F.col("at"), F.least(F.col("at") + run - 1, F.col("further")))))
+    extra = each.select("siret", "dateDebut", F.lit("duplicate_start").alias("reason"))
     return failed.unionByName(extra)
 
 

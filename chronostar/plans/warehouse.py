@@ -53,6 +53,7 @@ DELIVERED = "delivered_periods"
 CHANGES = "version_changes"
 CHANGES_SCHEMA = T.StructType([*C.FACT_SCHEMA.fields[:2], T.StructField("change", T.StringType()), *C.FACT_SCHEMA.fields[2:]])
 DEPT_MARK = "dept="
+SCOPE_MARK = "scope="
 # Folder name Spark gives the partition of NULL values.
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 DIM_TABLES = (C.DIM_DATE, C.DIM_COMMUNE, C.DIM_ACTIVITE, C.DIM_TRANCHE)
@@ -178,6 +179,15 @@ class Warehouse:
 
         return Q.StarTables(r(C.FACT), r(C.DIM_DATE), r(C.DIM_COMMUNE), r(C.DIM_ACTIVITE), r(C.DIM_TRANCHE))
 
+    def scope(self) -> tuple[str, ...]:
+        """Departments that the published star covers; empty when it covers all."""
+        marks = [e[len(SCOPE_MARK):] for e in self.star.current_tables() if e.startswith(SCOPE_MARK)]
+        return tuple(marks[0].split(",")) if marks else ()
+
+    @staticmethod
+    def _scope_entry(codes: tuple[str, ...]) -> list[str]:
+        return [SCOPE_MARK + ",".join(codes)] if codes else []
+
     def fact(self) -> DataFrame | None:
         return self.star.read(C.FACT, C.FACT_SCHEMA)
 
@@ -245,7 +255,7 @@ class Warehouse:
         self._write_star(sid, tables)
         seconds["versioning"] = time.perf_counter() - clock
         clock = time.perf_counter()
-        ok, gate = self._gate_and_publish(sid)
+        ok, gate = self._gate_and_publish(sid, self._scope_entry(parse_scope(scope)))
         seconds["quality_gate"] = time.perf_counter() - clock
         seconds["total"] = sum(seconds.values())
         return BuildReport(
@@ -257,9 +267,11 @@ class Warehouse:
 
         Every siret present in staging gets exactly its recomputed versions;
         other sirets keep their stored rows.  Dimension rows are added only for
-        new keys, stored keys keep their label.
+        new keys, stored keys keep their label.  A star that covers some
+        departments covers those versioned here as well from then on.
         """
         staged = self.staged(scope)
+        covered = parse_scope(scope)
         if parse_scope(scope):
             # An establishment that a later load put into another department is versioned there.
             latest = self.staged().groupBy("siret").agg(F.max(C.STAGING_LOAD).alias("latest"))
@@ -267,6 +279,9 @@ class Warehouse:
         sid = self.star.new_snapshot_id()
         rich = self._versions_into(sid, staged, run_date)
         old = self.star_tables()
+        if old is not None:
+            added = covered or tuple(sorted(d for d in self._staging_map() if d))
+            covered = tuple(dict.fromkeys(self.scope() + added)) if self.scope() else ()
         new = {
             C.FACT: V.to_fact(rich),
             C.DIM_DATE: V.dim_date(self.spark, run_date),
@@ -283,7 +298,7 @@ class Warehouse:
                 C.DIM_TRANCHE: insert_if_absent(old.dim_tranche_effectifs, new[C.DIM_TRANCHE], ["code_tranche"]),
             }
         self._write_star(sid, new, incremental=old is not None)
-        ok, gate = self._gate_and_publish(sid, self._kept())
+        ok, gate = self._gate_and_publish(sid, [*self._kept(), *self._scope_entry(covered)])
         return BuildReport(sid, ok, gate, staged_rows=staged.count(), fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
     def publish_star(self, tables: dict[str, DataFrame]) -> BuildReport:
@@ -302,8 +317,8 @@ class Warehouse:
         siret gets the versions of its history and of all rows delivered since
         the build, so the order of reloads does not matter; dimensions grow by new keys only; dim_date is extended to
         the new run date.  The new star is gated and published as a whole.
-        Pass the scope the warehouse was built for, so that deliveries for
-        other departments are ignored.
+        Deliveries for departments outside ``scope`` are ignored; by default
+        it is what the star covers.
         """
         from chronostar.plans import updates as U
         from chronostar.plans.releases import version_changes
@@ -312,6 +327,8 @@ class Warehouse:
         old = self.star_tables()
         if old is None:
             raise RuntimeError("no published star to update; build the warehouse first")
+        covered = self.scope()
+        scope = parse_scope(scope) or covered
         sid = self.star.new_snapshot_id()
         self.star.write(sid, QUARANTINE, U.update_quarantine(updates, run_date))
         stored = Star(rich=old.fact, fact=old.fact, dim_commune=old.dim_commune, dim_activite=old.dim_activite, dim_tranche_effectifs=old.dim_tranche_effectifs)
@@ -325,7 +342,7 @@ class Warehouse:
         self._write_star(sid, tables, incremental=True)
         # Only touched establishments can differ.
         self.star.write(sid, CHANGES, version_changes(matching(old.fact, touched, ["siret"]), V.to_fact(fresh)))
-        ok, gate = self._gate_and_publish(sid, [*self._kept(), *(f"{t}@{sid}" for t in (DELIVERED, QUARANTINE, CHANGES))])
+        ok, gate = self._gate_and_publish(sid, [*self._kept(), *(f"{t}@{sid}" for t in (DELIVERED, QUARANTINE, CHANGES)), *self._scope_entry(covered)])
         return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
     def quarantine(self) -> DataFrame:

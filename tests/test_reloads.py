@@ -10,6 +10,7 @@ from chronostar import contract as C
 from chronostar.functions.normalize import is_valid_siret
 from chronostar.plans import analyses as A
 from chronostar.plans.checks import quality_gate
+from chronostar.plans.profiling import quarantine_bad_periods
 from chronostar.plans.warehouse import Warehouse
 from chronostar.session import scratch_path
 
@@ -106,6 +107,30 @@ def test_a_second_reload_keeps_what_the_first_delivered(spark):
     assert wh.quarantine().count() == 0
 
 
+def test_a_reload_stays_in_the_departments_the_star_covers(spark):
+    stock = stock_rows(spark, [{"siret": SIRETS[0]}, {"siret": SIRETS[1], "codeCommuneEtablissement": "01004"}])
+    history = history_rows(spark, [period(s, date(2015, 1, 1), "A", "10.10Z") for s in SIRETS[:2]])
+    wh = Warehouse(spark, scratch_path(spark, "t-covered"))
+    wh.build(stock, history, "01")
+    assert wh.scope() == ("01",)
+    elsewhere = _delivered(spark, SIRETS[0], date(2026, 8, 1), "20.20Z", (8, 5))
+    for _ in range(2):
+        assert wh.apply_updates(stock, history, elsewhere, date(2026, 10, 1)).published
+        assert [r.siret for r in wh.fact().collect()] == [SIRETS[1]]
+    wh.acquire(stock, history, "69")
+    assert wh.version_staging(RUN, "69").published
+    assert wh.scope() == ("01", "69")
+    wh.build(stock, history)
+    assert wh.scope() == ()
+
+
+def test_further_rows_of_one_start_are_each_listed(spark):
+    rows = history_rows(spark, [period(SIRETS[0], date(2015, 1, 1))]).crossJoin(spark.range(10_003)).drop("id")
+    rows = rows.unionByName(history_rows(spark, [period(SIRETS[1], date(2015, 1, 1))] * 2 + [period(SIRETS[2], date(2015, 1, 1))]))
+    found = quarantine_bad_periods(rows, RUN).groupBy("siret", "reason").count().collect()
+    assert {tuple(r) for r in found} == {(SIRETS[0], "duplicate_start", 10_002), (SIRETS[1], "duplicate_start", 1)}
+
+
 def test_versioning_drops_an_establishment_left_without_valid_periods(spark):
     stock, periods = _base(spark)
     wh = Warehouse(spark, scratch_path(spark, "t-emptied"))
