@@ -145,7 +145,12 @@ def earlier_strings(fragments: list[bytes], places: np.ndarray) -> Iterator[tupl
     start = places["start"][of] + shift
     order = np.lexsort([start, places["code"][of], places["doc"][of], strings])
     repeated = np.zeros(len(of), bool)
-    repeated[order[1:]] = strings[order[1:]] == strings[order[:-1]]
+    # Rows that repeat a document are one place.
+    other = start[order[1:]] != start[order[:-1]]
+    for name in ("doc", "code"):
+        value = places[name][of[order]]
+        other |= value[1:] != value[:-1]
+    repeated[order[1:]] = (strings[order[1:]] == strings[order[:-1]]) & other
     edges = np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]]))
     cut = np.flatnonzero(repeated[1:] & (of[1:] != of[:-1])) + 1
     begins, stops = np.unique(np.concatenate([np.flatnonzero(edges == 1), cut])), np.unique(np.concatenate([np.flatnonzero(edges == -1), cut[repeated[cut - 1]]]))

@@ -68,7 +68,10 @@ def test_repeats_equal_a_dictionary_of_all_strings(spark, monkeypatch, crowd):
     rng = random.Random(4)
     shared = ["".join(rng.choices("abc é\n", k=150)) for _ in range(4)]
     rows = [None, "", "q" * 99, "q" * 100, "q" * 101] + ["".join(rng.choice([shared[rng.randrange(4)][rng.randrange(50):], "ab" * rng.randrange(90), str(i)]) for _ in range(4)) for i in range(60)]
-    found = {r.row.doc_id: r for r in repeats.without_repeats(texts(spark, rows)).collect()}
+    docs = texts(spark, rows)
+    every = repeats.without_repeats(docs.union(docs.where("doc_id % 3 = 1"))).collect()
+    found = {r.row.doc_id: r for r in every}
+    assert len(every) > len(rows) and all(r.kept == found[r.row.doc_id].kept for r in every)
     seen = set()
     for i, text in enumerate(rows):
         data = (text or "").encode()
