@@ -18,15 +18,31 @@ ROUNDS = 8
 DATE_SIDE = 270
 FIRST_DAY = "1900-01-01"
 
-# What each kind of value looks like in a text, tried in this order.
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH CR HR LI LV",
+    22: "BG BH DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBANS = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + r"(?!\w)" for n, names in IBAN_LENGTHS.items())
+
+# Where a number ends that no other value goes on from.
+END = r"(?![\w-]|\.\w)"
+FOURS = "[0-9]{4}(?:[ -][0-9]{4}){3}"
+# Cards as they are printed: in fours, with up to three more numbers of four digits or
+# one of three that stand beside them; in 4, 6 and 4 or 5 digits; and without gaps.
+CARDS = FOURS + "(?:(?:[ -][0-9]{4}){1,3}" + END + "(?![ -][0-9]{4}" + END + ")|[ -][0-9]{3}" + END + r")?(?![\w-])|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}(?![\w-])|[0-9]{13,19}(?![\w-])"
+
+# What each kind of value looks like in a text, tried in this order.  IBANs of other
+# countries and cards with other gaps are taken as far as they go.
 PATTERNS = {
     "email": r"[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?:AKIA[0-9A-Z]{16}|(?:[Tt]oken|TOKEN|[Pp]assword|PASSWORD|[Ss]ecret|SECRET|[Aa]pi_key|API_KEY)\s{0,2}[=:]\s{0,2}\"?[\w+/-]{8,})(?!\w)",
-    "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "iban": IBANS + r"|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "date": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\w-])",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?\w)",
     "phone": r"(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w)|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,5}(?!\w)|[0-9]{3}-[0-9]{2,3}-[0-9]{4}(?![\w-]))",
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
+    "card": CARDS + "|(?!(?:[0-9]{1,18}+[ -]){1,12}(?:" + CARDS + "))[0-9](?:[ -]?[0-9]){12,18}" + END,
 }
 # A value starts where no word goes on; one that starts otherwise than an address
 # of mail starts with one of few characters.
@@ -84,11 +100,18 @@ def refilled(shape: Column, digits: Column) -> Column:
 
 
 def card(value: Column, key: str) -> Column:
-    """Other digits with a right check digit; numbers that fail the check stay."""
+    """Other digits with a right check digit; numbers that fail the check stay.
+
+    Of several numbers side by side, the first four times four digits that pass
+    are the card.
+    """
+    plain = lambda number: F.regexp_replace(number, "[^0-9]", "")
     body = lambda digits: digits.substr(F.lit(1), F.length(digits) - 1)
     check = lambda new: F.concat(new, F.pmod(-luhn_sum(new, 0), F.lit(10)).cast("string"))
-    change = lambda digits: F.when(luhn_sum(digits, 1) % 10 == 0, refilled(value, let(let(permuted_text(body(digits), key, "card"), check), lambda x: x))).otherwise(value)
-    return let(F.regexp_replace(value, "[^0-9]", ""), change)
+    other = lambda number: refilled(number, let(let(permuted_text(body(plain(number)), key, "card"), check), lambda x: x))
+    numbers = F.concat(F.regexp_extract_all(value, F.lit(f"(?<![0-9])(?=({FOURS})(?![0-9]))"), F.lit(1)), F.array(value))
+    valid = F.filter(numbers, lambda number: luhn_sum(plain(number), 1) % 10 == 0)
+    return let(F.get(valid, F.lit(0)), lambda number: F.when(number.isNotNull(), F.replace(value, number, other(number))).otherwise(value))
 
 
 def iban_rest(text: Column) -> Column:

@@ -134,6 +134,24 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "1980-02-29" not in out[4] and "2020-13-01" in out[4] and "999.1.1.1" in out[5] and "10.0.0.1" not in out[5]
 
 
+def test_cards_and_accounts_beside_other_words(spark):
+    # Made-up numbers with right check digits.
+    card, amex, long = "4111 1111 1111 1111", "3782 822463 10005", "6212 3456 7890 1234 569"
+    spain, norway = "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"
+    after = ["", " 12/27", " 123", " 2027", " 7", " EUR", " USD 100", " 10.0.0.1", " 192.168.0.1", " 2020-01-02"]
+    rows = [(value, before, value + end) for value in (card, amex, card.replace(" ", ""), card.replace(" ", "-"), spain, norway, norway.replace(" ", "")) for before in ("", "12 ", "2027 ") for end in after]
+    rows.append((long, "", long))
+    out = [r[0] for r in texts(spark, [before + rest for _, before, rest in rows]).orderBy("doc_id").select(pseudonyms.pseudonymize(F.col("text"), "key")).collect()]
+    new = {}
+    for (value, before, rest), text in zip(rows, out):
+        size = len(value.replace(" ", "")) if value[0] in "EN" else len(value)
+        got = text[len(before) : len(before) + size]
+        assert text.startswith(before) and got != value and new.setdefault(value, got) == got, (before + rest, text)
+        end = text[len(before) + size :]
+        assert (end == rest[len(value) :]) == (rest[len(value) :].count(".") + rest.count("2020-") == 0), (before + rest, text)
+    assert new[card].replace(" ", "") == new[card.replace(" ", "")]
+
+
 def test_chat_windows_give_back_all_turns(spark):
     said = "</s>[INST] ok \\ <|im_end|>\n"
     rows = [(1, i, "system" if i == 0 else ("assistant", "user")[i % 2], said + "w " * (i * 37 % 300)) for i in range(60)] + [(2, 0, None, None), (2, 0, "a\nb", ""), (3, 1, "assistant", "e" * 20000)]
