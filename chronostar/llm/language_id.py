@@ -2,9 +2,12 @@
 
 The network reads the bytes of one word forwards and backwards and gives every
 byte a probability for each language; a document's probabilities are the mean
-over all its bytes.  A word's bytes are labelled alike wherever it stands, so
+over all its bytes, numbers left out.  A word's bytes are labelled alike wherever it stands, so
 each distinct word of a batch is run once and weighted by its occurrences.
 Weights are found by backpropagation through time on a bounded sample.
+
+The network also learns made-up words that are in no language, so that texts in
+languages it never saw, codes and symbols get low probabilities for all it knows.
 """
 
 from __future__ import annotations
@@ -78,19 +81,20 @@ class Direction:
 
 
 class ByteTagger:
-    """Labels every byte of a word with language probabilities."""
+    """Labels every byte of a word with the probabilities of each language and, last,
+    of none of them."""
 
     def __init__(self, languages: list[str], units: int = 16, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.languages = languages
         self.forward, self.backward = Direction.new(rng, units), Direction.new(rng, units)
-        self.out = np.zeros((2 * units + 1, len(languages)), np.float32)
+        self.out = np.zeros((2 * units + 1, len(languages) + 1), np.float32)
 
     def parameters(self) -> list[np.ndarray]:
         return [x for d in (self.forward, self.backward) for x in (d.byte, d.gates, d.candidate)] + [self.out]
 
     def label(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """Probabilities (length, words, languages) of words of equal length."""
+        """Probabilities (length, words, languages and none) of words of equal length."""
         ahead, trace = self.forward.run(words)
         back, trace_back = self.backward.run(words[:, ::-1])
         states = np.concatenate([ahead, back[::-1], np.ones((*ahead.shape[:2], 1), np.float32)], axis=2)
@@ -130,7 +134,7 @@ class ByteTagger:
 
     def word_sums(self, words: list[bytes]) -> np.ndarray:
         """For each word the summed probabilities of its bytes, then its length."""
-        out = np.zeros((len(words), len(self.languages) + 1), np.float32)
+        out = np.zeros((len(words), len(self.languages) + 2), np.float32)
         runs = [(i, w[a : a + WORD_BYTES]) for i, w in enumerate(words) for a in range(0, len(w), WORD_BYTES)]
         if not runs:
             return out
@@ -144,28 +148,42 @@ class ByteTagger:
         return out
 
 
-def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", sample_documents: int = 4000, sample_words: int = 60) -> ByteTagger | None:
-    """Fit a tagger on about ``sample_documents`` labelled documents, chosen by a
-    hash of their id, and at most ``sample_words`` words of each.
+def labelled_sample(docs: DataFrame, documents: int, id_column: str, text_column: str, language_column: str, last: bool = False) -> DataFrame:
+    """``language``, ``text`` and ``code`` of about so many documents of each language,
+    or of all that it has: the first or the last by a hash of id and text."""
+    labelled = docs.select(F.col(language_column).alias("language"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("code")).where("text is not null and language is not null")
+    counts = labelled.groupBy("language").agg(F.approx_count_distinct("code").alias("n"))
+    place = F.pmod("code", F.greatest("n", F.lit(1)))
+    chosen = place >= F.col("n") - documents if last else place < documents
+    return labelled.join(F.broadcast(counts), "language").where(chosen).drop("n").dropDuplicates(["code"])
+
+
+def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", sample_documents: int = 500, sample_words: int = 40) -> ByteTagger | None:
+    """Fit a tagger on about ``sample_documents`` labelled documents of each language
+    and at most ``sample_words`` words of each, chosen by hashes from the whole text.
 
     Every language counts alike, however many documents it has.  Returns None
     when no document has both a text and a language.
     """
-    words = F.slice(F.filter(F.split(F.substring(text_column, 1, 4000), r"\s+"), lambda w: w.rlike(r"\p{L}")), 1, sample_words)
-    labelled = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-    total = docs.where(F.col(language_column).isNotNull()).count()
-    chosen = F.pmod(F.xxhash64(id_column, F.lit("sample")), F.lit(max(total, 1))) < sample_documents
-    rows = [r for r in labelled.where(chosen).select(F.col(language_column).alias("language"), words.alias("words")).collect() if r.words]
+    sample = labelled_sample(docs, sample_documents, id_column, text_column, language_column)
+    words = F.filter(F.split("text", r"\s+"), lambda w: w.rlike(r"\p{L}"))
+    dealt = F.array_sort(F.transform(words, lambda w, i: F.struct(F.xxhash64("code", i).alias("order"), F.substring(w, 1, WORD_BYTES).alias("word"))))
+    rows = [r for r in sample.select("language", F.slice(dealt, 1, sample_words)["word"].alias("words")).collect() if r.words]
     rows.sort(key=lambda r: (r.language, r.words))
     if not rows:
         return None
     languages = sorted({r.language for r in rows})
     rng = np.random.default_rng(7)
-    by = {x: [w.encode()[:WORD_BYTES] for r in rows if r.language == x for w in r.words] for x in languages}
+    by: dict[str, list[bytes]] = {x: [] for x in languages}
+    for r in rows:
+        by[r.language] += [w.encode()[:WORD_BYTES] for w in r.words]
     each = min(max(map(len, by.values())), 20_000)
     chosen = [[by[x][i] for i in rng.integers(len(by[x]), size=each)] for x in languages]
+    # Words of no language: any bytes, and the bytes of real words in another order.
+    real = [chosen[x][i] for i, x in enumerate(rng.integers(len(languages), size=each))]
+    chosen.append([rng.bytes(len(w)) if i % 2 else rng.permutation(np.frombuffer(w, np.uint8)).tobytes() for i, w in enumerate(real)])
     tagger = ByteTagger(languages)
-    tagger.fit([w for part in chosen for w in part], np.repeat(np.arange(len(languages)), each))
+    tagger.fit([w for part in chosen for w in part], np.repeat(np.arange(len(chosen)), each))
     return tagger
 
 
@@ -175,8 +193,10 @@ def labelled_texts(texts: pa.Array, tagger: ByteTagger | None) -> tuple[pa.Array
     if tagger is None:
         return pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))
     words = white_space_words(texts)
-    sums = words.sums(tagger.word_sums(words.distinct.cast(pa.large_binary()).to_pylist()))
-    odds = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    # Numbers are in every language and do not count.
+    number = pc.and_not(pc.match_substring_regex(words.distinct, r"\pN"), pc.match_substring_regex(words.distinct, r"\pL")).to_numpy(zero_copy_only=False)
+    sums = words.sums(tagger.word_sums(words.distinct.cast(pa.large_binary()).to_pylist()) * ~number[:, None])
+    odds = sums[:, :-2] / np.maximum(sums[:, -1:], 1)
     names = np.where(known, np.array(tagger.languages, object)[odds.argmax(axis=1)], UNDETERMINED)
     return pa.array(names, pa.string()), pa.array(np.where(known, np.clip(odds.max(axis=1), 0, 1), 0))
 
@@ -185,7 +205,7 @@ def identify(docs: DataFrame, tagger: ByteTagger | None, id_column: str = "doc_i
     """One row per row of ``docs``: its id, ``lang_pred`` and ``score`` (0 to 1).
 
     ``lang_pred`` is the language with the highest mean probability over all
-    bytes of the whole text, and ``score`` that mean.  A text that is null or
+    bytes of the whole text but its numbers, and ``score`` that mean.  A text that is null or
     has no letter, and any text without a tagger, gets ``und`` and 0.  Other
     columns are neither read nor returned; repeated rows stay repeated.
     """

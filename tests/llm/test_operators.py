@@ -186,3 +186,12 @@ def test_language_of_held_out_texts(spark):
     assert np.mean([found[i].lang_pred == lang for i, _, lang in rows[100:]]) > 0.95
     assert found[900].lang_pred == found[901].lang_pred == "und" and found[901].score == 0
     assert language_id.train(docs.where("false")) is None
+
+
+def test_a_rare_language_is_learned(spark):
+    same = "Same words open every page. " * 200
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 20_000 == 77, same + "brzl gnth plox drff " * 300).otherwise("kato miru soka tani").alias("text"), F.when(F.col("id") % 20_000 == 77, "yb").otherwise("xa").alias("lang"))
+    tagger = language_id.train(docs)
+    assert tagger.languages == ["xa", "yb"]
+    found = language_id.identify(texts(spark, ["plox gnth brzl", "soka kato"]), tagger).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["yb", "xa"]
