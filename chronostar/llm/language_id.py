@@ -187,6 +187,19 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     return tagger
 
 
+def least_known_score(docs: DataFrame, tagger: ByteTagger, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", sample_documents: int = 500) -> float:
+    """A score that clean texts of every learned language reach and others do not.
+
+    It is a third of what 99 in 100 documents reach in the language that scores
+    lowest, which leaves room for numbers, names and quotes.  The documents are
+    others than those trained on, as far as a language has enough.
+    """
+    sample = labelled_sample(docs, sample_documents, id_column, text_column, language_column, last=True)
+    found = identify(sample.select(F.struct("language").alias("of"), "text"), tagger, "of").where("lang_pred = of.language")
+    scores = found.groupBy("of.language").agg(F.percentile("score", F.lit(0.01)).alias("score")).agg(F.min("score")).first()
+    return (scores[0] or 0.0) / 3
+
+
 def labelled_texts(texts: pa.Array, tagger: ByteTagger | None) -> tuple[pa.Array, pa.Array]:
     """Language and score of each text."""
     known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)

@@ -14,6 +14,7 @@ pytest.importorskip("sentencepiece")
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chronostar.llm import chat, language_id, near_documents, near_vectors, packing, pseudonyms, repeats, sentence_pieces, top_scores, warc
 from chronostar.llm.components import components
 from chronostar.llm.tables import shared_folder
@@ -195,3 +196,14 @@ def test_a_rare_language_is_learned(spark):
     assert tagger.languages == ["xa", "yb"]
     found = language_id.identify(texts(spark, ["plox gnth brzl", "soka kato"]), tagger).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found] == ["yb", "xa"]
+
+
+def test_texts_in_no_learned_language_go(spark):
+    words = {"xa": ["kato", "miru", "soka", "tani"], "yb": ["brzl", "gnth", "plox", "drff"]}
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(words[lang], k=12)) + " 12/27" * (i % 3), lang) for i in range(300) for lang in [rng.choice(list(words))]]
+    others = ["Όλοι οι άνθρωποι γεννιούνται ελεύθεροι", " ".join(f"{rng.getrandbits(128):032x}" for _ in range(9)), "=== ### a $$$ --- " * 9, "12 !?", None]
+    docs = spark.createDataFrame(rows + [(i, t, None) for i, t in enumerate(others, 900)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == list(range(300))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 303
