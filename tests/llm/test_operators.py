@@ -207,3 +207,10 @@ def test_texts_in_no_learned_language_go(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == list(range(300))
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 303
+
+
+def test_one_document_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (3, b), (4, c), (4, a), (5, c + " end"), (None, b), (None, "alone here")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (3, b), (4, c), (None, "alone here")], key=str)
