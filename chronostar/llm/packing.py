@@ -83,6 +83,10 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.mark = self.tokenizer.token_to_id(MARK)
+        # Whether case and a mark after a word make no difference to this tokenizer.
+        small, large, comma, stop = (x.ids for x in self.tokenizer.encode_batch_fast(["word", "WoRd", "WORD,", "word."], add_special_tokens=False))
+        ends = [self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."]
+        self.alike = small == large and [comma, stop] == [small + end for end in ends]
         self.kind = kind
         self.known, self.coded = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
@@ -117,12 +121,15 @@ class WordTokens:
 
     def blobs(self, words: pa.Array) -> pa.Array:
         """Ids of each word as bytes.  Words that differ in the case of ASCII letters
-        or in a comma or full stop after a letter share the work."""
+        or in a comma or full stop after a letter share the work.  A capital dotted I is
+        no such letter: small, it ends in a dot of its own that takes the mark with it."""
+        if not self.alike:
+            return self.remembered(words)
         special = pc.match_substring(words, "<|")
         plain = pc.if_else(special, words, pc.ascii_lower(words))
         tails = []
         for tail in (",", "."):
-            cut = pc.and_(pc.invert(special), pc.match_substring_regex(plain, rf"\pL[{tail}]$"))
+            cut = pc.and_(pc.invert(special), pc.match_substring_regex(plain, rf"[^\PL\x{{130}}][{tail}]$"))
             tails.append(cut)
         stems = pc.if_else(pc.or_(*tails), pc.utf8_slice_codeunits(plain, 0, -1), plain).dictionary_encode()
         marks = self.remembered(pa.array([",", "."], pa.large_string()))

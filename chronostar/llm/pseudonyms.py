@@ -10,10 +10,14 @@ document and different values stay different.  All of it is built-in functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Pseudonyms agree between runs that have the same secret here.
+KEY_SETTING = "spark.chronostar.pseudonymKey"
 # Days from 1900-01-01 that dates are permuted among: 270 times 270, until August 2099.
 DATE_SIDE = 270
 FIRST_DAY = "1900-01-01"
@@ -182,7 +186,17 @@ def pseudonymize(text: Column, key: str) -> Column:
     return F.when(text.rlike(HINT) & text.rlike(ANY), F.concat(gaps[0], F.array_join(new, ""))).otherwise(text)
 
 
-def private_documents(spark: SparkSession, source_dir: str, key: str = "corpus") -> DataFrame:
-    """Every document with its personal values replaced."""
+def session_key(spark: SparkSession) -> str:
+    """The secret key in the session's settings.  Where none is set, the session draws one:
+    its pseudonyms agree with each other, and nobody can take them back later."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
+def private_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its personal values replaced, by the session's key."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    return docs.select("doc_id", pseudonymize(F.col("text"), key).alias("text"))
+    return docs.select("doc_id", pseudonymize(F.col("text"), session_key(spark)).alias("text"))

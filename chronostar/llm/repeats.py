@@ -250,7 +250,23 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
     return every.withColumn("length", F.col("length") + (SPAN - 1))
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def widened(text: bytes, runs: list[list[int]]) -> list[list[int]]:
+    """Runs of UTF-8 bytes with the rest of the characters that they cut in two."""
+    inside = lambda place: place < len(text) and text[place] & 0xC0 == 0x80
+    found: list[list[int]] = []
+    for a, b in runs:
+        while inside(a):
+            a -= 1
+        while inside(b):
+            b += 1
+        if found and a <= found[-1][1]:
+            found[-1][1] = b
+        else:
+            found.append([a, b])
+    return found
+
+
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", whole_characters: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``n_bytes``, ``spans`` (removed runs of bytes as
     ``start`` and ``length``, apart and in order), ``kept`` (the other bytes) and
     ``row`` (the columns of ``docs`` but the text).
@@ -259,7 +275,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     document with a smaller id, or before it in its own.  Strings never reach
     over documents and are judged on the input.  Null texts count as empty.
     Rows that repeat id and text count as one document; texts that share an id
-    are ordered by a hash.  Documents with a null id come first.
+    are ordered by a hash.  Documents with a null id come first.  With
+    ``whole_characters`` what is left of a character cut in two goes as well.
     """
     spark = docs.sparkSession
     order = F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63)))
@@ -280,6 +297,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                     begin, end = start[order], np.maximum.accumulate((start + length)[order])
                     apart = np.flatnonzero(np.concatenate([[True], begin[1:] > end[:-1]]))
                     runs = [[a, b] for a, b in zip(begin[apart].tolist(), end[np.concatenate([apart[1:] - 1, [len(end) - 1]])].tolist())]
+                if whole_characters:
+                    runs = widened(text, runs)
                 edges = [0, *(x for run in runs for x in run), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append([{"start": a, "length": b - a} for a, b in runs])
