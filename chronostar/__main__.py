@@ -72,15 +72,15 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
         from chronostar.streaming.updates_stream import UpdateStream
 
         reg = Register(spark, args.source_dir)
-        stream = UpdateStream(spark, reg.stock, reg.history, wh, f"{wh.root}/stream", args.run_date, _scope(args.scope))
+        stream = UpdateStream(spark, reg.stock, reg.history, wh, args.run_date, _scope(args.scope))
         query = stream.start(args.updates_dir, args.checkpoint, files_per_batch=args.files_per_batch, available_now=args.once)
         query.awaitTermination()
         out = {"last_batch": stream.last_batch()}
     else:
-        table = wh.star.read(args.table, C.STAR_SCHEMAS[args.table])
-        if table is None:
+        star = wh.star_tables()
+        if star is None:
             raise SystemExit("no published star")
-        export_table_parquet(table, args.output)
+        export_table_parquet(star.table(args.table), args.output)
         out = {"exported": args.table, "to": args.output}
     print(json.dumps(out, default=str))
     return out

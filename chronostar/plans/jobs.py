@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronostar import contract as C
-from chronostar.functions.scope import Scope
+from chronostar.functions.scope import Scope, parse_scope
 from chronostar.operators.merge import replace_by_key
 from chronostar.plans import analyses as A
 from chronostar.plans import checks as Q
 from chronostar.plans import profiling as P
 from chronostar.plans import versioning as V
+from chronostar.plans.updates import UPDATED_CTE, restricted_sirets
 from chronostar.plans.warehouse import Warehouse, export_table_parquet, export_warehouse
 from chronostar.session import scratch_path
-from chronostar.sources.register import Register
+from chronostar.sources.register import RELOCATIONS, UPDATES, Register, read_updates
 from chronostar.sources.store import SnapshotStore
 
 
@@ -98,22 +99,60 @@ def version_staging_job(spark: SparkSession, source_dir: str, run_date: date = C
 
 def apply_history_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the July star, reload the update feed into it, return the published fact."""
-    reg = Register(spark, source_dir)
-    wh = built_warehouse(spark, source_dir)
-    report = wh.apply_updates(reg.stock, reg.history, reg.updates)
+    return monthly_reloads(spark, source_dir, releases=(UPDATES,)).fact()
+
+
+def reloaded(wh: Warehouse, reg: Register, updates: DataFrame, release: str = "") -> Warehouse:
+    report = wh.apply_updates(reg.stock, reg.history, updates, release=release)
     if not report.published:
         raise RuntimeError(f"quality gate failed: {report.gate}")
+    return wh
+
+
+def monthly_reloads(spark: SparkSession, source_dir: str, scope: Scope = None, releases: tuple[str, ...] = (UPDATES, RELOCATIONS)) -> Warehouse:
+    """A warehouse built for a scope, with further releases reloaded one after the other."""
+    reg = Register(spark, source_dir)
+    wh = built_warehouse(spark, source_dir, scope)
+    for release in releases:
+        reloaded(wh, reg, read_updates(spark, reg.path(release)), release)
+    return wh
+
+
+def monthly_reloads_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each monthly reload of the national warehouse delivered, set aside, touched and changed."""
+    return monthly_reloads(spark, source_dir).reload_reports()
+
+
+def scoped_history_updates_job(spark: SparkSession, source_dir: str, scope: Scope = "69") -> DataFrame:
+    """Fact of one department's warehouse after two reloads: establishments that moved in
+    came with all their versions, those that moved out are gone."""
+    return monthly_reloads(spark, source_dir, scope).fact()
+
+
+def withdraw_restricted_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact of the updated warehouse once every trace of the establishments that the
+    register has since restricted is erased."""
+    wh = monthly_reloads(spark, source_dir, releases=(UPDATES,))
+    wh.withdraw(restricted_sirets(Register(spark, source_dir).updates))
+    return wh.fact()
+
+
+def extend_scope_job(spark: SparkSession, source_dir: str, first: str = "69", region: str = "ARA") -> DataFrame:
+    """Fact of one department's warehouse grown to its region, department by department."""
+    reg = Register(spark, source_dir)
+    wh = built_warehouse(spark, source_dir, first)
+    for department in parse_scope(region):
+        if department != first:
+            wh.acquire(reg.stock, reg.history, department)
+            report = wh.version_staging(scope=department)
+            if not report.published:
+                raise RuntimeError(f"quality gate failed: {report.gate}")
     return wh.fact()
 
 
 def reload_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions that reloading the update feed into the July star added, changed or removed."""
-    reg = Register(spark, source_dir)
-    wh = built_warehouse(spark, source_dir)
-    report = wh.apply_updates(reg.stock, reg.history, reg.updates)
-    if not report.published:
-        raise RuntimeError(f"quality gate failed: {report.gate}")
-    return wh.changes()
+    return monthly_reloads(spark, source_dir, releases=(UPDATES,)).changes()
 
 
 def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,8 +184,11 @@ def territory_report(star: Q.StarTables, days: tuple[date, ...] = (C.SNAPSHOT_PA
 
 
 def territory_report_job(spark: SparkSession, source_dir: str, scope: Scope = "69") -> DataFrame:
-    """Answers about one department, read from its published star alone."""
-    return territory_report(built_warehouse(spark, source_dir, scope).star_tables())
+    """Answers about one department, read from its published star alone, which also
+    offers its current and active versions as views."""
+    wh = built_warehouse(spark, source_dir, scope)
+    wh.register_views()
+    return territory_report(wh.star_tables())
 
 
 def export_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -274,6 +316,31 @@ WHERE rn > 1"""
 
 BUILD_WAREHOUSE_SQL = V.versions_cte(C.REGIONS["ARA"]) + "\nSELECT * FROM versions"
 
+# All delivered rows; an establishment is where its latest delivery says, else the stock.
+SCOPED_HISTORY_UPDATES_SQL = (
+    UPDATED_CTE.replace("FROM period_updates", "FROM (SELECT * FROM period_updates UNION ALL SELECT * FROM relocation_updates)")
+    + """,
+present AS (
+    SELECT siret, codeCommuneEtablissement AS commune FROM etab_stock WHERE siret NOT IN (SELECT siret FROM touched)
+    UNION ALL
+    SELECT siret, commune FROM (
+        SELECT siret, codeCommuneEtablissement AS commune, ROW_NUMBER() OVER (PARTITION BY siret
+            ORDER BY dateDernierTraitementEtablissement DESC, codeCommuneEtablissement DESC NULLS LAST) AS rn
+        FROM valid_upd) WHERE rn = 1
+)
+SELECT * FROM updated WHERE siret IN (SELECT siret FROM present WHERE commune LIKE '69%')"""
+)
+
+WITHDRAW_RESTRICTED_SQL = UPDATED_CTE + """
+SELECT * FROM updated WHERE siret NOT IN (
+    SELECT siret FROM (
+        SELECT siret, statutDiffusionEtablissement AS status,
+               RANK() OVER (PARTITION BY siret ORDER BY dateDernierTraitementEtablissement DESC) AS rk
+        FROM period_updates WHERE regexp_full_match(siret, '[0-9]{14}'))
+    WHERE rk = 1 AND status IS DISTINCT FROM 'O')"""
+
+EXTEND_SCOPE_SQL = BUILD_WAREHOUSE_SQL
+
 VERSION_STAGING_SQL = V.SCD2_VERSIONS_SQL
 
 LOAD_COUNTERS_SQL = V.VERSIONS_CTE + """

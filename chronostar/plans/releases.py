@@ -19,9 +19,8 @@ from chronostar.functions import normalize as N
 from chronostar.operators import scd2
 from chronostar.plans import versioning as V
 from chronostar.session import scratch_path
-from chronostar.sources.register import Register, read_updates, table_path
+from chronostar.sources.register import RELOCATIONS, Register, read_updates, table_path
 
-RELOCATIONS = "relocation_updates"
 CURRENT_EDITION = "NAFRev2"
 OLDER_EDITIONS = ("NAF1993", "NAFRev1")
 

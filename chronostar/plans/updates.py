@@ -7,7 +7,9 @@ rows sharing both, the latest delivery wins, then the greatest (state,
 activity), then the greatest (status, commune, band) as delivered.  History rows take their publishability, commune and band from
 the stock; delivered rows from their own columns.  Every siret touched by an
 applicable row gets the versions a full rebuild on the merged periods would
-give; all other sirets keep their stored versions.
+give; all other sirets keep their stored versions.  A warehouse of some
+departments holds the establishments that are there at present, as their latest
+delivery says: who moves in brings all versions, who moves out takes them along.
 
 Scale notes: only the touched sirets are re-versioned.  Their history is
 selected with a semi-join on siret, replacement is an anti-join on the
@@ -25,10 +27,11 @@ from pyspark.sql import functions as F
 
 from chronostar import contract as C
 from chronostar.functions import normalize as N
-from chronostar.functions.scope import Scope, in_scope
+from chronostar.functions.scope import Scope, in_scope, parse_scope
 from chronostar.operators import scd2
 from chronostar.operators.merge import insert_if_absent, matching
 from chronostar.plans import versioning as V
+from chronostar.plans.checks import StarTables
 from chronostar.plans.star import Star
 from chronostar.sources.register import Register
 
@@ -59,18 +62,22 @@ def update_quarantine(updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE) -
     )
 
 
-def applicable_deliveries(updates: DataFrame, scope: Scope = None) -> DataFrame:
-    """Delivered rows with a well-formed siret and a known start.
+def applicable_deliveries(updates: DataFrame) -> DataFrame:
+    """Delivered rows with a well-formed siret and a known start."""
+    return updates.where(N.is_valid_siret("siret") & F.col("dateDebut").isNotNull())
 
-    With a scope, only rows whose own commune is in it apply: a warehouse
-    built for some departments ignores deliveries for the others.
-    """
-    return updates.where(N.is_valid_siret("siret") & F.col("dateDebut").isNotNull() & in_scope("codeCommuneEtablissement", scope))
+
+def present_in_scope(deliveries: DataFrame, scope: Scope) -> DataFrame:
+    """Sirets of applicable deliveries whose latest one lies in the scope; of several at
+    one time, that with the greatest commune code counts."""
+    places = deliveries.select("siret", "dateDernierTraitementEtablissement", "codeCommuneEtablissement")
+    latest = scd2.one_row_per(places, ("siret",), ("dateDernierTraitementEtablissement", "codeCommuneEtablissement"))
+    return latest.where(in_scope("codeCommuneEtablissement", scope)).select("siret")
 
 
-def _delivered_periods(updates: DataFrame, scope: Scope = None) -> DataFrame:
+def _delivered_periods(deliveries: DataFrame) -> DataFrame:
     """One normalised delivered period per (siret, start), latest delivery first."""
-    rows = applicable_deliveries(updates, scope).select(
+    rows = deliveries.select(
         "siret",
         F.col("dateDebut").alias("date_debut"),
         N.etat("etatAdministratifEtablissement").alias("etat"),
@@ -88,19 +95,22 @@ def _delivered_periods(updates: DataFrame, scope: Scope = None) -> DataFrame:
     return scd2.one_row_per(rows, ("siret", "date_debut"), ("delivered_at", "etat", "code_ape", "as_delivered")).drop("as_delivered")
 
 
-def touched_sirets(updates: DataFrame, scope: Scope = None) -> DataFrame:
-    return applicable_deliveries(updates, scope).select("siret").distinct()
+def touched_sirets(updates: DataFrame) -> DataFrame:
+    return applicable_deliveries(updates).select("siret").distinct()
 
 
 def merged_periods(
     stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE, scope: Scope = None
 ) -> DataFrame:
-    """Kept periods of the touched sirets after merging the deliveries."""
-    delivered = _delivered_periods(updates, scope)
-    touched = touched_sirets(updates, scope)
+    """Kept periods of the touched sirets that are in scope, after merging the deliveries."""
+    deliveries = applicable_deliveries(updates)
+    if parse_scope(scope):
+        deliveries = matching(deliveries, present_in_scope(deliveries, scope), ["siret"])
+    delivered = _delivered_periods(deliveries)
+    touched = deliveries.select("siret").distinct()
     hist = V.normalized_history(matching(history, touched, ["siret"]), run_date)
     hist = hist.join(delivered.select("siret", "date_debut"), ["siret", "date_debut"], "left_anti")
-    hist = V.one_period_per_start(hist).join(V.stock_attributes(stock, scope), "siret", "inner")
+    hist = V.one_period_per_start(hist).join(V.stock_attributes(stock), "siret", "inner")
     fresh = delivered.where(F.col("publishable") & N.start_in_bounds("date_debut", run_date)).drop("publishable", "delivered_at")
     return hist.unionByName(fresh)
 
@@ -120,9 +130,12 @@ def apply_history_updates(
     run_date: date = C.UPDATES_RUN_DATE,
     scope: Scope = None,
 ) -> DataFrame:
-    """The whole fact after the reload: touched sirets replaced, others kept."""
+    """The whole fact after the reload: touched sirets replaced, others kept.
+
+    With a scope, ``stored_fact`` covers it and so does the result.
+    """
     fresh = V.to_fact(updated_rich_versions(stock, history, updates, run_date, scope))
-    kept = stored_fact.join(touched_sirets(updates, scope), "siret", "left_anti")
+    kept = stored_fact.join(touched_sirets(updates), "siret", "left_anti")
     return kept.unionByName(fresh)
 
 
@@ -158,15 +171,9 @@ def facts_of_batch_entities(fact: DataFrame, batch: DataFrame) -> DataFrame:
     return matching(fact, batch.where(F.col("siret").isNotNull()), ["siret"])
 
 
-def updated_star(stored: Star, fresh_rich: DataFrame, touched: DataFrame) -> dict:
-    """Fact and dimensions after a reload, dimensions growing by new keys only.
-
-    ``fresh_rich`` are the rebuilt versions of the ``touched`` sirets; pass a
-    materialised copy, since the fact and three dimensions all read it.
-    """
-    fresh = Star.from_versions(fresh_rich)
+def grown_dimensions(stored: StarTables, fresh: Star) -> dict[str, DataFrame]:
+    """Dimensions after a reload: stored rows, and those of new keys in ``fresh``."""
     return {
-        C.FACT: stored.fact.join(touched, "siret", "left_anti").unionByName(fresh.fact),
         C.DIM_COMMUNE: insert_if_absent(stored.dim_commune, fresh.dim_commune, ["code_commune"]),
         C.DIM_ACTIVITE: insert_if_absent(stored.dim_activite, fresh.dim_activite, ["code_ape"]),
         C.DIM_TRANCHE: insert_if_absent(stored.dim_tranche_effectifs, fresh.dim_tranche_effectifs, ["code_tranche"]),
@@ -175,6 +182,33 @@ def updated_star(stored: Star, fresh_rich: DataFrame, touched: DataFrame) -> dic
 
 # ------------------------------------------------------------------- jobs
 
+def active_by_department(fact: DataFrame) -> DataFrame:
+    """Current active versions per department (first two characters of the commune)."""
+    return (
+        fact.where(F.col("is_current") & (F.col("etat") == F.lit("A")))
+        .groupBy(F.substring("code_commune", 1, 2).alias("code_departement"))
+        .agg(F.count(F.lit(1)).alias("nb_actifs"))
+    )
+
+
+def moved_counts(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Active establishments per department once the versions ``before`` of some
+    establishments have given way to those ``after``."""
+    left = active_by_department(before).select("code_departement", (-F.col("nb_actifs")).alias("nb_actifs"))
+    every = counts.unionByName(left).unionByName(active_by_department(after))
+    return every.groupBy("code_departement").agg(F.sum("nb_actifs").alias("nb_actifs")).where("nb_actifs <> 0")
+
+
+def restricted_sirets(updates: DataFrame) -> DataFrame:
+    """Establishments that may no longer be published: the latest delivered row with
+    their siret, whether it can be applied or not, has a status other than ``O``.
+    Of rows delivered at one time a restricted one counts."""
+    restricted = ~F.col("statutDiffusionEtablissement").eqNullSafe(F.lit(C.PUBLISHABLE))
+    rows = updates.where(N.is_valid_siret("siret"))
+    latest = rows.groupBy("siret").agg(F.max(F.struct("dateDernierTraitementEtablissement", restricted.alias("restricted"))).alias("latest"))
+    return latest.where("latest.restricted").select("siret")
+
+
 def apply_history_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact after merging ``period_updates`` into the July release (lazy, no writes)."""
     reg = Register(spark, source_dir)
@@ -236,7 +270,7 @@ WHERE siret IS NULL OR NOT regexp_full_match(siret, '[0-9]{14}') OR dateDebut IS
 
 # The merged fact, written independently: history rows of touched sirets
 # not replaced by a delivery, plus the winning deliveries, versioned per row.
-APPLY_HISTORY_UPDATES_SQL = V.VERSIONS_CTE + """,
+UPDATED_CTE = V.VERSIONS_CTE + """,
 valid_upd AS (
     SELECT * FROM period_updates
     WHERE regexp_full_match(siret, '[0-9]{14}') AND dateDebut IS NOT NULL
@@ -300,12 +334,16 @@ fresh AS (
            LEAD(date_debut) OVER (PARTITION BY siret ORDER BY date_debut) AS valid_to,
            etat, code_ape, code_commune, code_tranche
     FROM m_open
-)
-SELECT siret, valid_from, valid_to, is_current, etat, code_ape, code_commune, code_tranche
-FROM versions WHERE siret NOT IN (SELECT siret FROM touched)
-UNION ALL
-SELECT siret, valid_from, valid_to, valid_to IS NULL AS is_current, etat, code_ape, code_commune, code_tranche
-FROM fresh"""
+),
+updated AS (
+    SELECT siret, valid_from, valid_to, is_current, etat, code_ape, code_commune, code_tranche
+    FROM versions WHERE siret NOT IN (SELECT siret FROM touched)
+    UNION ALL
+    SELECT siret, valid_from, valid_to, valid_to IS NULL AS is_current, etat, code_ape, code_commune, code_tranche
+    FROM fresh
+)"""
+
+APPLY_HISTORY_UPDATES_SQL = UPDATED_CTE + "\nSELECT * FROM updated"
 
 
 # ------------------------------------------------------- delivery profiling

@@ -5,7 +5,8 @@ A warehouse lives under one root folder:
 * ``<root>/staging`` - staged periods, Parquet partitioned by department
   prefix, published as snapshots;
 * ``<root>/star`` - the fact and four dimensions, written into one snapshot
-  and published together only after every quality rule counts zero;
+  and published together only after every quality rule counts zero; reloads and
+  the update stream add batches of changed establishments to it;
 * ``<root>/extract`` - filtered copies of the sources.
 
 Each stage can run on its own and be re-run: nothing is rewritten in place,
@@ -21,8 +22,9 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 from datetime import date
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,22 @@ QUARANTINE_SCHEMA = T.StructType(
 DELIVERED = "delivered_periods"
 CHANGES = "version_changes"
 CHANGES_SCHEMA = T.StructType([*C.FACT_SCHEMA.fields[:2], T.StructField("change", T.StringType()), *C.FACT_SCHEMA.fields[2:]])
+RELOADS = "reload_reports"
+RELOADS_SCHEMA = "release string, delivered long, quarantined long, touched long, added long, removed long, changed long, fact_rows long, violations long"
+ACTIVE_COUNTS = "active_by_department"
+ACTIVE_COUNTS_SCHEMA = "code_departement string, nb_actifs long"
+# What a reload stores of the establishments it touched: their ids and old versions.
+REPLACED = "_replaced_sirets"
+REPLACED_SCHEMA = "siret string"
+BEFORE = "_replaced_versions"
+# Reloads since the fact was written whole.  It is written anew after so many, or
+# when they touched as many establishments as this share of its rows.
+BATCH = "reload_batch"
+MOST_BATCHES = 16
+REWRITE_SHARE = 0.1
+CURRENT_VIEW, ACTIVE_VIEW = "v_etablissement_courant", "v_etablissement_actif"
+ROWS_MARK = "rows="
+BATCH_MARK = "stream="
 DEPT_MARK = "dept="
 SCOPE_MARK = "scope="
 # Folder name Spark gives the partition of NULL values.
@@ -143,9 +161,11 @@ class Warehouse:
         written; a scope department with no new rows ends empty because it
         is dropped from the published department map.
         """
-        codes = parse_scope(scope)
         sid = self.staging.new_snapshot_id()
-        rows = A.with_partition(new_rows).withColumn(C.STAGING_LOAD, F.lit(sid)).select(*[f.name for f in C.STAGING_SCHEMA.fields])
+        return self._stage(sid, A.with_partition(new_rows).withColumn(C.STAGING_LOAD, F.lit(sid)), parse_scope(scope))
+
+    def _stage(self, sid: str, rows: DataFrame, codes: tuple[str, ...]) -> str:
+        rows = rows.select(*[f.name for f in C.STAGING_SCHEMA.fields])
         # Rebalancing on the department gives each task one department's rows,
         # so each partition folder gets few files; adaptive execution splits a
         # heavy department over several tasks and merges small ones, without
@@ -170,14 +190,26 @@ class Warehouse:
         return self.replace_staging_scope(A.enrich_history(stock, history, scope), scope)
 
     # ---------------------------------------------------------------- star
+    # A full build writes the fact whole.  A reload writes only the versions of the
+    # establishments it touched and the list of these; readers take such a batch
+    # instead of what was stored before.  The log row names every table that lies in
+    # an earlier snapshot, as "<table>@<snapshot>", batches oldest first.
+
+    def _places(self, table: str) -> list[str]:
+        """Snapshots that hold parts of a table, oldest first."""
+        return [e.rsplit("@", 1)[1] for e in self.star.current_tables() if e.startswith(f"{table}@")]
+
+    def _marks(self, *names: str) -> list[str]:
+        """Entries of the current log row that start with one of the names."""
+        return [e for e in self.star.current_tables() if ("@" in e or "=" in e) and e.startswith(names)]
+
     def star_tables(self, snapshot_id: str | None = None) -> Q.StarTables | None:
+        """The published star, or the tables of a snapshot that was written whole."""
         sid = snapshot_id or self.star.current()
         if sid is None:
             return None
-        def r(table: str) -> DataFrame:
-            return self.star.read(table, C.STAR_SCHEMAS[table], sid)
-
-        return Q.StarTables(r(C.FACT), r(C.DIM_DATE), r(C.DIM_COMMUNE), r(C.DIM_ACTIVITE), r(C.DIM_TRANCHE))
+        dimensions = [self.star.read(table, C.STAR_SCHEMAS[table], sid) for table in DIM_TABLES]
+        return Q.StarTables(self.star.read(C.FACT, C.FACT_SCHEMA, sid) if snapshot_id else self.fact(), *dimensions)
 
     def scope(self) -> tuple[str, ...]:
         """Departments that the published star covers; empty when it covers all."""
@@ -189,10 +221,29 @@ class Warehouse:
         return [SCOPE_MARK + ",".join(codes)] if codes else []
 
     def fact(self) -> DataFrame | None:
-        return self.star.read(C.FACT, C.FACT_SCHEMA)
+        """The published fact, with the batches of all reloads since it was written whole."""
+        current = self.star.latest()
+        if current is None:
+            return None
+        places = {name: [e.rsplit("@", 1)[1] for e in current["tables"] if e.startswith(f"{name}@")] for name in (C.FACT, BATCH)}
+        whole = self.star.read(C.FACT, C.FACT_SCHEMA, (places[C.FACT] or [current["snapshot_id"]])[0])
+        if not places[BATCH]:
+            return whole
+        read = lambda table, schema: reduce(
+            DataFrame.unionByName, [self.star.read(table, schema, sid).withColumn("batch", F.lit(i)) for i, sid in enumerate(places[BATCH])]
+        )
+        latest = read(REPLACED, REPLACED_SCHEMA).groupBy("siret").agg(F.max("batch").alias("batch"))
+        versions = read(RICH_VERSIONS, C.FACT_SCHEMA).join(latest, ["siret", "batch"], "left_semi")
+        return whole.join(latest, "siret", "left_anti").unionByName(versions.drop("batch"))
+
+    def register_views(self) -> None:
+        """Offer the published star's current and active versions as temporary views."""
+        fact = self.fact()
+        fact.where("is_current").createOrReplaceTempView(CURRENT_VIEW)
+        fact.where("is_current AND etat = 'A'").createOrReplaceTempView(ACTIVE_VIEW)
 
     def _write_star(self, sid: str, tables: dict[str, DataFrame], incremental: bool = False) -> None:
-        """Write the five tables; they are independent jobs, so they run concurrently.
+        """Write star tables; they are independent jobs, so they run concurrently.
 
         A full build's fact comes straight from the materialised versions, so
         it is range-partitioned on siret (files hold siret ranges and row-group
@@ -200,31 +251,29 @@ class Warehouse:
         fact with new versions; range partitioning would evaluate that merge
         a second time to sample it, so it is only rebalanced on siret.
         """
-        fact = conform(tables[C.FACT], C.FACT)
-        fact = fact.hint("rebalance", "siret") if incremental else fact.repartitionByRange("siret")
-        fact = fact.sortWithinPartitions("siret", "valid_from")
-        jobs = [(C.FACT, fact)] + [(name, conform(tables[name], name)) for name in DIM_TABLES]
+        jobs = [(name, conform(df, name)) for name, df in tables.items() if name != C.FACT]
+        if C.FACT in tables:
+            fact = conform(tables[C.FACT], C.FACT)
+            fact = fact.hint("rebalance", "siret") if incremental else fact.repartitionByRange("siret")
+            jobs.insert(0, (C.FACT, fact.sortWithinPartitions("siret", "valid_from")))
         with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
             for done in [pool.submit(self.star.write, sid, name, df) for name, df in jobs]:
                 done.result()
 
-    # Delivered and rejected rows are kept for as long as the star they went
-    # into: its log row lists, as "<table>@<snapshot>", where each reload put them.
-
-    def _kept(self, table: str | None = None) -> list[str]:
-        marks = tuple(f"{t}@" for t in ([table] if table else [DELIVERED, QUARANTINE]))
-        return [e for e in self.star.current_tables() if e.startswith(marks)]
+    # Delivered and rejected rows are kept for as long as the star they went into.
 
     def _kept_rows(self, table: str, schema: T.StructType) -> DataFrame:
-        paths = [self.star.table_path(e.split("@", 1)[1], table) for e in self._kept(table)]
+        paths = [self.star.table_path(sid, table) for sid in self._places(table)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _gate_and_publish(self, sid: str, kept: list[str] | None = None) -> tuple[bool, list[tuple[str, int, bool]]]:
-        gate = [(r["rule"], r["violations"], r["passed"]) for r in Q.quality_gate(self.star_tables(sid)).collect()]
-        ok = all(p for _, _, p in gate)
+    def _check(self, star: Q.StarTables) -> list[tuple[str, int, bool]]:
+        return [(r["rule"], r["violations"], r["passed"]) for r in Q.quality_gate(star).collect()]
+
+    def _publish_if_sound(self, sid: str, gate: list[tuple[str, int, bool]], marks: list[str]) -> bool:
+        ok = all(passed for _, _, passed in gate)
         if ok:
-            self.star.publish(sid, [*C.STAR_TABLES, *(kept or [])])
-        return ok, gate
+            self.star.publish(sid, [*C.STAR_TABLES, *marks])
+        return ok
 
     def _versions_into(self, sid: str, staged: DataFrame, run_date: date) -> DataFrame:
         """Version staged rows once into the snapshot's working table and read them back."""
@@ -255,7 +304,8 @@ class Warehouse:
         self._write_star(sid, tables)
         seconds["versioning"] = time.perf_counter() - clock
         clock = time.perf_counter()
-        ok, gate = self._gate_and_publish(sid, self._scope_entry(parse_scope(scope)))
+        gate = self._check(self.star_tables(sid))
+        ok = self._publish_if_sound(sid, gate, self._scope_entry(parse_scope(scope)))
         seconds["quality_gate"] = time.perf_counter() - clock
         seconds["total"] = sum(seconds.values())
         return BuildReport(
@@ -298,27 +348,41 @@ class Warehouse:
                 C.DIM_TRANCHE: insert_if_absent(old.dim_tranche_effectifs, new[C.DIM_TRANCHE], ["code_tranche"]),
             }
         self._write_star(sid, new, incremental=old is not None)
-        ok, gate = self._gate_and_publish(sid, [*self._kept(), *self._scope_entry(covered)])
+        gate = self._check(self.star_tables(sid))
+        ok = self._publish_if_sound(sid, gate, [*self._marks(DELIVERED, QUARANTINE, RELOADS, BATCH_MARK), *self._scope_entry(covered)])
         return BuildReport(sid, ok, gate, staged_rows=staged.count(), fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
     def publish_star(self, tables: dict[str, DataFrame]) -> BuildReport:
         """Write and gate an externally computed star (fact and four dimensions)."""
         sid = self.star.new_snapshot_id()
         self._write_star(sid, tables, incremental=True)
-        ok, gate = self._gate_and_publish(sid)
+        gate = self._check(self.star_tables(sid))
+        ok = self._publish_if_sound(sid, gate, [])
         return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
 
+    # ------------------------------------------------------------- reloads
     def apply_updates(
-        self, stock: DataFrame, history: DataFrame, updates: DataFrame, run_date: date = C.UPDATES_RUN_DATE, scope: Scope = None
+        self,
+        stock: DataFrame,
+        history: DataFrame,
+        updates: DataFrame,
+        run_date: date = C.UPDATES_RUN_DATE,
+        scope: Scope = None,
+        release: str = "",
+        batch: str | None = None,
     ) -> BuildReport:
         """Monthly reload into the current star.
 
         Malformed delivered rows are set aside with their reason; every touched
         siret gets the versions of its history and of all rows delivered since
-        the build, so the order of reloads does not matter; dimensions grow by new keys only; dim_date is extended to
-        the new run date.  The new star is gated and published as a whole.
-        Deliveries for departments outside ``scope`` are ignored; by default
-        it is what the star covers.
+        the build, so the order of reloads does not matter; dimensions grow by new
+        keys only; dim_date is extended to the new run date.  Only what concerns
+        touched sirets is written and checked, and published if no rule is broken.
+
+        A star of some departments (``scope``, by default what it covers) holds the
+        establishments that are there at present: those that moved in come with all
+        their versions, those that moved out leave with theirs.  ``release`` names the
+        reload in ``reload_reports``; ``batch`` is the place of a stream, kept in the log.
         """
         from chronostar.plans import updates as U
         from chronostar.plans.releases import version_changes
@@ -327,23 +391,80 @@ class Warehouse:
         old = self.star_tables()
         if old is None:
             raise RuntimeError("no published star to update; build the warehouse first")
-        covered = self.scope()
-        scope = parse_scope(scope) or covered
         sid = self.star.new_snapshot_id()
-        self.star.write(sid, QUARANTINE, U.update_quarantine(updates, run_date))
-        stored = Star(rich=old.fact, fact=old.fact, dim_commune=old.dim_commune, dim_activite=old.dim_activite, dim_tranche_effectifs=old.dim_tranche_effectifs)
-        self.star.write(sid, DELIVERED, U.applicable_deliveries(updates, scope))
-        touched = U.touched_sirets(updates, scope)
-        delivered = self._kept_rows(DELIVERED, C.UPDATES_SCHEMA).unionByName(self.star.read(DELIVERED, C.UPDATES_SCHEMA, sid))
-        self.star.write(sid, RICH_VERSIONS, U.updated_rich_versions(stock, history, matching(delivered, touched, ["siret"]), run_date, scope))
-        fresh = self.star.read(RICH_VERSIONS, snapshot_id=sid)
-        tables = U.updated_star(stored, fresh, touched)
-        tables[C.DIM_DATE] = insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])
-        self._write_star(sid, tables, incremental=True)
-        # Only touched establishments can differ.
-        self.star.write(sid, CHANGES, version_changes(matching(old.fact, touched, ["siret"]), V.to_fact(fresh)))
-        ok, gate = self._gate_and_publish(sid, [*self._kept(), *(f"{t}@{sid}" for t in (DELIVERED, QUARANTINE, CHANGES)), *self._scope_entry(covered)])
-        return BuildReport(sid, ok, gate, fact_rows=self.star.read(C.FACT, snapshot_id=sid).count())
+
+        def written(table: str, df: DataFrame) -> DataFrame:
+            self.star.write(sid, table, df)
+            return self.star.read(table, df.schema, sid)
+
+        written(QUARANTINE, U.update_quarantine(updates, run_date))
+        delivered = self._kept_rows(DELIVERED, C.UPDATES_SCHEMA).unionByName(written(DELIVERED, U.applicable_deliveries(updates)))
+        touched = written(REPLACED, U.touched_sirets(updates))
+        rich = U.updated_rich_versions(stock, history, matching(delivered, touched, ["siret"]), run_date, parse_scope(scope) or self.scope())
+        fresh = Star.from_versions(written(RICH_VERSIONS, rich))
+        before = written(BEFORE, matching(old.fact, touched, ["siret"]))
+        dimensions = U.grown_dimensions(old, fresh) | {C.DIM_DATE: insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])}
+        self._write_star(sid, dimensions)
+        changes = written(CHANGES, version_changes(before, fresh.fact))
+        written(ACTIVE_COUNTS, U.moved_counts(self.active_counts(), before, fresh.fact))
+        gate = self._check(Q.StarTables(fresh.fact, *(self.star.read(name, C.STAR_SCHEMAS[name], sid) for name in DIM_TABLES)))
+
+        known = self._marks(ROWS_MARK)
+        rows = (int(known[0][len(ROWS_MARK):]) if known else old.fact.count()) + fresh.fact.count() - before.count()
+        counts = updates.agg(F.count("*").alias("delivered"), F.count_if(U.quarantine_reason(run_date).isin(U.BAD_SIRET_REASON, U.NULL_START_REASON)).alias("quarantined")).first()
+        changed = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+        report = (release, *counts, touched.count(), *(changed.get(c, 0) for c in ("added", "removed", "changed")), rows, sum(n for _, n, _ in gate))
+        written(RELOADS, self.spark.createDataFrame([report], RELOADS_SCHEMA))
+
+        whole = self._marks(f"{C.FACT}@") or [f"{C.FACT}@{self.star.current()}"]
+        streams = [m for m in self._marks(BATCH_MARK) if batch is None or m.partition("@")[2] != batch.partition("@")[2]]
+        lasting = [*whole, *self._marks(BATCH, DELIVERED, QUARANTINE, RELOADS, SCOPE_MARK), *streams, f"{ROWS_MARK}{rows}"]
+        new = [f"{table}@{sid}" for table in (BATCH, DELIVERED, QUARANTINE, RELOADS, CHANGES, ACTIVE_COUNTS)]
+        ok = self._publish_if_sound(sid, gate, [*lasting, *new, *([BATCH_MARK + batch] if batch else [])])
+        if ok:
+            paths = [self.star.table_path(place, REPLACED) for place in self._places(BATCH)]
+            if len(paths) > MOST_BATCHES or self.spark.read.schema(REPLACED_SCHEMA).parquet(*paths).count() > rows * REWRITE_SHARE:
+                self.rewrite_fact()
+        return BuildReport(sid, ok, gate, fact_rows=rows)
+
+    def rewrite_fact(self) -> str:
+        """Write the fact whole, with the batches of all reloads merged in, so that
+        reading it needs no merge; its rows stay the same."""
+        star = self.star_tables()
+        sid = self.star.new_snapshot_id()
+        self._write_star(sid, {name: star.table(name) for name in C.STAR_TABLES}, incremental=True)
+        self.star.publish(sid, [*C.STAR_TABLES, *self._marks(DELIVERED, QUARANTINE, RELOADS, CHANGES, ACTIVE_COUNTS, SCOPE_MARK, BATCH_MARK, ROWS_MARK)])
+        return sid
+
+    def withdraw(self, establishments: DataFrame) -> list[str]:
+        """Erase every row of the given establishments (``siret``) from all stored tables.
+
+        The tables are written anew without them.  Earlier copies are removed as far
+        as this run wrote them; the folders of the others are returned, to be removed by
+        an operator.  Repeating it changes nothing.
+        """
+        work = self.star.new_snapshot_id()
+        self.star.write(work, REPLACED, establishments.select("siret").distinct())
+        gone = self.star.read(REPLACED, REPLACED_SCHEMA, work)
+        without = lambda df: df.join(gone, "siret", "left_anti")
+        star = self.star_tables()
+        if star is not None:
+            sid = self.star.new_snapshot_id()
+            tables = {name: star.table(name) for name in DIM_TABLES} | {C.FACT: without(star.fact)}
+            self._write_star(sid, tables, incremental=True)
+            kept = [(DELIVERED, C.UPDATES_SCHEMA), (QUARANTINE, QUARANTINE_SCHEMA), (CHANGES, CHANGES_SCHEMA), (RELOADS, RELOADS_SCHEMA)]
+            for table, schema in kept:
+                rows = self._kept_rows(table, schema)
+                self.star.write(sid, table, rows if table == RELOADS else without(rows))
+            self.star.publish(sid, [*C.STAR_TABLES, *(f"{table}@{sid}" for table, _ in kept), *self._marks(SCOPE_MARK, BATCH_MARK)])
+        if self.staging.current() is not None:
+            self._stage(self.staging.new_snapshot_id(), without(self.staged()), ())
+        if self.extract.current() is not None:
+            sid = self.extract.new_snapshot_id()
+            for table in ("stock", "history"):
+                self.extract.write(sid, table, without(self.extract.read(table)))
+            self.extract.publish(sid, ["stock", "history"])
+        return [folder for store in (self.star, self.staging, self.extract) for folder in store.erase_superseded()]
 
     def quarantine(self) -> DataFrame:
         """Delivered rows set aside by all reloads since the build."""
@@ -353,11 +474,23 @@ class Warehouse:
         """Versions that the latest reload added, changed or removed."""
         return self._kept_rows(CHANGES, CHANGES_SCHEMA)
 
+    def reload_reports(self) -> DataFrame:
+        """What each reload since the build delivered, set aside, touched and changed."""
+        return self._kept_rows(RELOADS, RELOADS_SCHEMA)
+
+    def active_counts(self) -> DataFrame:
+        """Active establishments per department, kept up to date by reloads."""
+        from chronostar.plans.updates import active_by_department
+
+        return self._kept_rows(ACTIVE_COUNTS, ACTIVE_COUNTS_SCHEMA) if self._places(ACTIVE_COUNTS) else active_by_department(self.fact())
+
     # ------------------------------------------------------------- counts
     def load_counters(self) -> DataFrame:
         """Staged rows and fact rows currently published; a missing table counts 0."""
         staged = self.staged().agg(F.count(F.lit(1)).alias("staged_rows"))
-        fact = self.star.read_or_empty(C.FACT, C.FACT_SCHEMA).agg(F.count(F.lit(1)).alias("fact_rows"))
+        fact = self.fact()
+        fact = self.spark.createDataFrame([], C.FACT_SCHEMA) if fact is None else fact
+        fact = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
         return side_by_side(staged, fact)
 
     # ------------------------------------------------------------ extracts
@@ -378,7 +511,7 @@ class Warehouse:
 def export_warehouse(wh: Warehouse, folder: str) -> dict[str, str]:
     """Export staging and the five star tables, each to its own new folder below
     ``folder``; returns where each table went."""
-    tables = {STAGING: wh.staged().select(*C.STAGING_COLUMNS)} | {name: wh.star.read(name, C.STAR_SCHEMAS[name]) for name in C.STAR_TABLES}
+    tables = {STAGING: wh.staged().select(*C.STAGING_COLUMNS)} | {name: wh.star_tables().table(name) for name in C.STAR_TABLES}
     paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
     for name, df in tables.items():
         export_table_parquet(df, paths[name])

@@ -14,9 +14,10 @@ same plan reads loses data, and a reader can see a half-written folder.  A
 Several tables written into one snapshot are published together by the
 one log row.  A store has one writer at a time (one build, reload or stream
 per warehouse); readers are unrestricted.  An interrupted run leaves an unpublished snapshot folder that
-no reader ever resolves; the next run simply writes a new one.  The store
-deletes nothing: unpublished or superseded snapshots can be removed by an
-operator's retention job.
+no reader ever resolves; the next run simply writes a new one.  Superseded
+snapshots stay until an operator's retention job removes them.  Only when rows
+have to be erased does the store remove snapshots itself, and only those that it
+wrote in the same run; it lists the others.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -58,6 +59,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: set[str] = set()
 
     # ------------------------------------------------------------ layout
     @property
@@ -76,6 +78,7 @@ class SnapshotStore:
     def write(self, snapshot_id: str, table: str, df: DataFrame, partition_by: tuple[str, ...] = (), **options: str) -> str:
         """Write ``df`` as ``table`` of an unpublished snapshot; fails if it exists."""
         path = self.table_path(snapshot_id, table)
+        self.written.add(snapshot_id)
         writer = df.write.mode("errorifexists")
         for key, value in options.items():
             writer = writer.option(key, value)
@@ -89,11 +92,33 @@ class SnapshotStore:
         row = [(snapshot_id, time.time_ns(), list(tables))]
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def erase_superseded(self) -> list[str]:
+        """Remove the snapshots that the current one no longer needs, as far as this
+        object wrote them; returns the folders of all others, for an operator to remove.
+
+        Whoever still reads a removed snapshot gets an error.
+        """
+        current = self.latest()
+        if current is None:
+            return []
+        needed = {current["snapshot_id"], *(e.rsplit("@", 1)[1] for e in current["tables"] if "@" in e)}
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshots")
+        system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        left = []
+        for status in system.listStatus(folder):
+            snapshot_id = status.getPath().getName()
+            if snapshot_id in self.written and snapshot_id not in needed:
+                system.delete(status.getPath(), True)
+            elif snapshot_id not in needed:
+                left.append(f"{self.root}/snapshots/{snapshot_id}")
+        return sorted(left)
+
     # ------------------------------------------------------------- reads
     def log(self) -> DataFrame | None:
         return _read_if_present(self.spark, self.log_path, _LOG_SCHEMA)
 
-    def _latest(self):
+    def latest(self) -> Row | None:
+        """The log row of the latest publication: ``snapshot_id`` and ``tables``."""
         log = self.log()
         if log is None:
             return None
@@ -102,12 +127,12 @@ class SnapshotStore:
 
     def current(self) -> str | None:
         """Id of the latest published snapshot, or ``None`` before the first publication."""
-        row = self._latest()
+        row = self.latest()
         return row["snapshot_id"] if row else None
 
     def current_tables(self) -> list[str]:
         """Tables (and marks) published with the latest snapshot."""
-        row = self._latest()
+        row = self.latest()
         return list(row["tables"]) if row else []
 
     def read(self, table: str, schema: T.StructType | None = None, snapshot_id: str | None = None) -> DataFrame | None:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("etab_stock", "etab_history", "period_updates", "activity_probes")
+TABLES = ("etab_stock", "etab_history", "period_updates", "activity_probes", "relocation_updates")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

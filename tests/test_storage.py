@@ -227,8 +227,6 @@ def test_scoped_reload_keeps_the_warehouse_in_its_scope(spark, sf_small):
     wh = Warehouse(spark, scratch_path(spark, "t-scoped-reload"))
     assert wh.build(reg.stock, reg.history, "69").published
     assert wh.apply_updates(reg.stock, reg.history, reg.updates, scope="69").published
-    communes = {r.code_commune[:2] for r in wh.fact().select("code_commune").distinct().collect()}
-    assert communes <= {"69"}
     expected = U.apply_history_updates(V.scd2_versions(reg.stock, reg.history, "69"), reg.stock, reg.history, reg.updates, scope="69")
     assert sorted(map(tuple, wh.fact().collect())) == sorted(map(tuple, expected.collect()))
 

@@ -43,34 +43,34 @@ def test_stream_with_batches_repeats_and_a_restart_equals_the_reload(spark, sf_s
     feed = os.path.join(work, "feed")
     checkpoint = os.path.join(work, "checkpoint")
 
-    stream = UpdateStream(spark, reg.stock, reg.history, wh, os.path.join(work, "store"))
+    stream = UpdateStream(spark, reg.stock, reg.history, wh)
     _move_files(parts[:2], feed)
     stream.start(feed, checkpoint, files_per_batch=1).awaitTermination()
     first_batches = stream.last_batch()
     assert first_batches >= 1
 
     # a restarted job (new object, same checkpoint) resumes after the last batch
-    restarted = UpdateStream(spark, reg.stock, reg.history, wh, os.path.join(work, "store"))
+    restarted = UpdateStream(spark, reg.stock, reg.history, wh)
     _move_files(parts[2:], feed)
     restarted.start(feed, checkpoint, files_per_batch=1).awaitTermination()
     assert restarted.last_batch() > first_batches
 
     expected = U.apply_history_updates(V.scd2_versions(reg.stock, reg.history), reg.stock, reg.history, reg.updates)
-    assert sorted(spark_rows(restarted.fact())[1]) == sorted(spark_rows(expected)[1])
+    assert sorted(spark_rows(wh.fact())[1]) == sorted(spark_rows(expected)[1])
     n_bad = U.update_quarantine(reg.updates).count() + U.update_quarantine(spark.read.schema(C.UPDATES_SCHEMA).parquet(parts[-1])).count()
-    assert restarted.quarantine().count() == n_bad
+    assert wh.quarantine().count() == n_bad
 
 
 def test_replayed_batch_is_applied_once(spark, sf_small):
     reg = Register(spark, sf_small)
     wh = jobs.built_warehouse(spark, sf_small)
-    stream = UpdateStream(spark, reg.stock, reg.history, wh, scratch_path(spark, "t-replay"))
+    stream = UpdateStream(spark, reg.stock, reg.history, wh)
     stream.apply_batch(reg.updates, 0)
-    once = sorted(spark_rows(stream.fact())[1])
-    quarantined = stream.quarantine().count()
+    once = sorted(spark_rows(wh.fact())[1])
+    quarantined = wh.quarantine().count()
     stream.apply_batch(reg.updates, 0)
-    assert sorted(spark_rows(stream.fact())[1]) == once
-    assert stream.quarantine().count() == quarantined
+    assert sorted(spark_rows(wh.fact())[1]) == once
+    assert wh.quarantine().count() == quarantined
 
 
 def test_command_line_stream_applies_a_folder_once(spark, sf_small):
