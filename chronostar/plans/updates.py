@@ -75,9 +75,10 @@ def present_in_scope(deliveries: DataFrame, scope: Scope) -> DataFrame:
     return latest.where(in_scope("codeCommuneEtablissement", scope)).select("siret")
 
 
-def _delivered_periods(deliveries: DataFrame) -> DataFrame:
-    """One normalised delivered period per (siret, start), latest delivery first."""
-    rows = deliveries.select(
+def normalized_deliveries(deliveries: DataFrame, *others: str) -> DataFrame:
+    """Delivered rows in the versioning shape, with ``others`` of their columns."""
+    return deliveries.select(
+        *others,
         "siret",
         F.col("dateDebut").alias("date_debut"),
         N.etat("etatAdministratifEtablissement").alias("etat"),
@@ -92,7 +93,11 @@ def _delivered_periods(deliveries: DataFrame) -> DataFrame:
         F.col("dateDernierTraitementEtablissement").alias("delivered_at"),
         F.struct("statutDiffusionEtablissement", "codeCommuneEtablissement", "trancheEffectifsEtablissement").alias("as_delivered"),
     )
-    return scd2.one_row_per(rows, ("siret", "date_debut"), ("delivered_at", "etat", "code_ape", "as_delivered")).drop("as_delivered")
+
+
+def winning_deliveries(rows: DataFrame, *keys: str) -> DataFrame:
+    """One delivered period per siret and start (and ``keys``): the latest delivery."""
+    return scd2.one_row_per(rows, (*keys, "siret", "date_debut"), ("delivered_at", "etat", "code_ape", "as_delivered")).drop("as_delivered", "delivered_at")
 
 
 def touched_sirets(updates: DataFrame) -> DataFrame:
@@ -106,12 +111,12 @@ def merged_periods(
     deliveries = applicable_deliveries(updates)
     if parse_scope(scope):
         deliveries = matching(deliveries, present_in_scope(deliveries, scope), ["siret"])
-    delivered = _delivered_periods(deliveries)
+    delivered = winning_deliveries(normalized_deliveries(deliveries))
     touched = deliveries.select("siret").distinct()
     hist = V.normalized_history(matching(history, touched, ["siret"]), run_date)
     hist = hist.join(delivered.select("siret", "date_debut"), ["siret", "date_debut"], "left_anti")
     hist = V.one_period_per_start(hist).join(V.stock_attributes(stock), "siret", "inner")
-    fresh = delivered.where(F.col("publishable") & N.start_in_bounds("date_debut", run_date)).drop("publishable", "delivered_at")
+    fresh = delivered.where(F.col("publishable") & N.start_in_bounds("date_debut", run_date)).drop("publishable")
     return hist.unionByName(fresh)
 
 

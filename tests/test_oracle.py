@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
-from chronostar.plans import acquire, analyses, jobs, profiling, updates, versioning
+from chronostar.plans import acquire, analyses, extracts, jobs, profiling, updates, versioning
 from chronostar.streaming import updates_stream
 
 
@@ -26,7 +26,7 @@ def _pairs(module):
 
 
 LAZY = _pairs(analyses) + _pairs(acquire) + _pairs(versioning) + _pairs(profiling) + _pairs(updates)
-WRITING = _pairs(jobs) + _pairs(updates_stream)
+WRITING = _pairs(extracts) + _pairs(jobs) + _pairs(updates_stream)
 
 
 @pytest.mark.parametrize("module,name", LAZY)
