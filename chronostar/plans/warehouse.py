@@ -509,12 +509,18 @@ class Warehouse:
 
 
 def export_warehouse(wh: Warehouse, folder: str) -> dict[str, str]:
-    """Export staging and the five star tables, each to its own new folder below
-    ``folder``; returns where each table went."""
+    """Export staging and the five star tables; returns the folder of each.
+
+    A later export to the same ``folder`` goes beside the earlier one and takes its
+    place: ``SnapshotStore(spark, folder)`` reads the latest complete one.
+    """
+    exports = SnapshotStore(wh.spark, folder)
+    export = exports.new_snapshot_id()
     tables = {STAGING: wh.staged().select(*C.STAGING_COLUMNS)} | {name: wh.star_tables().table(name) for name in C.STAR_TABLES}
-    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+    paths = {name: exports.table_path(export, name) for name in tables}
     for name, df in tables.items():
         export_table_parquet(df, paths[name])
+    exports.publish(export, list(tables))
     return paths
 
 

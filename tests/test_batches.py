@@ -150,3 +150,17 @@ def test_withdrawn_establishments_leave_no_trace(spark, sources):
     later = W.Warehouse(spark, wh.root)
     left = later.withdraw(restricted_sirets(feed))
     assert left and all(os.path.isdir(folder) for folder in left)
+
+
+def test_a_second_export_takes_the_place_of_the_first(spark, sources):
+    wh = W.Warehouse(spark, scratch_path(spark, "t-export"))
+    wh.build(*sources, "69")
+    folder = scratch_path(spark, "t-exported")
+    first = W.export_warehouse(wh, folder)
+    wh.build(*sources)
+    second = W.export_warehouse(wh, folder)
+    assert spark.read.parquet(first[C.FACT]).count() == 4 and spark.read.parquet(second[C.FACT]).count() == 5
+    assert W.SnapshotStore(spark, folder).read(C.FACT).columns[:2] == ["siret", "validFrom"]
+    assert W.SnapshotStore(spark, folder).read(C.FACT).count() == 5
+    wh.register_views()
+    assert spark.table(W.CURRENT_VIEW).count() == spark.table(W.ACTIVE_VIEW).count() == 5
