@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chronostar import contract as C
 from chronostar.functions import normalize as N
 from chronostar.operators import scd2
+from chronostar.plans import updates as U
 from chronostar.plans import versioning as V
 from chronostar.session import scratch_path
 from chronostar.sources.register import RELOCATIONS, Register, read_updates, table_path
@@ -117,8 +118,37 @@ def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.withColumn("row", F.coalesce("new", "old")).select(*C.FACT_KEY, "change", "row.*")
 
 
+def release_balance(fact: DataFrame, fresh: DataFrame, touched: DataFrame) -> DataFrame:
+    """Per department, active establishments before and after a reload and every reason
+    for the difference, each change counted once.
+
+    ``fact`` is from before; ``touched`` names the establishments of the reload and
+    ``fresh`` holds their versions after it, so that nothing else is versioned again.
+    """
+    now = lambda versions, name: versions.where("is_current").select("siret", F.struct((F.col("etat") == F.lit("A")).alias("active"), F.substring("code_commune", 1, 2).alias("place")).alias(name))
+    both = now(fact, "old").join(touched.select("siret", F.lit(True).alias("touched")), "siret", "left").join(now(fresh, "new"), "siret", "full")
+    old, new = F.col("old"), F.col("new")
+    both = both.select("old", F.when(F.col("touched") | old.isNull(), new).otherwise(old).alias("new")).where("old.active or new.active")
+    moved = old["place"] != new["place"]
+    left = F.when(new.isNull(), "withdrawn").when(~new["active"], "closed").when(moved, "moved_out")
+    came = F.when(old.isNull(), "added").when(~old["active"], "reopened").when(moved, "moved_in")
+    entry = lambda side, total, why: F.when(side["active"], F.struct(side["place"].alias("code_departement"), F.lit(total).alias("total"), why.alias("why")))
+    entries = both.select(F.explode(F.array_compact(F.array(entry(old, "active_before", left), entry(new, "active_after", came)))).alias("entry")).select("entry.*")
+    total = lambda name: F.count_if(F.col("total") == name).alias(name)
+    reasons = [F.count_if(F.col("why") == name).alias(name) for name in ("added", "reopened", "moved_in", "moved_out", "closed", "withdrawn")]
+    return entries.groupBy("code_departement").agg(total("active_before"), *reasons, total("active_after"))
+
+
 # ---------------------------------------------------------------------- jobs
 
+def release_balance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each department's active establishments moved from July to after two monthly reloads."""
+    reg = Register(spark, source_dir)
+    delivered = reg.updates.unionByName(read_updates(spark, reg.path(RELOCATIONS)))
+    fresh = V.to_fact(U.updated_rich_versions(reg.stock, reg.history, delivered))
+    return release_balance(V.scd2_versions(reg.stock, reg.history), fresh, U.touched_sirets(delivered))
+
+
 def commune_band_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commune and headcount band of each establishment over successive releases."""
     reg = Register(spark, source_dir)
@@ -133,3 +163,20 @@ def recode_retired_activities_job(spark: SparkSession, source_dir: str) -> DataF
     successors = activity_successors(periods)
     successors.write.parquet(path)
     return recoded_versions(periods, spark.read.schema(successors.schema).parquet(path))
+
+
+# ---------------------------------------------- expected results as DuckDB SQL
+
+RELEASE_BALANCE_SQL = U.UPDATED_CTE.replace("FROM period_updates", "FROM (SELECT * FROM period_updates UNION ALL SELECT * FROM relocation_updates)") + """,
+o AS (SELECT siret, etat, LEFT(code_commune, 2) AS d FROM versions WHERE is_current),
+n AS (SELECT siret, etat, LEFT(code_commune, 2) AS d FROM updated WHERE is_current),
+lost AS (SELECT o.d, COUNT(*) AS active_before, COUNT(*) FILTER (n.etat = 'A' AND o.d <> n.d) AS moved_out,
+                COUNT(*) FILTER (n.etat = 'F') AS closed, COUNT(*) FILTER (n.siret IS NULL) AS withdrawn
+         FROM o LEFT JOIN n USING (siret) WHERE o.etat = 'A' GROUP BY ALL),
+won AS (SELECT n.d, COUNT(*) AS active_after, COUNT(*) FILTER (o.siret IS NULL) AS added,
+               COUNT(*) FILTER (o.etat = 'F') AS reopened, COUNT(*) FILTER (o.etat = 'A' AND o.d <> n.d) AS moved_in
+        FROM n LEFT JOIN o USING (siret) WHERE n.etat = 'A' GROUP BY ALL)
+SELECT d AS code_departement, COALESCE(active_before, 0) AS active_before, COALESCE(added, 0) AS added, COALESCE(reopened, 0) AS reopened,
+       COALESCE(moved_in, 0) AS moved_in, COALESCE(moved_out, 0) AS moved_out, COALESCE(closed, 0) AS closed,
+       COALESCE(withdrawn, 0) AS withdrawn, COALESCE(active_after, 0) AS active_after
+FROM lost FULL JOIN won USING (d)"""

@@ -9,9 +9,9 @@ write a warehouse are checked on the small scale.
 from __future__ import annotations
 
 import pytest
-from compare import assert_same
+from compare import assert_same, duckdb_rows, spark_rows
 
-from chronostar.plans import acquire, analyses, extracts, jobs, profiling, updates, versioning
+from chronostar.plans import acquire, analyses, extracts, jobs, legal_units, profiling, releases, turnover, updates, versioning
 from chronostar.streaming import updates_stream
 
 
@@ -25,7 +25,7 @@ def _pairs(module):
     return out
 
 
-LAZY = _pairs(analyses) + _pairs(acquire) + _pairs(versioning) + _pairs(profiling) + _pairs(updates)
+LAZY = _pairs(analyses) + _pairs(acquire) + _pairs(versioning) + _pairs(profiling) + _pairs(updates) + _pairs(releases) + _pairs(legal_units)
 WRITING = _pairs(extracts) + _pairs(jobs) + _pairs(updates_stream)
 
 
@@ -65,6 +65,18 @@ def test_approximate_distinct_sirets_within_five_percent(spark, sf_mid):
         assert abs(r["approx_sirets"] - r["exact"]) <= 0.05 * r["exact"], r
 
 
+def test_turnover_from_summaries_is_near_the_exact_one(spark, sf_mid, monkeypatch):
+    exact = {row[:3]: row[3:] for row in duckdb_rows(sf_mid, turnover.EXACT_TURNOVER_SQL)[1]}
+    for entries in (turnover.LOG_ENTRIES, 7):
+        monkeypatch.setattr(turnover, "LOG_ENTRIES", entries)
+        found = {row[:3]: row[3:] for row in spark_rows(turnover.turnover_between_years_job(spark, sf_mid))[1]}
+        if entries == 7:  # small sketches, so that departments outgrow them
+            assert found.keys() == exact.keys() and found != exact
+            assert all(abs(a - b) <= 0.4 * sum(exact[key]) for key in exact for a, b in zip(found[key], exact[key]))
+        else:
+            assert found == exact
+
+
 def test_version_duration_quartiles_hold_their_rank_bound(spark, sf_mid):
     """Each approximate quartile is a real duration whose rank is within 1/accuracy of the target."""
     from collections import defaultdict
