@@ -2,6 +2,7 @@
 
     python -m chronostar build SOURCE_DIR WAREHOUSE [--scope 69 | --scope ARA | --scope 01,69] [--run-date 2026-07-01]
     python -m chronostar reload SOURCE_DIR WAREHOUSE [--scope 69] [--run-date 2026-10-31]
+    python -m chronostar revert SOURCE_DIR WAREHOUSE SINCE UNTIL [--run-date 2026-10-31]
     python -m chronostar acquire SOURCE_DIR WAREHOUSE [--scope 69]
     python -m chronostar version WAREHOUSE [--scope 69] [--run-date 2026-07-01]
     python -m chronostar ask WAREHOUSE QUESTION [--to OUTPUT]
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import argparse
 import json
-from datetime import date
+from datetime import date, datetime, timezone
 
 from chronostar import contract as C
 
@@ -31,6 +32,10 @@ def _scope(text: str | None):
     return parts[0] if len(parts) == 1 else parts
 
 
+def _moment(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+
 def main(argv: list[str] | None = None, spark=None) -> dict:
     parser = argparse.ArgumentParser(prog="chronostar")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,6 +49,12 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     r.add_argument("warehouse")
     r.add_argument("--run-date", type=date.fromisoformat, default=C.UPDATES_RUN_DATE)
     r.add_argument("--scope", default=None, help="departments to take deliveries for; by default those the star covers")
+    w = sub.add_parser("revert", help="take what was delivered in an interval back out of the published star")
+    w.add_argument("source_dir")
+    w.add_argument("warehouse")
+    w.add_argument("since", type=_moment, help="such as 2026-08-10 or 2026-08-10T06:00, in UTC")
+    w.add_argument("until", type=_moment, help="first moment after the interval")
+    w.add_argument("--run-date", type=date.fromisoformat, default=C.UPDATES_RUN_DATE)
     a = sub.add_parser("acquire", help="stage the publishable periods of a scope, in place of what it had")
     a.add_argument("source_dir")
     a.add_argument("warehouse")
@@ -90,6 +101,10 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
         reg = Register(spark, args.source_dir)
         rep = wh.apply_updates(reg.stock, reg.history, reg.updates, args.run_date, _scope(args.scope))
         out = {"published": rep.published, "snapshot": rep.snapshot_id, "fact_rows": rep.fact_rows, "gate": rep.gate}
+    elif args.command == "revert":
+        reg = Register(spark, args.source_dir)
+        rep = wh.revert_deliveries(reg.stock, reg.history, args.since, args.until, args.run_date)
+        out = {"published": rep.published, "snapshot": rep.snapshot_id, "fact_rows": rep.fact_rows, "gate": rep.gate}
     elif args.command == "acquire":
         reg = Register(spark, args.source_dir)
         wh.acquire(reg.stock, reg.history, _scope(args.scope))

@@ -9,7 +9,7 @@ parameters with the documented defaults.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +137,18 @@ def withdraw_restricted_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.fact()
 
 
+def revert_deliveries_job(
+    spark: SparkSession, source_dir: str, since: datetime = datetime(2026, 8, 10, tzinfo=timezone.utc), until: datetime = datetime(2026, 8, 17, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Fact of the updated warehouse once a faulty week of deliveries is taken back out."""
+    reg = Register(spark, source_dir)
+    wh = monthly_reloads(spark, source_dir, releases=(UPDATES,))
+    report = wh.revert_deliveries(reg.stock, reg.history, since, until)
+    if not report.published:
+        raise RuntimeError(f"quality gate failed: {report.gate}")
+    return wh.fact()
+
+
 def extend_scope_job(spark: SparkSession, source_dir: str, first: str = "69", region: str = "ARA") -> DataFrame:
     """Fact of one department's warehouse grown to its region, department by department."""
     reg = Register(spark, source_dir)
@@ -339,6 +351,12 @@ SELECT * FROM updated WHERE siret NOT IN (
         FROM period_updates WHERE regexp_full_match(siret, '[0-9]{14}'))
     WHERE rk = 1 AND status IS DISTINCT FROM 'O')"""
 
+REVERT_DELIVERIES_SQL = UPDATED_CTE.replace(
+    "FROM period_updates",
+    """FROM (SELECT * FROM period_updates WHERE dateDernierTraitementEtablissement < TIMESTAMP '2026-08-10'
+          OR dateDernierTraitementEtablissement >= TIMESTAMP '2026-08-17')""",
+) + "\nSELECT * FROM updated"
+
 EXTEND_SCOPE_SQL = BUILD_WAREHOUSE_SQL
 
 VERSION_STAGING_SQL = V.SCD2_VERSIONS_SQL

@@ -22,7 +22,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from urllib.parse import unquote
 
@@ -385,40 +385,85 @@ class Warehouse:
         reload in ``reload_reports``; ``batch`` is the place of a stream, kept in the log.
         """
         from chronostar.plans import updates as U
-        from chronostar.plans.releases import version_changes
-        from chronostar.plans.star import Star
 
-        old = self.star_tables()
-        if old is None:
+        sid = self._snapshot_of_changes()
+        self._written(sid, QUARANTINE, U.update_quarantine(updates, run_date))
+        delivered = self._kept_rows(DELIVERED, C.UPDATES_SCHEMA).unionByName(self._written(sid, DELIVERED, U.applicable_deliveries(updates)))
+        touched = self._written(sid, REPLACED, U.touched_sirets(updates))
+        rich = U.updated_rich_versions(stock, history, matching(delivered, touched, ["siret"]), run_date, parse_scope(scope) or self.scope())
+        counts = updates.agg(F.count("*").alias("delivered"), F.count_if(U.quarantine_reason(run_date).isin(U.BAD_SIRET_REASON, U.NULL_START_REASON)).alias("quarantined")).first()
+        return self._publish_changes(sid, touched, rich, run_date, (release, *counts), (DELIVERED, QUARANTINE), batch)
+
+    def revert_deliveries(
+        self,
+        stock: DataFrame,
+        history: DataFrame,
+        since: datetime,
+        until: datetime,
+        run_date: date = C.UPDATES_RUN_DATE,
+        built_on: date = C.RELEASE_DATE,
+    ) -> BuildReport:
+        """Take what was delivered from ``since`` to before ``until`` back out of the star.
+
+        The rows leave the stored deliveries and the quarantine, and the establishments
+        they had touched get the versions of their history and of all other deliveries;
+        those without any other have the versions of the build on ``built_on`` again.
+        Reverting twice changes nothing more, and the rows can be delivered anew.
+        """
+        from chronostar.plans import updates as U
+
+        sid = self._snapshot_of_changes()
+        faulty = lambda column: F.coalesce((F.col(column) >= F.lit(since)) & (F.col(column) < F.lit(until)), F.lit(False))
+        at = "dateDernierTraitementEtablissement"
+        every, aside = self._kept_rows(DELIVERED, C.UPDATES_SCHEMA), self._kept_rows(QUARANTINE, QUARANTINE_SCHEMA)
+        touched = self._written(sid, REPLACED, every.where(faulty(at)).select("siret").distinct())
+        self._written(sid, QUARANTINE, aside.where(~faulty("delivered_at")))
+        others = matching(self._written(sid, DELIVERED, every.where(~faulty(at))), touched, ["siret"])
+        untouched = matching(history, not_in(touched, others, ["siret"]), ["siret"])
+        rich = U.updated_rich_versions(stock, history, others, run_date, self.scope()).unionByName(V.rich_versions(stock, untouched, self.scope(), built_on))
+        return self._publish_changes(sid, touched, rich, run_date, (f"without {since:%Y-%m-%d %H:%M} to {until:%Y-%m-%d %H:%M}", 0, 0), ())
+
+    def _written(self, sid: str, table: str, df: DataFrame) -> DataFrame:
+        """A table of an unpublished snapshot, written and read back."""
+        self.star.write(sid, table, df)
+        return self.star.read(table, df.schema, sid)
+
+    def _snapshot_of_changes(self) -> str:
+        if self.star.current() is None:
             raise RuntimeError("no published star to update; build the warehouse first")
-        sid = self.star.new_snapshot_id()
+        return self.star.new_snapshot_id()
 
-        def written(table: str, df: DataFrame) -> DataFrame:
-            self.star.write(sid, table, df)
-            return self.star.read(table, df.schema, sid)
+    def _publish_changes(
+        self, sid: str, touched: DataFrame, rich: DataFrame, run_date: date, counts: tuple[str, int, int], growing: tuple[str, ...], batch: str | None = None
+    ) -> BuildReport:
+        """Give the touched establishments the versions in ``rich``, with what changed by
+        it, and publish that if no rule is broken.
 
-        written(QUARANTINE, U.update_quarantine(updates, run_date))
-        delivered = self._kept_rows(DELIVERED, C.UPDATES_SCHEMA).unionByName(written(DELIVERED, U.applicable_deliveries(updates)))
-        touched = written(REPLACED, U.touched_sirets(updates))
-        rich = U.updated_rich_versions(stock, history, matching(delivered, touched, ["siret"]), run_date, parse_scope(scope) or self.scope())
-        fresh = Star.from_versions(written(RICH_VERSIONS, rich))
-        before = written(BEFORE, matching(old.fact, touched, ["siret"]))
+        ``counts`` opens the line in ``reload_reports``; the tables in ``growing`` keep
+        their earlier parts, of other deliveries and quarantine only this snapshot counts.
+        """
+        from chronostar.plans import updates as U
+        from chronostar.plans.releases import version_changes
+        from chronostar.plans.star import Star
+
+        old = self.star_tables()
+        fresh = Star.from_versions(self._written(sid, RICH_VERSIONS, rich))
+        before = self._written(sid, BEFORE, matching(old.fact, touched, ["siret"]))
         dimensions = U.grown_dimensions(old, fresh) | {C.DIM_DATE: insert_if_absent(old.dim_date, V.dim_date(self.spark, run_date), ["date_id"])}
         self._write_star(sid, dimensions)
-        changes = written(CHANGES, version_changes(before, fresh.fact))
-        written(ACTIVE_COUNTS, U.moved_counts(self.active_counts(), before, fresh.fact))
+        changes = self._written(sid, CHANGES, version_changes(before, fresh.fact))
+        self._written(sid, ACTIVE_COUNTS, U.moved_counts(self.active_counts(), before, fresh.fact))
         gate = self._check(Q.StarTables(fresh.fact, *(self.star.read(name, C.STAR_SCHEMAS[name], sid) for name in DIM_TABLES)))
 
         known = self._marks(ROWS_MARK)
         rows = (int(known[0][len(ROWS_MARK):]) if known else old.fact.count()) + fresh.fact.count() - before.count()
-        counts = updates.agg(F.count("*").alias("delivered"), F.count_if(U.quarantine_reason(run_date).isin(U.BAD_SIRET_REASON, U.NULL_START_REASON)).alias("quarantined")).first()
         changed = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
-        report = (release, *counts, touched.count(), *(changed.get(c, 0) for c in ("added", "removed", "changed")), rows, sum(n for _, n, _ in gate))
-        written(RELOADS, self.spark.createDataFrame([report], RELOADS_SCHEMA))
+        report = (*counts, touched.count(), *(changed.get(c, 0) for c in ("added", "removed", "changed")), rows, sum(n for _, n, _ in gate))
+        self._written(sid, RELOADS, self.spark.createDataFrame([report], RELOADS_SCHEMA))
 
         whole = self._marks(f"{C.FACT}@") or [f"{C.FACT}@{self.star.current()}"]
         streams = [m for m in self._marks(BATCH_MARK) if batch is None or m.partition("@")[2] != batch.partition("@")[2]]
-        lasting = [*whole, *self._marks(BATCH, DELIVERED, QUARANTINE, RELOADS, SCOPE_MARK), *streams, f"{ROWS_MARK}{rows}"]
+        lasting = [*whole, *self._marks(BATCH, *growing, RELOADS, SCOPE_MARK), *streams, f"{ROWS_MARK}{rows}"]
         new = [f"{table}@{sid}" for table in (BATCH, DELIVERED, QUARANTINE, RELOADS, CHANGES, ACTIVE_COUNTS)]
         ok = self._publish_if_sound(sid, gate, [*lasting, *new, *([BATCH_MARK + batch] if batch else [])])
         if ok:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from builders import history_rows, period, stock_rows
 
@@ -107,6 +107,32 @@ def test_a_second_reload_keeps_what_the_first_delivered(spark):
     assert wh.quarantine().count() == 0
 
 
+def test_a_faulty_delivery_is_taken_back(spark):
+    stock, periods = _base(spark)
+    history = history_rows(spark, periods)
+    wh = Warehouse(spark, scratch_path(spark, "t-revert"))
+    wh.build(stock, history)
+    start, new = date(2026, 8, 1), "20000000009999"
+    # The second row replaces the first; the third and fourth are their establishments' only ones.
+    good = _delivered(spark, SIRETS[0], start, "20.20Z", (8, 5))
+    faulty = _delivered(spark, SIRETS[0], start, "30.30Z", (8, 12)).union(_delivered(spark, SIRETS[1], start, "30.30Z", (8, 12)))
+    faulty = faulty.union(_delivered(spark, new, start, "30.30Z", (8, 16))).union(_delivered(spark, "1", start, "30.30Z", (8, 12)))
+    later = _delivered(spark, SIRETS[0], date(2026, 9, 1), "40.40Z", (8, 17))
+    codes = lambda siret: [r.code_ape for r in wh.fact().where(f"siret = '{siret}'").orderBy("valid_from").collect()]
+    week = datetime(2026, 8, 10, tzinfo=timezone.utc), datetime(2026, 8, 17, tzinfo=timezone.utc)
+    for delivery in (good, faulty, later):
+        assert wh.apply_updates(stock, history, delivery, date(2026, 10, 1)).published
+    full = sorted(map(tuple, wh.fact().collect()))
+    assert codes(SIRETS[0]) == ["10.10Z", "30.30Z", "40.40Z"] and codes(new) == ["30.30Z"] and wh.quarantine().count() == 1
+    for _ in range(2):
+        assert wh.revert_deliveries(stock, history, *week, date(2026, 10, 1)).published
+        assert codes(SIRETS[0]) == ["10.10Z", "20.20Z", "40.40Z"]
+        assert codes(SIRETS[1]) == ["10.10Z"] and codes(new) == []
+        assert wh.quarantine().count() == 0 and _counters(wh) == (22, 20, 20)
+    assert wh.apply_updates(stock, history, faulty, date(2026, 10, 1)).published
+    assert sorted(map(tuple, wh.fact().collect())) == full
+
+
 def test_a_reload_stays_in_the_departments_the_star_covers(spark):
     stock = stock_rows(spark, [{"siret": SIRETS[0]}, {"siret": SIRETS[1], "codeCommuneEtablissement": "01004"}])
     history = history_rows(spark, [period(s, date(2015, 1, 1), "A", "10.10Z") for s in SIRETS[:2]])
