@@ -1,11 +1,12 @@
 """Exact top-k search by inner product over sorted lists, without random access.
 
 Every dimension is a list of candidates sorted by value.  Lists are read from
-the end that a query's sign prefers.  At any depth a candidate's score is at
-most what was read of it plus, for each list it has not shown up in, the value
-last read there.  Reading stops when no candidate outside a small rest can
-reach the k-th best score known; only the rest is scored in full.  The bounds
-of many queries at one depth are two matrix products over the cut lists.
+the end that a query's sign prefers.  At any depth a candidate's score lies between
+two bounds: what was read of it plus, for each list it has not shown up in, the
+value last read there (at most) or the list's far end (at least).  Reading stops when
+few candidates have an upper bound that reaches the k-th best lower one; no other can
+qualify, and only these are scored in full.  The bounds of many queries at one depth
+are matrix products over the cut lists.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ CANDIDATE_BLOCK = 16_384
 QUERY_BLOCK = 4_096
 STRIP = 256
 # Shares of the lists that are read before bounds are taken again.
-DEPTHS = (0.5, 0.7, 0.9)
+DEPTHS = (0.7, 0.9)
 
 
 def best_scores(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,32 +33,36 @@ def best_scores(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query
     largest = float(np.abs(vectors).max(initial=1)) * float(np.abs(queries).max(initial=1)) * vectors.shape[1]
     exact = np.float32 if largest < 1 << 24 else np.float64
     lists = np.sort(vectors, axis=0)
-    cuts = []
-    for depth in DEPTHS:
+
+    def cut(depth: float) -> tuple[np.ndarray, np.ndarray]:
+        """What each candidate adds per list at most and at least: first for queries that
+        read the lists from the top, then for those that read them from the bottom."""
         last = min(int(len(ids) * depth), len(ids) - 1)
-        cuts.append((np.maximum(vectors, lists[len(ids) - 1 - last]).astype(exact).T, np.minimum(vectors, lists[last]).astype(exact).T))
+        top, bottom = lists[len(ids) - 1 - last], lists[last]
+        most = np.hstack([np.maximum(vectors, top), np.minimum(vectors, bottom)])
+        least = np.hstack([np.where(vectors >= top, vectors, lists[0]), np.where(vectors <= bottom, vectors, lists[-1])])
+        return most.astype(exact).T, least.astype(exact).T
+
     out: list[tuple[int, np.ndarray, np.ndarray]] = []
-    for a in range(0, len(queries), STRIP):
-        open_queries = np.arange(a, min(a + STRIP, len(queries)))
-        for step, (high, low) in enumerate(cuts):
-            strip = queries[open_queries].astype(exact)
-            most = np.maximum(strip, 0) @ high + np.minimum(strip, 0) @ low
-            unsure = []
-            for bound, q in zip(most, open_queries):
-                bound[ids == query_ids[q]] = -np.inf
-                known = np.argpartition(bound, -k)[-k:] if len(ids) > k else np.arange(len(ids))
-                known = known[bound[known] > -np.inf]
-                least = (vectors[known] @ queries[q]).min() if len(known) == k else -np.inf
-                rest = np.flatnonzero((bound >= least) & (bound > -np.inf))
-                if len(rest) > max(len(ids) // 8, 4 * k) and step < len(cuts) - 1:
+    waiting = np.arange(len(queries) if len(ids) else 0)
+    for depth in DEPTHS:
+        most, least = cut(depth)
+        unsure = []
+        for a in range(0, len(waiting), STRIP):
+            strip = waiting[a : a + STRIP]
+            signed = np.hstack([np.maximum(queries[strip], 0), np.minimum(queries[strip], 0)]).astype(exact)
+            for q, above, below in zip(strip, signed @ most, signed @ least):
+                other = ids != query_ids[q]
+                below[~other] = -np.inf
+                reached = np.partition(below, -k)[-k] if len(ids) > k else -np.inf
+                rest = np.flatnonzero((above >= reached) & other)
+                if len(rest) > max(len(ids) // 8, 4 * k) and depth < DEPTHS[-1]:
                     unsure.append(q)
                     continue
                 scores = vectors[rest] @ queries[q]
-                top = np.argsort(-scores, kind="stable")[:k]
-                out.append((q, order[rest[top]], scores[top]))
-            open_queries = np.array(unsure, np.int64)
-            if not unsure:
-                break
+                best = np.argsort(-scores, kind="stable")[:k]
+                out.append((q, order[rest[best]], scores[best]))
+        waiting = np.array(unsure, np.int64)
     if not out:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.repeat([q for q, _, _ in out], [len(s) for _, _, s in out]), np.concatenate([c for _, c, _ in out]), np.concatenate([s for _, _, s in out])

@@ -85,7 +85,9 @@ def test_repeats_equal_a_dictionary_of_all_strings(spark, monkeypatch, crowd):
         assert sum(s.length for s in found[i].spans) == gone.sum()
 
 
-def test_near_documents_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_documents.BLOCK, 4])
+def test_near_documents_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_documents, "BLOCK", block)
     rng = random.Random(5)
     base = [" ".join(f"w{rng.randrange(500)}" for _ in range(80)) for _ in range(8)]
     rows = [None, "", " ", "one two", "one two"] + [" ".join(w if rng.random() > 0.012 else "new" for w in rng.choice(base).split()) for _ in range(80)]
@@ -119,7 +121,10 @@ def test_near_vectors_equal_all_pairs(spark, vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(100, 105))
 
 
-def test_top_scores_equal_all_products(spark, vectors):
+@pytest.mark.parametrize("block", [top_scores.CANDIDATE_BLOCK, 20])
+def test_top_scores_equal_all_products(spark, vectors, monkeypatch, block):
+    monkeypatch.setattr(top_scores, "CANDIDATE_BLOCK", block)
+    monkeypatch.setattr(top_scores, "QUERY_BLOCK", block // 5)
     able = [(i, np.floor(64 * np.array(v)).astype(int)) for i, v, _ in vectors if v and None not in v and np.isfinite(v).all()]
     found = top_scores.top_scores(spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int"), F.col("id") % 20 == 0, 7).collect()
     want = [(i, n, j, -s) for i, v in able if i % 20 == 0 for n, (s, j) in enumerate(sorted((-int(v @ w), j) for j, w in able if j != i)[:7], 1)]
