@@ -37,23 +37,31 @@ FOURS = "[0-9]{4}(?:[ -][0-9]{4}){3}"
 # one of three that stand beside them; in 4, 6 and 4 or 5 digits; and without gaps.
 CARDS = FOURS + "(?:(?:[ -][0-9]{4}){1,3}" + END + "(?![ -][0-9]{4}" + END + ")|[ -][0-9]{3}" + END + r")?(?![\w-])|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}(?![\w-])|[0-9]{13,19}(?![\w-])"
 
+MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+
 # What each kind of value looks like in a text, tried in this order.  IBANs of other
 # countries and cards with other gaps are taken as far as they go.
 PATTERNS = {
-    "email": r"[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"[\w\p{L}.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?:AKIA[0-9A-Z]{16}|(?:[Tt]oken|TOKEN|[Pp]assword|PASSWORD|[Ss]ecret|SECRET|[Aa]pi_key|API_KEY)\s{0,2}[=:]\s{0,2}\"?[\w+/-]{8,})(?!\w)",
     "iban": IBANS + r"|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "date": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\w-])",
+    "date": r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}|(?:" + MONTHS + r") [1-3]?[0-9], [0-9]{4})(?![\w-])",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?\w)",
-    "phone": r"(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w)|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,5}(?!\w)|[0-9]{3}-[0-9]{2,3}-[0-9]{4}(?![\w-]))",
+    "address6": r"(?=[A-Fa-f:]{0,38}[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "phone": r"(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w)|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,5}(?!\w)|\+[0-9]{1,3}[ .-][0-9](?:[ .-]?[0-9]{2,4}){3,4}(?!\w)|[0-9]{3}-[0-9]{2,3}-[0-9]{4}(?![\w-])"
+    + r"|0[1-9](?:[ .-]?[0-9]{2}){4}(?![\w-]|[ .][0-9]{2}(?![0-9]))|[2-9][0-9]{2}(?: [0-9]{3} |\.[0-9]{3}\.)[0-9]{4}(?![\w-]|[ .][0-9]))",
     "card": CARDS + "|(?!(?:[0-9]{1,18}+[ -]){1,12}(?:" + CARDS + "))[0-9](?:[ -]?[0-9]){12,18}" + END,
 }
 # A value starts where no word goes on; one that starts otherwise than an address
 # of mail starts with one of few characters.
-ANY = r"(?<![\w.%+-])(?:" + PATTERNS["email"] + r"|(?=[0-9+(A-Zaps-t])(?:" + "|".join(p for k, p in PATTERNS.items() if k != "email") + "))"
+ANY = r"(?<![\w\p{L}.%+-])(?:" + PATTERNS["email"] + r"|(?=[0-9+(A-Za-fps-t])(?:" + "|".join(p for k, p in PATTERNS.items() if k != "email") + "))"
 # A text without any of these characters holds no value.
 HINT = "[0-9@=:]"
-DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
+DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "dd/MM/yyyy", ",": "MMMM d, yyyy"}
+# Steps in which a date with the month first finds one that can't be read with the day first.
+WALK = 48
+# What a phone number keeps: the country, or the kind of line of a national number in pairs.
+DIALLED_FIRST = r"^(?:\+[0-9]{1,3}(?=[ .(-])|0[1-9](?=(?:[ .-]?[0-9]{2}){4}$))"
 
 
 def let(value: Column, use) -> Column:
@@ -97,10 +105,14 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(places, F.lit(0), lambda total, x: total + F.when(x > 9, x - 9).otherwise(x))
 
 
-def refilled(shape: Column, digits: Column) -> Column:
-    """Write digits over the digits of a text that has separators."""
-    before = lambda chars, i: F.size(F.filter(F.slice(chars, 1, i + 1), lambda c: c.between("0", "9")))
-    return let(F.split(shape, ""), lambda chars: F.array_join(F.transform(chars, lambda c, i: F.when(c.between("0", "9"), digits.substr(before(chars, i), F.lit(1))).otherwise(c)), ""))
+def is_digit(c: Column) -> Column:
+    return c.between("0", "9")
+
+
+def refilled(shape: Column, digits: Column, written=is_digit) -> Column:
+    """Write digits, or what else counts as ``written``, over those of a text that has separators."""
+    before = lambda chars, i: F.size(F.filter(F.slice(chars, 1, i + 1), written))
+    return let(F.split(shape, ""), lambda chars: F.array_join(F.transform(chars, lambda c, i: F.when(written(c), digits.substr(before(chars, i), F.lit(1))).otherwise(c)), ""))
 
 
 def card(value: Column, key: str) -> Column:
@@ -131,25 +143,30 @@ def iban(value: Column, key: str) -> Column:
         country, account = plain.substr(1, 2), plain.substr(F.lit(5), F.length(plain))
         valid = iban_rest(F.concat(account, country, plain.substr(3, 2))) == 1
         new = let(permuted_text(account, key, "iban"), lambda other: F.concat(country, F.lpad((98 - iban_rest(F.concat(other, country, F.lit("00")))).cast("string"), 2, "0"), other))
-        return F.when(valid, new).otherwise(value)
+        return F.when(valid, refilled(value, new, lambda c: c != " ")).otherwise(value)
 
     return let(F.regexp_replace(value, " ", ""), change)
 
 
 def date(value: Column, key: str) -> Column:
-    """Another real date in the same notation; impossible and far dates stay."""
+    """Another real date in the same notation; impossible and far dates stay.
+
+    A date with the month first counts as such where it can't have the day first.  It is
+    permuted until that holds of the new date too, so no two dates get the same text.
+    """
     sides = F.array(F.lit(DATE_SIDE), F.lit(DATE_SIDE)).cast("array<bigint>")
     first = F.lit(FIRST_DAY).cast("date")
+    other = lambda day: let(permuted(F.array((day / DATE_SIDE).cast("long"), (day % DATE_SIDE).cast("long")), sides, key, "date"), lambda new: (new[0] * DATE_SIDE + new[1]).cast("int"))
+    later = lambda day: F.date_add(first, day)
+    walked = lambda day: F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), other(day), lambda at, _: F.when(F.dayofmonth(later(at)) <= 12, other(at)).otherwise(at))
 
-    def written(pattern: str) -> Column:
-        new_day = lambda new: F.date_format(F.date_add(first, (new[0] * DATE_SIDE + new[1]).cast("int")), pattern)
-        change = lambda day: let(permuted(F.array((day / DATE_SIDE).cast("long"), (day % DATE_SIDE).cast("long")), sides, key, "date"), new_day)
+    def written(pattern: str, change=other, otherwise: Column = value) -> Column:
         day = F.date_diff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
-        return let(day, lambda day: F.when(day.between(0, DATE_SIDE**2 - 1), change(day)).otherwise(value))
+        return let(day, lambda day: F.when(day.between(0, DATE_SIDE**2 - 1), F.date_format(later(change(day)), pattern)).when(day.isNull(), otherwise).otherwise(value))
 
     out = value
     for sign, pattern in DATE_FORMATS.items():
-        out = F.when(value.contains(sign), written(pattern)).otherwise(out)
+        out = F.when(value.contains(sign), written(pattern, otherwise=written("MM/dd/yyyy", walked) if sign == "/" else value)).otherwise(out)
     return out
 
 
@@ -160,6 +177,15 @@ def address(value: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda x: x < 256), new).otherwise(value)
 
 
+def address6(value: Column, key: str) -> Column:
+    """Another network address in hexadecimal groups of the same lengths."""
+    digits = F.regexp_replace(F.lower(value), ":", "")
+    numbers = F.transform(F.split(digits, ""), lambda c: F.conv(c, 16, 10).cast("long"))
+    new = let(permuted(numbers, F.transform(numbers, lambda _: F.lit(16).cast("long")), key, "address6"), lambda x: F.array_join(F.transform(x, lambda n: F.lower(F.hex(n))), ""))
+    text = let(new, lambda other: refilled(value, other, lambda c: c != ":"))
+    return F.when(value.rlike("[A-F]"), F.upper(text)).otherwise(text)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that a pattern has found."""
     named = r"^(?:AKIA|\w+\s*[=:]\s*\"?)"
@@ -168,10 +194,11 @@ def pseudonym(value: Column, key: str) -> Column:
     top = F.substring_index(host, ".", -1)
     mail = F.concat(permuted_text(F.substring_index(value, "@", 1), key, "name"), F.lit("@"), permuted_text(host.substr(F.lit(1), F.length(host) - F.length(top) - 1), key, "host"), F.lit("."), top)
     secret = F.concat(F.regexp_extract(value, named, 0), permuted_text(F.regexp_replace(value, named, ""), key, "secret"))
-    phone = let(F.regexp_replace(F.regexp_replace(value, r"^\+[0-9]{1,3}(?=[ .(-])", ""), "[^0-9]", ""), lambda digits: F.concat(F.regexp_extract(value, r"^(?:\+[0-9]{1,3}(?=[ .(-]))?", 0), refilled(F.regexp_replace(value, r"^\+[0-9]{1,3}(?=[ .(-])", ""), permuted_text(digits, key, "phone"))))
+    rest = F.regexp_replace(value, DIALLED_FIRST, "")
+    phone = let(permuted_text(F.regexp_replace(rest, "[^0-9]", ""), key, "phone"), lambda digits: F.concat(F.regexp_extract(value, DIALLED_FIRST, 0), refilled(rest, digits)))
     return (
         F.when(value.contains("@"), mail).when(whole("secret"), secret).when(whole("iban"), iban(value, key)).when(whole("date"), date(value, key))
-        .when(whole("address"), address(value, key)).when(whole("phone"), phone).otherwise(card(value, key))
+        .when(whole("address"), address(value, key)).when(whole("address6"), address6(value, key)).when(whole("phone"), phone).otherwise(card(value, key))
     )
 
 

@@ -150,12 +150,34 @@ def test_cards_and_accounts_beside_other_words(spark):
     out = [r[0] for r in texts(spark, [before + rest for _, before, rest in rows]).orderBy("doc_id").select(pseudonyms.pseudonymize(F.col("text"), "key")).collect()]
     new = {}
     for (value, before, rest), text in zip(rows, out):
-        size = len(value.replace(" ", "")) if value[0] in "EN" else len(value)
+        size = len(value)
         got = text[len(before) : len(before) + size]
         assert text.startswith(before) and got != value and new.setdefault(value, got) == got, (before + rest, text)
         end = text[len(before) + size :]
         assert (end == rest[len(value) :]) == (rest[len(value) :].count(".") + rest.count("2020-") == 0), (before + rest, text)
     assert new[card].replace(" ", "") == new[card.replace(" ", "")]
+    assert new[norway].replace(" ", "") == new[norway.replace(" ", "")] and [len(part) for part in new[spain].split(" ")] == [4] * 6
+
+
+def test_other_notations_of_personal_values(spark):
+    # Made-up values, and plain numbers and code that look a little like them.
+    values = ["+33 6 12 34 56 78", "06 12 34 56 78", "0612345678", "555 123 4567", "555.123.4567", "josé@ex.com", "12/27/1980", "March 3, 1980", "2001:db8::1", "FE80:0:0:0:12:ab:9:1"]
+    plain = ["12 345 678", "1 555 123 456", "12:30:45", "std::vector abc::def", "3, 1980", "13/27/1980", "06 12 34", "March 33, 1980", "0.12345678", "10 000 0000"]
+    out = [r[0] for r in texts(spark, [f"see {v}, then" for v in values + plain]).orderBy("doc_id").select(pseudonyms.pseudonymize(F.col("text"), "key")).collect()]
+    shape = lambda text: "".join("0" if c.isalnum() else c for c in text)
+    for value, text in zip(values, out):
+        assert text.startswith("see ") and text.endswith(", then") and value not in text, text
+        assert value.startswith("March") or shape(text[4:-6]) == shape(value), text
+    assert out[0].startswith("see +33 ") and out[1].startswith("see 06 ") and out[1].replace(" ", "")[3:13] == out[2][4:14]
+    assert out[len(values) :] == [f"see {v}, then" for v in plain]
+
+
+def test_no_two_dates_share_a_pseudonym(spark):
+    days = spark.range(0, 72_900, 9).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    both = days.select(F.date_format("day", "dd/MM/yyyy").alias("text")).union(days.where("day(day) > 12").select(F.date_format("day", "MM/dd/yyyy")))
+    found = both.select("text", pseudonyms.pseudonymize(F.col("text"), "key").alias("new")).collect()
+    assert len({r.new for r in found}) == len(found) and sum(r.new == r.text for r in found) < 5
+    assert all((int(r.text[3:5]) > 12) == (int(r.new[3:5]) > 12) for r in found)
 
 
 def test_chat_windows_give_back_all_turns(spark):
