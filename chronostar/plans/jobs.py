@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chronostar import contract as C
 from chronostar.functions.scope import Scope, parse_scope
 from chronostar.operators.merge import replace_by_key
+from chronostar.operators.scd2 import valid_on
 from chronostar.plans import analyses as A
 from chronostar.plans import checks as Q
 from chronostar.plans import profiling as P
@@ -177,22 +178,26 @@ def territory_report(star: Q.StarTables, days: tuple[date, ...] = (C.SNAPSHOT_PA
 
     Counts establishments active on each day, active ones per sector, commune name
     and headcount band, and creations and closures per year.
+
+    Each version names the items it counts for, so the fact is read once for all
+    questions on state and once for all on dynamics; labels are joined to the counts.
     """
-    active = A.active_versions(star.fact)
-    n = F.count(F.lit(1)).alias("n")
-    sectors = active.groupBy("code_ape").agg(n)
-    communes = active.groupBy("code_commune").agg(n).join(star.dim_commune, "code_commune").groupBy("libelle_commune").agg(F.sum("n"))
-    bands = active.groupBy("code_tranche").agg(n).join(star.dim_tranche_effectifs, "code_tranche").groupBy("libelle").agg(F.sum("n"))
-    answers = [
-        *(("active_on", A.active_count_at(star.fact, day).select(F.lit(day.isoformat()), "n")) for day in days),
-        ("sector", sectors),
-        ("commune", communes),
-        ("band", bands),
-        ("creations", A.creations_per_year(star.fact)),
-        ("closures", A.closures_per_year(star.fact)),
-    ]
-    rows = [df.toDF("item", "n").select(F.lit(question).alias("question"), F.col("item").cast("string").alias("item"), F.col("n").cast("long").alias("n")) for question, df in answers]
-    return reduce(DataFrame.unionByName, rows)
+    item = lambda question, value: F.struct(F.lit(question).alias("question"), value.cast("string").alias("item"))
+    listed = lambda items: F.explode(F.array_compact(F.array(*(F.when(condition, item(question, value)) for question, condition, value in items))))
+    active, now = F.col("etat") == F.lit("A"), F.col("is_current")
+    codes = (("sector", "code_ape"), ("commune", "code_commune"), ("band", "code_tranche"))
+    on_days = [("active_on", active & valid_on(day), F.lit(day.isoformat())) for day in days]
+    state = star.fact.select(listed([*on_days, *((question, active & now, F.col(code)) for question, code in codes)]).alias("at"))
+    years = range(C.FIRST_REPORT_YEAR, C.LAST_REPORT_YEAR + 1)
+    events = A.version_events(star.fact).where(F.col("annee").between(years[0], years[-1]))
+    dynamics = events.select(listed([("creations", F.col("is_creation"), F.col("annee")), ("closures", F.col("is_closure"), F.col("annee"))]).alias("at"))
+    asked = [("active_on", day.isoformat()) for day in days] + [(question, str(year)) for question in ("creations", "closures") for year in years]
+    none = star.fact.sparkSession.createDataFrame(asked, "question string, item string").withColumn("n", F.lit(0))
+    counts = state.union(dynamics).select("at.*", F.lit(1).alias("n")).union(none).groupBy("question", "item").agg(F.sum("n").alias("n"))
+    labels = star.dim_commune.select(F.lit("commune").alias("question"), F.col("code_commune").alias("item"), F.col("libelle_commune").alias("label"))
+    labels = labels.union(star.dim_tranche_effectifs.select(F.lit("band"), "code_tranche", "libelle"))
+    named = counts.join(labels, ["question", "item"], "left").select("question", F.coalesce("label", "item").alias("item"), "n")
+    return named.groupBy("question", "item").agg(F.sum("n").alias("n"))
 
 
 def territory_report_job(spark: SparkSession, source_dir: str, scope: Scope = "69") -> DataFrame:

@@ -30,6 +30,12 @@ def test_stages_and_questions(spark):
     assert ask("active-count")[0] == {"nb_actifs": 1}
     assert ask("top-sectors") == [{"code_ape": "20.20Z", "nomenclature": "NAFRev2", "nb_etablissements": 1}]
     assert ask("top-communes") == [{"libelle_commune": "BOURG", "nb_etablissements": 1}]
+    report = {(r["question"], r["item"]): r["n"] for r in ask("territory-report")}
+    years = {(question, str(year)): 0 for question in ("creations", "closures") for year in range(2015, 2027)}
+    assert report == years | {
+        ("active_on", "2020-01-01"): 1, ("active_on", "2026-07-01"): 1, ("sector", "20.20Z"): 1, ("commune", "BOURG"): 1,
+        ("band", "non renseigné"): 1, ("creations", "2016"): 1, ("creations", "2017"): 1, ("closures", "2018"): 1,
+    }
     with pytest.raises(SystemExit, match="questions are: territory-report"):
         ask("unknown")
     versions = main(["timeline", root, FIRST], spark=spark)["answer"]
