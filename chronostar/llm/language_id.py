@@ -148,13 +148,12 @@ class ByteTagger:
         return out
 
 
-def labelled_sample(docs: DataFrame, documents: int, id_column: str, text_column: str, language_column: str, last: bool = False) -> DataFrame:
+def labelled_sample(docs: DataFrame, documents: int, id_column: str, text_column: str, language_column: str) -> DataFrame:
     """``language``, ``text`` and ``code`` of about so many documents of each language,
-    or of all that it has: the first or the last by a hash of id and text."""
+    or of all that it has: the first by a hash of id and text."""
     labelled = docs.select(F.col(language_column).alias("language"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("code")).where("text is not null and language is not null")
     counts = labelled.groupBy("language").agg(F.approx_count_distinct("code").alias("n"))
-    place = F.pmod("code", F.greatest("n", F.lit(1)))
-    chosen = place >= F.col("n") - documents if last else place < documents
+    chosen = F.pmod("code", F.greatest("n", F.lit(1))) < documents
     return labelled.join(F.broadcast(counts), "language").where(chosen).drop("n").dropDuplicates(["code"])
 
 
@@ -187,16 +186,18 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     return tagger
 
 
-def least_known_score(docs: DataFrame, tagger: ByteTagger, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", sample_documents: int = 500) -> float:
+def least_known_score(docs: DataFrame, tagger: ByteTagger, text_column: str = "text", language_column: str = "lang") -> float:
     """A score that clean texts of every learned language reach and others do not.
 
     It is a third of what 99 in 100 documents reach in the language that scores
-    lowest, which leaves room for numbers, names and quotes.  The documents are
-    others than those trained on, as far as a language has enough.
+    lowest, which leaves room for numbers, names and quotes.  Every labelled document
+    counts; scores are compared by ten-thousandths, so that a language has few of them
+    however many documents it has.
     """
-    sample = labelled_sample(docs, sample_documents, id_column, text_column, language_column, last=True)
-    found = identify(sample.select(F.struct("language").alias("of"), "text"), tagger, "of").where("lang_pred = of.language")
-    scores = found.groupBy("of.language").agg(F.percentile("score", F.lit(0.01)).alias("score")).agg(F.min("score")).first()
+    labelled = docs.select(F.struct(F.col(language_column).alias("language")).alias("of"), F.col(text_column).alias("text")).where("text is not null and of.language is not null")
+    found = identify(labelled, tagger, "of").where("lang_pred = of.language")
+    counts = found.groupBy("of.language", F.round("score", 4).alias("score")).agg(F.count("*").alias("n"))
+    scores = counts.groupBy("language").agg(F.percentile("score", F.lit(0.01), F.col("n")).alias("score")).agg(F.min("score")).first()
     return (scores[0] or 0.0) / 3
 
 

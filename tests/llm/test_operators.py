@@ -236,6 +236,19 @@ def test_texts_in_no_learned_language_go(spark):
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 303
 
 
+def test_every_labelled_document_counts_for_the_least_score(spark):
+    words = {"xa": ["kato", "miru", "soka", "tani"], "yb": ["brzl", "gnth", "plox", "drff"]}
+    rng = random.Random(10)
+    # Made-up texts: each has its own share of letters in no order.
+    noise = lambda: "".join(rng.choices("aikmnorstubdfghlpxz", k=rng.randint(2, 9)))
+    rows = [(i, " ".join(noise() if rng.random() < i % 50 / 60 else rng.choice(words[lang]) for _ in range(12)), lang) for i in range(3000) for lang in ["xa" if i % 3 else "yb"]]
+    docs = spark.createDataFrame([*rows, (-1, None, "xa"), (-2, "kato", None)], "doc_id long, text string, lang string")
+    tagger = language_id.train(docs.where("doc_id < 200"))
+    found = {r.doc_id: r for r in language_id.identify(docs, tagger).collect()}
+    lowest = min(np.percentile([found[i].score for i, _, lang in rows if lang == x and found[i].lang_pred == x], 1) for x in words)
+    assert abs(language_id.least_known_score(docs, tagger) - lowest / 3) < 1e-4
+
+
 def test_one_document_of_each_group_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(1, a), (1, a), (2, a + " end"), (3, b), (3, b), (4, c), (4, a), (5, c + " end"), (None, b), (None, "alone here")]
