@@ -84,3 +84,14 @@ def test_activity_on_a_date_agrees_with_the_covering_version(spark, rows, probes
         assert len(covering) <= 1
         expected = (covering[0][5], covering[0][4]) if covering else (None, None)
         assert got[i] == expected, (s, d)
+
+
+def test_rows_that_cannot_match_are_dropped_before_a_join(spark):
+    from chronostar.operators.merge import likely_in
+
+    rows = spark.range(200_000).selectExpr("cast(id as string) siret").union(spark.createDataFrame([(None,)], "siret string"))
+    batch = spark.range(0, 200_000, 100).selectExpr("cast(id as string) siret")
+    found = likely_in(rows, batch, "siret")
+    assert found.join(batch, "siret", "left_semi").count() == 2000
+    assert found.count() < 2100
+    assert likely_in(rows, batch.where("false"), "siret").count() == 0

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
 from builders import history_rows, period, stock_rows
+from pyspark.errors import AnalysisException
 
 from chronostar import contract as C
 from chronostar.functions.normalize import is_valid_siret
@@ -169,3 +171,19 @@ def test_versioning_drops_an_establishment_left_without_valid_periods(spark):
 def test_siret_with_a_line_break_is_not_valid(spark):
     rows = spark.createDataFrame([("12345678901234",), ("12345678901234\n",), (None,)], "siret string")
     assert [r[0] for r in rows.select(is_valid_siret("siret")).collect()] == [True, False, False]
+
+
+def test_versioning_a_department_leaves_the_stored_fact_alone(spark):
+    stock = stock_rows(spark, [{"siret": SIRETS[0]}, {"siret": SIRETS[1], "codeCommuneEtablissement": "01004"}])
+    history = history_rows(spark, [period(s, date(2015, 1, 1), "A", "10.10Z") for s in SIRETS[:2]])
+    wh = Warehouse(spark, scratch_path(spark, "t-extended"))
+    wh.build(stock, history, "69")
+    for _ in range(2):
+        wh.acquire(stock, history, "01")
+        report = wh.version_staging(RUN, "01")
+        assert report.published and report.fact_rows == 2
+        assert [r.siret for r in wh.star.read("_rich_versions", snapshot_id=report.snapshot_id).collect()] == [SIRETS[1]]
+        with pytest.raises(AnalysisException):
+            wh.star.read(C.FACT, snapshot_id=report.snapshot_id)
+        assert sorted(r.siret for r in wh.fact().collect()) == SIRETS[:2]
+    assert wh.star_tables().dim_commune.count() == 2
