@@ -187,3 +187,14 @@ def test_versioning_a_department_leaves_the_stored_fact_alone(spark):
             wh.star.read(C.FACT, snapshot_id=report.snapshot_id)
         assert sorted(r.siret for r in wh.fact().collect()) == SIRETS[:2]
     assert wh.star_tables().dim_commune.count() == 2
+
+
+def test_a_reload_reads_the_versions_of_its_establishments_only(spark):
+    stock = stock_rows(spark, [{"siret": s} for s in SIRETS[:3]])
+    history = history_rows(spark, [period(s, date(2015, 1, 1), "A", "10.10Z") for s in SIRETS[:3]])
+    wh = Warehouse(spark, scratch_path(spark, "t-near"))
+    wh.build(stock, history)
+    assert wh.apply_updates(stock, history, _delivered(spark, SIRETS[0], date(2026, 8, 1), "20.20Z", (8, 5)), date(2026, 10, 1)).published
+    assert wh.fact().count() == 4
+    near = wh.fact(spark.createDataFrame([(SIRETS[0],)], "siret string"))
+    assert sorted(r.code_ape for r in near.collect()) == ["10.10Z", "20.20Z"]
