@@ -35,6 +35,12 @@ def first_release(delivered_at: str, releases: tuple[date, ...]) -> Column:
     return F.coalesce(*(F.when(F.col(delivered_at) < F.lit(moment), F.lit(day)) for moment, day in days))
 
 
+def periods(history: DataFrame, run_date: date) -> DataFrame:
+    """State and activity from each start on.  They are what periods of one start are
+    chosen by first, so that no other column has to be carried through the sorts."""
+    return V.one_period_per_start(V.normalized_history(history, run_date).select("siret", "date_debut", *V.TRACKED), V.TRACKED)
+
+
 def bitemporal_versions(
     stock: DataFrame, history: DataFrame, *deliveries: DataFrame, releases: tuple[date, ...] = RELEASES, run_date: date = C.UPDATES_RUN_DATE
 ) -> DataFrame:
@@ -52,11 +58,13 @@ def bitemporal_versions(
     moments = arrived.select("siret", F.col("arrived").alias("known_from")).union(touched.select("siret", F.lit(releases[0]))).distinct()
     moments = moments.withColumn("known_to", F.lead("known_from").over(Window.partitionBy("siret").orderBy("known_from")))
 
-    seen = U.normalized_deliveries(arrived, "arrived").join(moments.drop("known_to"), "siret").where("arrived <= known_from").drop("arrived")
+    seen = U.normalized_deliveries(arrived, "arrived").join(moments.drop("known_to"), "siret").where("arrived <= known_from")
+    seen = seen.select("known_from", "siret", "date_debut", *V.TRACKED, "publishable", "delivered_at", "as_delivered")
     fresh = U.winning_deliveries(seen, "known_from")
-    old = V.one_period_per_start(V.normalized_history(matching(history, touched, ["siret"]), run_date)).join(V.stock_attributes(stock), "siret")
+    listed = V.publishable_stock(stock).select("siret")
+    old = periods(matching(history, touched, ["siret"]), run_date).join(listed, "siret")
     old = old.join(moments.drop("known_to"), "siret").join(fresh.select("known_from", "siret", "date_debut"), ["known_from", "siret", "date_debut"], "left_anti")
-    usable = fresh.where(F.col("publishable") & N.start_in_bounds("date_debut", run_date)).drop("publishable")
+    usable = fresh.where(F.col("publishable") & N.start_in_bounds("date_debut", run_date)).select(old.columns)
     changing = scd2.versions(old.unionByName(usable), ("siret", "known_from"), "date_debut", V.TRACKED).join(moments, ["siret", "known_from"])
 
     # Join the spans of releases that follow each other and show the same version.
@@ -64,7 +72,7 @@ def bitemporal_versions(
     opens = ~F.lag("known_to").over(by_version).eqNullSafe(F.col("known_from"))
     spans = changing.withColumn("span", F.sum(opens.cast("int")).over(by_version)).groupBy(*VERSION, "span")
     changing = spans.agg(F.min("known_from").alias("known_from"), F.max_by("known_to", "known_from").alias("known_to"))
-    lasting = V.scd2_versions(stock, not_in(history, touched, ["siret"]), None, run_date)
+    lasting = V.versions_from_periods(periods(not_in(history, touched, ["siret"]), run_date).join(listed, "siret"))
     lasting = lasting.withColumns({"known_from": F.lit(releases[0]), "known_to": F.lit(None).cast("date")})
     columns = ["siret", "valid_from", "known_from", "valid_to", "known_to", "etat", "code_ape"]
     return changing.select(columns).union(lasting.select(columns))

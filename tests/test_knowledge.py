@@ -46,3 +46,11 @@ def test_a_larger_copy_keeps_what_a_smaller_one_chose(spark, sf_small):
     stock = Register(spark, sf_small).stock
     small, large = ({tuple(r) for r in extracts.chosen_establishments(stock, n).collect()} for n in (2, 5))
     assert small < large and {d for _, d in small} == {d for _, d in large}
+
+
+def test_only_columns_that_versions_are_told_by_go_through_the_sorts(spark, sf_small):
+    from chronostar.plans.knowledge import bitemporal_versions_job
+
+    plan = bitemporal_versions_job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS date_debut" in plan
+    assert not [name for name in ("AS date_fin", "AS libelle_ape", "AS libelle_commune", "AS code_departement") if name in plan]
